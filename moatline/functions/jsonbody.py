@@ -137,7 +137,7 @@ def too_large(v: Column, key: str, limit: float) -> Column:
 def iso_date(v: Column, key: str) -> Column:
     """A ``yyyy-MM-dd`` JSON string that is a valid calendar date, as a date."""
     s = text(v, key)
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def integer_text(v: Column, key: str) -> Column:

@@ -136,11 +136,12 @@ def heavy_requested_tickers(responses: DataFrame, phi: float = 0.01) -> DataFram
             .select("ticker", "est_requests"))
 
 
-def profile_quotes(responses: DataFrame) -> DataFrame:
-    """Ok profile responses whose first record has a numeric price.
+def profile_quote_rows(responses: DataFrame) -> DataFrame:
+    """Quotes from ok profile responses whose first record has a numeric price.
 
     Returns ``response_id, ticker, run_ts, price, market_cap`` with the ticker
     normalised and market cap ``marketCap|mktCap`` (whole numbers only).
+    Repeated deliveries are kept; see :func:`profile_quotes`.
     """
     profiles = responses.filter((F.col("endpoint_name") == "profile") & (J.outcome() == "ok"))
     rec = profiles.select("response_id", normalize_ticker("ticker").alias("ticker"), "run_ts",
@@ -149,7 +150,12 @@ def profile_quotes(responses: DataFrame) -> DataFrame:
                         J.double(F.col("rec"), "price").alias("price"),
                         first_truthy(J.whole(F.col("rec"), "marketCap"),
                                      J.whole(F.col("rec"), "mktCap")).alias("market_cap"))
-    return quotes.filter(F.col("price").isNotNull()).dropDuplicates(["response_id"])
+    return quotes.filter(F.col("price").isNotNull())
+
+
+def profile_quotes(responses: DataFrame) -> DataFrame:
+    """One quote per request (bodies are parsed before the de-duplication shuffle)."""
+    return profile_quote_rows(responses).dropDuplicates(["response_id"])
 
 
 def daily_price_summary(responses: DataFrame) -> DataFrame:

@@ -74,12 +74,12 @@ def _redact(text: str | None, secret: str | None) -> str | None:
 
 def fetch(requests: DataFrame, transport: Transport, timeout: float = 30.0, strict: bool = False,
           pause: float = 0.0, partitions: int | None = None, secret: str | None = None,
-          clock: Callable[[], pd.Timestamp] = pd.Timestamp.utcnow) -> DataFrame:
+          clock: Callable[[], pd.Timestamp] | None = None) -> DataFrame:
     """Send each request row once, in order within a partition, without retry.
 
     Adds ``http_status_code`` (null when the transport failed), ``body``,
-    ``error_message`` and ``run_ts`` (request time, UTC without zone) to the
-    request columns.  An exception loses only that response.  With
+    ``error_message`` and ``run_ts`` (request time, UTC without zone; from
+    ``clock`` when given) to the request columns.  An exception loses only that response.  With
     ``strict=True`` a 4xx or 5xx reply fails the task instead, as a page
     scraper that must not load an error page would.
     """
@@ -91,7 +91,7 @@ def fetch(requests: DataFrame, transport: Transport, timeout: float = 30.0, stri
         for pdf in batches:
             statuses, bodies, errors, times = [], [], [], []
             for request in pdf.to_dict("records"):
-                now = clock()
+                now = clock() if clock else pd.Timestamp.now(tz="UTC")
                 times.append(now.tz_localize(None) if now.tzinfo else now)
                 try:
                     status, body = transport(request, timeout)
