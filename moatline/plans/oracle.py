@@ -1,19 +1,569 @@
-"""DuckDB SQL that states the expected result of queries, for tests.
+"""DuckDB SQL stating the expected result of queries, for tests.
 
-Each ``sql/<query>.sql`` file computes, over the input tables registered as
-views under their own names, what the query of that name returns.
+Each constant computes, over the input tables registered as DuckDB views
+under their own names, what the query of the same name returns.  The SQL is
+written from the query definitions independently of the Spark code, so
+comparing the two checks both.  Shared steps (ticker normalisation, reply
+classification, the latest-fetch rule, the merged fundamentals) are common
+table expressions composed below.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from moatline.functions.text import WHITESPACE
 
-SQL_DIR = Path(__file__).with_name("sql")
+_WS = "||".join(f"chr({ord(c)})" for c in WHITESPACE)
 
 
-def load_sql() -> dict[str, str]:
-    """Query name -> SQL text for every ``.sql`` file beside this module."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+def _norm(col: str) -> str:
+    return f"nullif(replace(upper(trim(CAST({col} AS VARCHAR), {_WS})), '.', '-'), '')"
 
 
-ORACLE_SQL = load_sql()
+def _strip(col: str) -> str:
+    return f"nullif(trim({col}, {_WS}), '')"
+
+
+_OUTCOME = """CASE WHEN http_status_code IS NULL THEN 'error'
+     WHEN http_status_code <> 200 THEN 'http_error'
+     WHEN body IS NULL OR body = '' THEN 'empty'
+     WHEN json_valid(body) AND (
+          (json_type(body) = 'ARRAY' AND json_array_length(body) = 0)
+       OR (json_type(body) = 'OBJECT' AND len(json_keys(body)) = 0)
+       OR (json_type(body) = 'VARCHAR' AND json_extract_string(body, '$') = '')
+       OR json_type(body) = 'NULL'
+       OR (json_type(body) = 'BOOLEAN' AND json_extract_string(body, '$') = 'false')
+       OR (json_type(body) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(json_extract_string(body, '$') AS DOUBLE) = 0))
+     THEN 'empty' ELSE 'ok' END"""
+
+REQUESTS_CTE = f"""req AS (
+  SELECT DISTINCT ON (response_id) response_id, run_id, run_ts, received_ts, ticker,
+         {_norm('ticker')} AS t, endpoint_name, request_url, http_status_code, body, error_message,
+         {_OUTCOME} AS outcome
+  FROM api_responses ORDER BY response_id)"""
+
+
+def _num(e: str, k: str) -> str:
+    return (f"(CASE WHEN json_type({e}, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract_string({e}, '$.{k}') AS DOUBLE) END)")
+
+
+def _whole(e: str, k: str) -> str:
+    n = _num(e, k)
+    return f"(CASE WHEN {n} = floor({n}) THEN CAST({n} AS BIGINT) END)"
+
+
+def _text(e: str, k: str) -> str:
+    return f"(CASE WHEN json_type({e}, '$.{k}') = 'VARCHAR' THEN json_extract_string({e}, '$.{k}') END)"
+
+
+def _or(*parts: str, zero: str = "0") -> str:
+    inner = ", ".join(f"nullif({p}, {zero})" for p in parts[:-1])
+    return f"coalesce({inner}, {parts[-1]})"
+
+
+CLASSIFY_RESPONSES = f"""WITH {REQUESTS_CTE}
+SELECT response_id, ticker, endpoint_name, outcome,
+       CAST(CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS INTEGER)
+         AS n_elements
+FROM req"""
+
+RUN_SUMMARY = f"""WITH {REQUESTS_CTE}
+SELECT run_id, min(run_ts) AS first_run_ts, max(run_ts) AS last_run_ts, count(*) AS requests,
+       count(DISTINCT t) AS tickers, count(*) FILTER (WHERE outcome = 'ok') AS ok,
+       count(*) FILTER (WHERE outcome <> 'ok') AS failed
+FROM req GROUP BY run_id"""
+
+HTTP_ERROR_BREAKDOWN = f"""WITH {REQUESTS_CTE}
+SELECT endpoint_name, http_status_code, count(*) AS requests, count(DISTINCT t) AS tickers,
+       min(run_ts) AS first_seen, max(run_ts) AS last_seen
+FROM req WHERE http_status_code IS NULL OR http_status_code <> 200
+GROUP BY endpoint_name, http_status_code"""
+
+LATE_ARRIVALS = f"""WITH {REQUESTS_CTE}
+SELECT response_id, t AS ticker, endpoint_name, run_ts, received_ts,
+       CAST(floor((epoch_us(received_ts) - epoch_us(run_ts)) / 1000000) AS BIGINT) AS delay_seconds
+FROM req WHERE epoch_us(received_ts) - epoch_us(run_ts) > CAST(3600000000 AS BIGINT)"""
+
+STALE_TICKERS = f"""WITH {REQUESTS_CTE},
+anchor AS (SELECT max(run_ts) AS a FROM api_responses),
+pairs AS (SELECT t AS ticker, endpoint_name, max(run_ts) FILTER (WHERE outcome = 'ok') AS last_ok_ts
+          FROM req, anchor WHERE run_ts <= a GROUP BY t, endpoint_name)
+SELECT ticker, endpoint_name, last_ok_ts,
+       CAST(floor((epoch_us(a) - epoch_us(last_ok_ts)) / 86400000000) AS INTEGER) AS days_stale
+FROM pairs, anchor
+WHERE last_ok_ts IS NULL OR epoch_us(a) - epoch_us(last_ok_ts) > 7 * 86400000000"""
+
+MOST_FAILED_TICKERS = f"""WITH {REQUESTS_CTE},
+per AS (SELECT t AS ticker, count(*) FILTER (WHERE outcome <> 'ok') AS failed, count(*) AS requests
+        FROM req GROUP BY t)
+SELECT CAST(row_number() OVER (ORDER BY failed DESC, ticker ASC NULLS FIRST) AS INTEGER) AS rank,
+       ticker, failed, requests
+FROM per ORDER BY failed DESC, ticker ASC NULLS FIRST LIMIT 20"""
+
+HEAVY_REQUESTED_TICKERS = f"""WITH {REQUESTS_CTE},
+per AS (SELECT t AS ticker, count(*) AS est_requests FROM req GROUP BY t)
+SELECT ticker, est_requests FROM per
+WHERE est_requests >= 0.01 * (SELECT count(*) FROM req)"""
+
+_QUOTES = f"""quotes AS (
+  SELECT response_id, t AS ticker, run_ts, {_num('e', 'price')} AS price,
+         {_or(_whole('e', 'marketCap'), _whole('e', 'mktCap'))} AS market_cap
+  FROM (SELECT *, CASE WHEN json_type(body, '$[0]') = 'OBJECT' THEN json_extract(body, '$[0]') END AS e
+        FROM req WHERE endpoint_name = 'profile' AND outcome = 'ok' AND json_valid(body)
+          AND json_type(body) = 'ARRAY')
+  WHERE {_num('e', 'price')} IS NOT NULL)"""
+
+DAILY_PRICE_SUMMARY = f"""WITH {REQUESTS_CTE}, {_QUOTES}
+SELECT ticker, CAST(run_ts AS DATE) AS quote_date,
+       arg_min(price, (run_ts, response_id)) AS first_price, arg_max(price, (run_ts, response_id)) AS last_price,
+       min(price) AS low, max(price) AS high, count(*) AS quotes
+FROM quotes GROUP BY ticker, CAST(run_ts AS DATE)"""
+
+APPROX_DISTINCT_TICKERS_DAILY = f"""SELECT CAST(run_ts AS DATE) AS run_date, endpoint_name,
+       CAST(count(DISTINCT {_norm('ticker')}) AS DOUBLE) AS approx_tickers
+FROM api_responses GROUP BY CAST(run_ts AS DATE), endpoint_name"""
+
+READ_TICKER_LISTS = f"""SELECT file_name, line_no, {_norm('ticker')} AS ticker FROM ticker_lists"""
+
+DUPLICATE_TICKER_REPORT = f"""WITH lines AS (SELECT file_name, line_no, {_norm('ticker')} AS ticker FROM ticker_lists)
+SELECT file_name, line_no, ticker, count(*) OVER (PARTITION BY file_name, ticker) AS occurrences
+FROM lines WHERE ticker IS NOT NULL QUALIFY occurrences >= 2"""
+
+TICKER_NORMALIZATION_MAP = f"""WITH raw AS (
+  SELECT DISTINCT 'ticker_lists' AS s, ticker FROM ticker_lists
+  UNION SELECT DISTINCT 'api_responses', ticker FROM api_responses
+  UNION SELECT DISTINCT 'profiles', ticker FROM profiles
+  UNION SELECT DISTINCT 'income_statements', ticker FROM income_statements
+  UNION SELECT DISTINCT 'balance_sheets', ticker FROM balance_sheets
+  UNION SELECT DISTINCT 'cashflow_statements', ticker FROM cashflow_statements
+  UNION SELECT DISTINCT 'ratios_ttm', ticker FROM ratios_ttm)
+SELECT ticker AS raw, {_norm('ticker')} AS ticker, CAST(count(DISTINCT s) AS INTEGER) AS sources
+FROM raw WHERE ticker IS NOT NULL GROUP BY ticker"""
+
+BUILD_API_REQUESTS = f"""WITH u AS (SELECT DISTINCT {_norm('ticker')} AS ticker FROM ticker_lists WHERE {_norm('ticker')} IS NOT NULL),
+e AS (SELECT * FROM (VALUES ('profile', 'profile', ''), ('income', 'income-statement', '&limit=1'),
+        ('balance', 'balance-sheet-statement', '&limit=1'), ('cashflow', 'cash-flow-statement', '&limit=1'),
+        ('ratios', 'ratios-ttm', '')) v(endpoint_name, path, suffix))
+SELECT ticker, endpoint_name,
+       'https://api.fundamentals-feed.test/stable/' || path || '?symbol=' || ticker || suffix AS url
+FROM u, e"""
+
+INCREMENTAL_PULL_PLAN = f"""WITH {REQUESTS_CTE},
+plan AS ({BUILD_API_REQUESTS}),
+d AS (SELECT CAST(max(run_ts) AS DATE) AS day FROM api_responses)
+SELECT * FROM plan p
+WHERE NOT EXISTS (SELECT 1 FROM req, d WHERE req.outcome = 'ok' AND req.t = p.ticker
+                  AND req.endpoint_name = p.endpoint_name AND CAST(req.run_ts AS DATE) = d.day)"""
+
+
+# --------------------------------------------------------------------------- silver
+
+def _latest(table: str, cols: list[str], key: list[str], text: list[str], numbers: list[str]) -> str:
+    cleaned = []
+    for c in cols:
+        if c == "ticker":
+            cleaned.append(f"{_norm('ticker')} AS ticker")
+        elif c == "fiscal_year":
+            cleaned.append(f"CASE WHEN regexp_full_match(trim(fiscal_year, {_WS}), '[0-9]+') "
+                           f"THEN TRY_CAST(trim(fiscal_year, {_WS}) AS INTEGER) END AS fiscal_year")
+        elif c == "period":
+            cleaned.append(f"upper({_strip('period')}) AS period")
+        elif c in text:
+            cleaned.append(f"{_strip(c)} AS {c}")
+        else:
+            cleaned.append(c)
+    rest = [c for c in cols if c not in key and c not in ("fmp_fetch_date", "load_ts")]
+    order = ", ".join(["fmp_fetch_date DESC", "load_ts DESC"] + [f"{c} ASC NULLS FIRST" for c in rest])
+    return (f"SELECT * FROM (SELECT {', '.join(cleaned)} FROM {table}) "
+            f"QUALIFY row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) = 1")
+
+
+INCOME_COLS = ["ticker", "statement_date", "fiscal_year", "period", "revenue", "gross_profit", "operating_income",
+               "net_income", "eps", "weighted_avg_shares_diluted", "reported_currency", "fmp_fetch_date", "load_ts"]
+BALANCE_COLS = ["ticker", "statement_date", "fiscal_year", "period", "cash_and_short_term_investments",
+                "total_assets", "total_debt", "net_debt", "total_equity", "reported_currency", "fmp_fetch_date",
+                "load_ts"]
+CASHFLOW_COLS = ["ticker", "statement_date", "fiscal_year", "period", "operating_cash_flow", "capital_expenditure",
+                 "free_cash_flow", "net_income", "reported_currency", "fmp_fetch_date", "load_ts"]
+PROFILE_COLS = ["ticker", "company_name", "sector", "industry", "current_price", "market_cap", "beta", "country",
+                "currency", "website", "ceo", "ipo_date", "is_etf", "is_actively_trading", "fmp_fetch_date",
+                "load_ts"]
+RATIO_COLS = ["ticker", "pe_ratio", "pb_ratio", "ps_ratio", "current_ratio", "debt_to_equity", "gross_margin",
+              "operating_margin", "net_margin", "roe", "roa", "fmp_fetch_date", "load_ts"]
+_SKEY = ["ticker", "statement_date", "period"]
+
+LATEST_INCOME_STATEMENTS = _latest("income_statements", INCOME_COLS, _SKEY, ["reported_currency"], [])
+LATEST_BALANCE_SHEETS = _latest("balance_sheets", BALANCE_COLS, _SKEY, ["reported_currency"], [])
+LATEST_CASHFLOW_STATEMENTS = _latest("cashflow_statements", CASHFLOW_COLS, _SKEY, ["reported_currency"], [])
+LATEST_PROFILES = _latest("profiles", PROFILE_COLS, ["ticker"],
+                          ["company_name", "sector", "industry", "country", "currency", "website", "ceo"], [])
+LATEST_RATIOS_TTM = _latest("ratios_ttm", RATIO_COLS, ["ticker"], [], [])
+
+_ONE_PER_YEAR = ("SELECT * FROM ({q}) WHERE fiscal_year IS NOT NULL QUALIFY row_number() OVER "
+                 "(PARTITION BY ticker, fiscal_year, period ORDER BY statement_date DESC NULLS LAST) = 1")
+
+MERGED_CTE = f"""inc AS ({_ONE_PER_YEAR.format(q=LATEST_INCOME_STATEMENTS)}),
+bal AS ({_ONE_PER_YEAR.format(q=LATEST_BALANCE_SHEETS)}),
+cfs AS ({_ONE_PER_YEAR.format(q=LATEST_CASHFLOW_STATEMENTS)}),
+prof AS ({LATEST_PROFILES}),
+rat AS ({LATEST_RATIOS_TTM}),
+keys AS (SELECT ticker, fiscal_year, period FROM inc UNION SELECT ticker, fiscal_year, period FROM bal
+         UNION SELECT ticker, fiscal_year, period FROM cfs),
+merged AS (
+  SELECT k.ticker, k.fiscal_year, k.period, inc.revenue, inc.gross_profit, inc.operating_income, inc.net_income,
+         inc.eps, inc.weighted_avg_shares_diluted, bal.cash_and_short_term_investments, bal.total_assets,
+         bal.total_debt, bal.net_debt, bal.total_equity, cfs.operating_cash_flow, cfs.capital_expenditure,
+         cfs.free_cash_flow,
+         coalesce(inc.reported_currency, bal.reported_currency, cfs.reported_currency) AS reported_currency,
+         prof.sector, prof.industry, prof.current_price, prof.market_cap, prof.currency, prof.is_etf,
+         prof.is_actively_trading, rat.current_ratio AS current_ratio_ttm,
+         coalesce(prof.currency IS NOT NULL AND (
+             (inc.reported_currency IS NOT NULL AND inc.reported_currency <> prof.currency)
+          OR (bal.reported_currency IS NOT NULL AND bal.reported_currency <> prof.currency)
+          OR (cfs.reported_currency IS NOT NULL AND cfs.reported_currency <> prof.currency)), false)
+           AS currency_mismatch
+  FROM keys k
+  LEFT JOIN inc ON inc.ticker = k.ticker AND inc.fiscal_year = k.fiscal_year AND inc.period IS NOT DISTINCT FROM k.period
+  LEFT JOIN bal ON bal.ticker = k.ticker AND bal.fiscal_year = k.fiscal_year AND bal.period IS NOT DISTINCT FROM k.period
+  LEFT JOIN cfs ON cfs.ticker = k.ticker AND cfs.fiscal_year = k.fiscal_year AND cfs.period IS NOT DISTINCT FROM k.period
+  LEFT JOIN prof ON prof.ticker = k.ticker
+  LEFT JOIN rat ON rat.ticker = k.ticker)"""
+
+MERGED_FINANCIALS = f"WITH {MERGED_CTE} SELECT * FROM merged"
+
+
+def _div(a: str, b: str) -> str:
+    return f"(CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0))"
+
+
+RATIOS_CTE = f"""fyr AS (SELECT ticker, fiscal_year, period,
+  {_div('gross_profit', 'revenue')} AS gross_margin_fy, {_div('operating_income', 'revenue')} AS operating_margin_fy,
+  {_div('net_income', 'revenue')} AS net_margin_fy, {_div('free_cash_flow', 'revenue')} AS fcf_margin_fy,
+  {_div('total_debt', 'total_equity')} AS debt_to_equity_fy, {_div('net_income', 'total_equity')} AS roe_fy,
+  {_div('net_income', 'total_assets')} AS roa_fy FROM merged)"""
+
+FISCAL_YEAR_RATIOS = f"WITH {MERGED_CTE}, {RATIOS_CTE} SELECT * FROM fyr"
+
+
+def _growth_select() -> str:
+    cols = []
+    for c, s in (("revenue", "revenue"), ("net_income", "net_income"), ("eps", "eps"), ("free_cash_flow", "fcf")):
+        cols.append(f"(CAST(m.{c} AS DOUBLE) - CAST(p.{c} AS DOUBLE)) / nullif(abs(CAST(p.{c} AS DOUBLE)), 0) "
+                    f"AS {s}_yoy")
+    for c, s in (("revenue", "revenue"), ("net_income", "net_income"), ("eps", "eps"), ("free_cash_flow", "fcf")):
+        cols.append(f"CASE WHEN m.{c} > 0 AND q.{c} > 0 THEN pow(CAST(m.{c} AS DOUBLE) / CAST(q.{c} AS DOUBLE), "
+                    f"1.0 / 3.0) - 1 END AS {s}_cagr_3y")
+    return ", ".join(cols)
+
+
+GROWTH_CTE = f"""fy AS (SELECT * FROM merged WHERE period = 'FY'),
+growth AS (SELECT m.ticker, m.fiscal_year, {_growth_select()}
+  FROM fy m LEFT JOIN fy p ON p.ticker = m.ticker AND p.fiscal_year = m.fiscal_year - 1
+            LEFT JOIN fy q ON q.ticker = m.ticker AND q.fiscal_year = m.fiscal_year - 3)"""
+
+GROWTH_METRICS = f"WITH {MERGED_CTE}, {GROWTH_CTE} SELECT * FROM growth"
+
+SCORES_CTE = f"""scores AS (SELECT f.ticker, f.fiscal_year, CAST(
+    (coalesce(f.net_income > 0, false))::INT + (coalesce(f.free_cash_flow > 0, false))::INT
+  + (coalesce(f.operating_cash_flow > f.net_income, false))::INT
+  + (coalesce(f.total_equity > 0 AND r.roe_fy >= 0.15, false))::INT
+  + (coalesce(r.operating_margin_fy >= 0.10, false))::INT
+  + (coalesce(f.total_equity > 0 AND r.debt_to_equity_fy <= 1, false))::INT
+  + (coalesce(f.current_ratio_ttm >= 1, false))::INT + (coalesce(g.revenue_yoy > 0, false))::INT AS INTEGER)
+    AS quality_score
+  FROM fy f JOIN fyr r ON r.ticker = f.ticker AND r.fiscal_year = f.fiscal_year AND r.period = 'FY'
+  JOIN growth g ON g.ticker = f.ticker AND g.fiscal_year = f.fiscal_year)"""
+
+QUALITY_SCORES = (f"WITH {MERGED_CTE}, {RATIOS_CTE}, {GROWTH_CTE}, {SCORES_CTE} "
+                  "SELECT ticker, fiscal_year, quality_score, quality_score >= 5 AS passes FROM scores")
+
+SILVER_REFRESH = (f"WITH {MERGED_CTE}, {RATIOS_CTE}, {GROWTH_CTE}, {SCORES_CTE} "
+                  "SELECT f.ticker, f.fiscal_year, f.revenue, f.net_income, f.free_cash_flow, f.total_equity, "
+                  "f.currency_mismatch, r.operating_margin_fy, r.roe_fy, g.revenue_yoy, s.quality_score, "
+                  "s.quality_score >= 5 AS passes FROM fy f "
+                  "JOIN fyr r ON r.ticker = f.ticker AND r.fiscal_year = f.fiscal_year AND r.period = 'FY' "
+                  "JOIN growth g ON g.ticker = f.ticker AND g.fiscal_year = f.fiscal_year "
+                  "JOIN scores s ON s.ticker = f.ticker AND s.fiscal_year = f.fiscal_year")
+
+STATEMENT_GAPS = f"""WITH inc AS ({LATEST_INCOME_STATEMENTS}),
+fy AS (SELECT ticker, fiscal_year FROM inc WHERE period = 'FY' AND fiscal_year IS NOT NULL),
+span AS (SELECT ticker, min(fiscal_year) AS first_year, max(fiscal_year) AS last_year FROM fy GROUP BY ticker),
+miss AS (SELECT s.ticker, y.y FROM span s, LATERAL (SELECT unnest(range(s.first_year + 1, s.last_year)) AS y) y
+         WHERE NOT EXISTS (SELECT 1 FROM fy WHERE fy.ticker = s.ticker AND fy.fiscal_year = y.y))
+SELECT s.ticker, s.first_year, s.last_year, list(m.y ORDER BY m.y) AS missing_years
+FROM span s JOIN miss m ON m.ticker = s.ticker GROUP BY s.ticker, s.first_year, s.last_year"""
+
+LOSS_STREAKS = f"""WITH {MERGED_CTE},
+l AS (SELECT ticker, fiscal_year FROM merged WHERE period = 'FY' AND net_income IS NOT NULL AND net_income < 0),
+g AS (SELECT ticker, fiscal_year, fiscal_year - row_number() OVER (PARTITION BY ticker ORDER BY fiscal_year) AS grp
+      FROM l),
+runs AS (SELECT ticker, CAST(count(*) AS INTEGER) AS streak_years, min(fiscal_year) AS first_year,
+         max(fiscal_year) AS last_year FROM g GROUP BY ticker, grp)
+SELECT ticker, streak_years, first_year, last_year FROM runs
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY streak_years DESC, last_year DESC) = 1
+   AND streak_years >= 3"""
+
+SHARE_CLASS_GROUPS = f"""WITH p AS ({LATEST_PROFILES}),
+c AS (SELECT regexp_extract(ticker, '^([^-]+)-[A-Z]$', 1) AS base, ticker, company_name FROM p
+      WHERE regexp_full_match(ticker, '[^-]+-[A-Z]'))
+SELECT base, list(ticker ORDER BY ticker) AS tickers, list(company_name ORDER BY ticker) AS company_names
+FROM c GROUP BY base HAVING count(*) >= 2"""
+
+DUPLICATE_LOAD_REPORT = """WITH c AS (
+  SELECT 'profiles' AS table_name, (SELECT count(*) FROM profiles) AS rows,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM profiles)) AS distinct_rows
+  UNION ALL SELECT 'income_statements', (SELECT count(*) FROM income_statements),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM income_statements))
+  UNION ALL SELECT 'balance_sheets', (SELECT count(*) FROM balance_sheets),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM balance_sheets))
+  UNION ALL SELECT 'cashflow_statements', (SELECT count(*) FROM cashflow_statements),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM cashflow_statements))
+  UNION ALL SELECT 'ratios_ttm', (SELECT count(*) FROM ratios_ttm),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM ratios_ttm)))
+SELECT table_name, rows, distinct_rows, rows - distinct_rows AS duplicate_copies FROM c"""
+
+PROFILE_CONSTRAINT_VIOLATIONS = """WITH v AS (SELECT *, list_filter([
+    CASE WHEN ticker IS NULL OR length(ticker) > 20 THEN 'ticker' END,
+    CASE WHEN length(company_name) > 255 THEN 'company_name' END,
+    CASE WHEN length(sector) > 255 THEN 'sector' END,
+    CASE WHEN length(industry) > 255 THEN 'industry' END,
+    CASE WHEN length(country) > 100 THEN 'country' END,
+    CASE WHEN length(currency) > 50 THEN 'currency' END,
+    CASE WHEN length(website) > 500 THEN 'website' END,
+    CASE WHEN length(ceo) > 255 THEN 'ceo' END], lambda x: x IS NOT NULL) AS violations FROM profiles)
+SELECT ticker, fmp_fetch_date, load_ts, violations, count(*) AS occurrences FROM v WHERE len(violations) > 0
+GROUP BY ALL"""
+
+
+def _restate(table: str, cols: list[str]) -> str:
+    parts = []
+    for c in cols:
+        parts.append(f"SELECT '{table}' AS table_name, {_norm('ticker')} AS ticker, statement_date, "
+                     f"upper({_strip('period')}) AS period, '{c}' AS column_name, {c} AS value, fmp_fetch_date, "
+                     f"load_ts FROM {table} WHERE {c} IS NOT NULL")
+    return " UNION ALL ".join(parts)
+
+
+RESTATEMENT_REPORT = f"""WITH v AS (
+  {_restate('income_statements', ['revenue', 'gross_profit', 'operating_income', 'net_income', 'weighted_avg_shares_diluted'])}
+  UNION ALL {_restate('balance_sheets', ['cash_and_short_term_investments', 'total_assets', 'total_debt', 'net_debt', 'total_equity'])}
+  UNION ALL {_restate('cashflow_statements', ['operating_cash_flow', 'capital_expenditure', 'free_cash_flow', 'net_income'])})
+SELECT table_name, ticker, statement_date, period, column_name,
+       arg_min(value, (fmp_fetch_date, load_ts, value)) AS first_value,
+       arg_max(value, (fmp_fetch_date, load_ts, value)) AS last_value,
+       min(fmp_fetch_date) AS first_fetch, max(fmp_fetch_date) AS last_fetch,
+       CAST(count(DISTINCT value) AS INTEGER) AS versions
+FROM v GROUP BY table_name, ticker, statement_date, period, column_name HAVING count(DISTINCT value) > 1"""
+
+
+# --------------------------------------------------------------------------- gold
+
+def _value(fcf: str, nd: str, sh: str, g: str = "0.05", r: str = "0.10", gt: str = "0.025", n: int = 5,
+           mismatch: str = "currency_mismatch") -> str:
+    q = f"((1 + {g}) / (1 + {r}))"
+    series = " + ".join(f"pow({q}, {k})" for k in range(1, n + 1))
+    mult = f"({series} + pow({q}, {n}) * (1 + {gt}) / ({r} - {gt}))"
+    ok = (f"{fcf} IS NOT NULL AND {nd} IS NOT NULL AND {sh} IS NOT NULL AND {fcf} > 0 AND {sh} > 0 "
+          f"AND {r} > {gt} AND NOT coalesce({mismatch}, false)")
+    return f"(CASE WHEN {ok} THEN (CAST({fcf} AS DOUBLE) * {mult} - CAST({nd} AS DOUBLE)) / CAST({sh} AS DOUBLE) END)"
+
+
+def _ev(fcf: str, nd: str, sh: str) -> str:
+    q = "((1 + 0.05) / (1 + 0.10))"
+    series = " + ".join(f"pow({q}, {k})" for k in range(1, 6))
+    mult = f"({series} + pow({q}, 5) * (1 + 0.025) / (0.10 - 0.025))"
+    ok = (f"{fcf} IS NOT NULL AND {nd} IS NOT NULL AND {sh} IS NOT NULL AND {fcf} > 0 AND {sh} > 0 "
+          f"AND NOT coalesce(currency_mismatch, false)")
+    return f"(CASE WHEN {ok} THEN CAST({fcf} AS DOUBLE) * {mult} END)"
+
+
+DCF_CTE = f"""dcf AS (SELECT ticker, fiscal_year, free_cash_flow AS fcf, net_debt, weighted_avg_shares_diluted AS shares,
+  CAST(current_price AS DOUBLE) AS price,
+  {_ev('free_cash_flow', 'net_debt', 'weighted_avg_shares_diluted')} AS enterprise_value,
+  {_value('free_cash_flow', 'net_debt', 'weighted_avg_shares_diluted')} AS value_per_share, currency_mismatch
+  FROM merged WHERE period = 'FY'
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fiscal_year DESC) = 1)"""
+
+DCF_VALUES = (f"WITH {MERGED_CTE}, {DCF_CTE} SELECT ticker, fiscal_year, fcf, net_debt, shares, price, "
+              "enterprise_value, value_per_share FROM dcf")
+
+MOS_CTE = """mos AS (SELECT ticker, value_per_share, price,
+  CASE WHEN value_per_share > 0 AND price IS NOT NULL THEN (value_per_share - price) / value_per_share END
+    AS margin_of_safety FROM dcf)"""
+
+MARGINS_OF_SAFETY = f"WITH {MERGED_CTE}, {DCF_CTE}, {MOS_CTE} SELECT * FROM mos"
+
+INTRINSIC_VALUE_BY_YEAR = (f"WITH {MERGED_CTE} SELECT ticker, fiscal_year, "
+                           f"{_value('free_cash_flow', 'net_debt', 'weighted_avg_shares_diluted')} AS value_per_share "
+                           "FROM merged WHERE period = 'FY'")
+
+DCF_SENSITIVITY_GRID = (f"WITH {MERGED_CTE}, {DCF_CTE}, grid AS (SELECT * FROM (VALUES (0.0), (0.025), (0.05), "
+                        "(0.075), (0.10)) gg(g), (VALUES (0.08), (0.09), (0.10), (0.11), (0.12)) rr(r)) "
+                        "SELECT ticker, CAST(g AS DOUBLE) AS g, CAST(r AS DOUBLE) AS r, "
+                        f"{_value('fcf', 'net_debt', 'shares', g='g', r='r')} AS value_per_share FROM dcf, grid")
+
+CANDIDATES_CTE = f"""{RATIOS_CTE}, {GROWTH_CTE}, {SCORES_CTE}, {DCF_CTE}, {MOS_CTE},
+cand AS (SELECT m.*, s.quality_score, s.quality_score >= 5 AS passes, d.fiscal_year
+         FROM mos m JOIN dcf d ON d.ticker = m.ticker
+         LEFT JOIN scores s ON s.ticker = m.ticker AND s.fiscal_year = d.fiscal_year)"""
+
+TOP_COMPANIES = (f"WITH {MERGED_CTE}, {CANDIDATES_CTE} SELECT CAST(row_number() OVER (ORDER BY margin_of_safety "
+                 "DESC NULLS LAST, quality_score DESC NULLS LAST, ticker ASC NULLS FIRST) AS INTEGER) AS rank, "
+                 "ticker, margin_of_safety, quality_score FROM cand ORDER BY rank LIMIT 20")
+
+TOP_COMPANIES_BY_SECTOR = (f"WITH {MERGED_CTE}, {CANDIDATES_CTE} SELECT * FROM (SELECT p.sector, "
+                           "CAST(row_number() OVER (PARTITION BY p.sector ORDER BY c.margin_of_safety DESC NULLS LAST,"
+                           " c.quality_score DESC NULLS LAST, c.ticker ASC NULLS FIRST) AS INTEGER) AS rank, c.ticker, "
+                           "c.margin_of_safety, c.quality_score FROM cand c LEFT JOIN prof p ON p.ticker = c.ticker) "
+                           "WHERE rank <= 5")
+
+WATCHLIST_CTE = """watch AS (SELECT c.ticker, p.company_name, p.sector, c.price, c.value_per_share,
+  c.margin_of_safety, c.quality_score FROM cand c JOIN prof p ON p.ticker = c.ticker
+  WHERE coalesce(c.passes, false) AND c.margin_of_safety >= 0.25 AND p.is_etf = false
+    AND p.is_actively_trading = true)"""
+
+WATCHLIST = f"WITH {MERGED_CTE}, {CANDIDATES_CTE}, {WATCHLIST_CTE} SELECT * FROM watch"
+
+FCF_YIELD = (f"WITH {MERGED_CTE}, {DCF_CTE} SELECT d.ticker, d.fcf, p.market_cap, CASE WHEN p.market_cap > 0 "
+             "THEN CAST(d.fcf AS DOUBLE) / CAST(p.market_cap AS DOUBLE) END AS fcf_yield "
+             "FROM dcf d LEFT JOIN prof p ON p.ticker = d.ticker")
+
+_PE = f"""prof AS ({LATEST_PROFILES}), rat AS ({LATEST_RATIOS_TTM}),
+pe AS (SELECT r.ticker, p.sector, CAST(r.pe_ratio AS DOUBLE) AS pe_ratio FROM rat r JOIN prof p ON p.ticker = r.ticker
+       WHERE p.sector IS NOT NULL),
+med AS (SELECT sector, median(pe_ratio) AS sector_median_pe FROM pe WHERE pe_ratio > 0 GROUP BY sector)"""
+
+PEER_RELATIVE_VALUATION = f"""WITH {_PE}
+SELECT pe.ticker, pe.sector, pe.pe_ratio, med.sector_median_pe,
+       CASE WHEN pe.pe_ratio > 0 AND med.sector_median_pe IS NOT NULL THEN pe.pe_ratio / med.sector_median_pe END
+         AS relative_pe
+FROM pe LEFT JOIN med ON med.sector = pe.sector"""
+
+SECTOR_PERCENTILE_RANKS = (f"WITH {MERGED_CTE}, {RATIOS_CTE}, {DCF_CTE}, rows AS (SELECT d.ticker, p.sector, "
+                           "f.roe_fy FROM dcf d JOIN fyr f ON f.ticker = d.ticker AND f.fiscal_year = d.fiscal_year "
+                           "AND f.period = 'FY' JOIN prof p ON p.ticker = d.ticker WHERE f.roe_fy IS NOT NULL AND "
+                           "p.sector IS NOT NULL) SELECT ticker, sector, roe_fy, percent_rank() OVER (PARTITION BY "
+                           "sector ORDER BY roe_fy) AS roe_percentile FROM rows")
+
+TTM_VS_FY_GAP = (f"WITH {MERGED_CTE}, {RATIOS_CTE}, {DCF_CTE} SELECT r.ticker, CAST(r.net_margin AS DOUBLE) AS "
+                 "net_margin_ttm, f.net_margin_fy, CAST(r.net_margin AS DOUBLE) - f.net_margin_fy AS net_gap, "
+                 "CAST(r.operating_margin AS DOUBLE) AS operating_margin_ttm, f.operating_margin_fy, "
+                 "CAST(r.operating_margin AS DOUBLE) - f.operating_margin_fy AS operating_gap FROM rat r "
+                 "JOIN dcf d ON d.ticker = r.ticker LEFT JOIN fyr f ON f.ticker = d.ticker AND "
+                 "f.fiscal_year = d.fiscal_year AND f.period = 'FY'")
+
+SECTOR_SUMMARY = (f"WITH {MERGED_CTE}, {CANDIDATES_CTE}, {WATCHLIST_CTE}, "
+                  "med AS (SELECT p.sector, median(CAST(r.pe_ratio AS DOUBLE)) AS median_pe FROM rat r JOIN prof p "
+                  "ON p.ticker = r.ticker WHERE p.sector IS NOT NULL AND r.pe_ratio > 0 GROUP BY p.sector) "
+                  "SELECT p.sector, count(*) AS companies, CAST(sum(p.market_cap) AS BIGINT) AS total_market_cap, "
+                  "any_value(med.median_pe) AS median_pe, count(*) FILTER (WHERE coalesce(c.passes, false)) AS passing, "
+                  "count(w.ticker) AS watchlisted FROM prof p LEFT JOIN cand c ON c.ticker = p.ticker "
+                  "LEFT JOIN watch w ON w.ticker = p.ticker LEFT JOIN med ON med.sector = p.sector "
+                  "WHERE p.sector IS NOT NULL GROUP BY p.sector")
+
+
+# --------------------------------------------------------------------------- snapshot
+
+def _snapshot() -> str:
+    def rec(ep: str) -> str:
+        return f"r_{ep}"
+    p, i, c, b, r = (rec(x) for x in ("profile", "income", "cashflow", "balance", "ratios"))
+    ratio_keys = [("PE_Ratio", "priceToEarningsRatioTTM"), ("Price_to_Book", "priceToBookRatioTTM"),
+                  ("Price_to_Sales", "priceToSalesRatioTTM"), ("Current_Ratio", "currentRatioTTM"),
+                  ("Debt_to_Equity", "debtToEquityRatioTTM"), ("Gross_Margin", "grossProfitMarginTTM"),
+                  ("Operating_Margin", "operatingProfitMarginTTM"), ("Net_Margin", "netProfitMarginTTM")]
+    equity = _or(_whole(b, "totalStockholdersEquity"), _whole(b, "totalEquity"))
+    ni = _whole(i, "netIncome")
+    return f"""WITH {REQUESTS_CTE},
+latest AS (SELECT t, endpoint_name, arg_max(body, (run_ts, response_id)) AS body FROM req WHERE outcome = 'ok'
+           GROUP BY t, endpoint_name),
+recs AS (SELECT t, endpoint_name,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' AND json_type(body, '$[0]') = 'OBJECT'
+              THEN json_extract(body, '$[0]') END AS e FROM latest),
+tick AS (SELECT DISTINCT t FROM req),
+w AS (SELECT k.t, p.e AS {p}, i.e AS {i}, c.e AS {c}, b.e AS {b}, r.e AS {r} FROM tick k
+      LEFT JOIN recs p ON p.t IS NOT DISTINCT FROM k.t AND p.endpoint_name = 'profile'
+      LEFT JOIN recs i ON i.t IS NOT DISTINCT FROM k.t AND i.endpoint_name = 'income'
+      LEFT JOIN recs c ON c.t IS NOT DISTINCT FROM k.t AND c.endpoint_name = 'cashflow'
+      LEFT JOIN recs b ON b.t IS NOT DISTINCT FROM k.t AND b.endpoint_name = 'balance'
+      LEFT JOIN recs r ON r.t IS NOT DISTINCT FROM k.t AND r.endpoint_name = 'ratios')
+SELECT t AS Ticker, {_or(_text(p, 'companyName'), _text(p, 'name'), zero="''")} AS Company_Name,
+  {_text(p, 'sector')} AS Sector, {_text(p, 'industry')} AS Industry, {_num(p, 'price')} AS Current_Price,
+  {_or(_whole(p, 'marketCap'), _whole(p, 'mktCap'))} AS Market_Cap,
+  {_or(_whole(p, 'sharesOutstanding'), _whole(i, 'weightedAverageShsOutDil'), _whole(i, 'weightedAverageShsOut'))}
+    AS Shares_Outstanding,
+  {_whole(i, 'revenue')} AS Revenue, {_whole(i, 'grossProfit')} AS Gross_Profit,
+  {_whole(i, 'operatingIncome')} AS Operating_Income, {ni} AS Net_Income, {_num(i, 'eps')} AS EPS,
+  {_whole(i, 'weightedAverageShsOutDil')} AS Weighted_Avg_Shares_Diluted,
+  {_or(_whole(c, 'operatingCashFlow'), _whole(c, 'netCashProvidedByOperatingActivities'))} AS Operating_Cash_Flow,
+  {_whole(c, 'freeCashFlow')} AS Free_Cash_Flow, {_whole(c, 'capitalExpenditure')} AS Capital_Expenditure,
+  {_or(_whole(b, 'cashAndShortTermInvestments'), _whole(b, 'cashAndCashEquivalents'))}
+    AS Cash_And_Short_Term_Investments,
+  {_whole(b, 'totalDebt')} AS Total_Debt, {_whole(b, 'netDebt')} AS Net_Debt, {equity} AS Total_Equity,
+  {', '.join(f"{_num(r, k)} AS {n}" for n, k in ratio_keys)},
+  CAST({ni} AS DOUBLE) / nullif(CAST({equity} AS DOUBLE), 0) AS ROE,
+  CAST({ni} AS DOUBLE) / nullif(CAST({_whole(b, 'totalAssets')} AS DOUBLE), 0) AS ROA
+FROM w"""
+
+
+COMPANY_SNAPSHOT = _snapshot()
+
+
+ORACLE_SQL = {
+    "classify_responses": CLASSIFY_RESPONSES,
+    "run_summary": RUN_SUMMARY,
+    "http_error_breakdown": HTTP_ERROR_BREAKDOWN,
+    "late_arrivals": LATE_ARRIVALS,
+    "stale_tickers": STALE_TICKERS,
+    "most_failed_tickers": MOST_FAILED_TICKERS,
+    "heavy_requested_tickers": HEAVY_REQUESTED_TICKERS,
+    "daily_price_summary": DAILY_PRICE_SUMMARY,
+    "approx_distinct_tickers_daily": APPROX_DISTINCT_TICKERS_DAILY,
+    "read_ticker_lists": READ_TICKER_LISTS,
+    "duplicate_ticker_report": DUPLICATE_TICKER_REPORT,
+    "ticker_normalization_map": TICKER_NORMALIZATION_MAP,
+    "build_api_requests": BUILD_API_REQUESTS,
+    "incremental_pull_plan": INCREMENTAL_PULL_PLAN,
+    "latest_income_statements": LATEST_INCOME_STATEMENTS,
+    "latest_balance_sheets": LATEST_BALANCE_SHEETS,
+    "latest_cashflow_statements": LATEST_CASHFLOW_STATEMENTS,
+    "latest_profiles": LATEST_PROFILES,
+    "latest_ratios_ttm": LATEST_RATIOS_TTM,
+    "merged_financials": MERGED_FINANCIALS,
+    "fiscal_year_ratios": FISCAL_YEAR_RATIOS,
+    "growth_metrics": GROWTH_METRICS,
+    "quality_scores": QUALITY_SCORES,
+    "silver_refresh": SILVER_REFRESH,
+    "statement_gaps": STATEMENT_GAPS,
+    "loss_streaks": LOSS_STREAKS,
+    "share_class_groups": SHARE_CLASS_GROUPS,
+    "duplicate_load_report": DUPLICATE_LOAD_REPORT,
+    "profile_constraint_violations": PROFILE_CONSTRAINT_VIOLATIONS,
+    "restatement_report": RESTATEMENT_REPORT,
+    "dcf_values": DCF_VALUES,
+    "margins_of_safety": MARGINS_OF_SAFETY,
+    "intrinsic_value_by_year": INTRINSIC_VALUE_BY_YEAR,
+    "dcf_sensitivity_grid": DCF_SENSITIVITY_GRID,
+    "top_companies": TOP_COMPANIES,
+    "top_companies_by_sector": TOP_COMPANIES_BY_SECTOR,
+    "watchlist": WATCHLIST,
+    "fcf_yield": FCF_YIELD,
+    "peer_relative_valuation": PEER_RELATIVE_VALUATION,
+    "sector_percentile_ranks": SECTOR_PERCENTILE_RANKS,
+    "ttm_vs_fy_gap": TTM_VS_FY_GAP,
+    "sector_summary": SECTOR_SUMMARY,
+    "company_snapshot": COMPANY_SNAPSHOT,
+    "archive_raw_responses": f"WITH {REQUESTS_CTE} SELECT response_id, CAST(run_ts AS DATE) AS fetch_date, "
+                             "t AS ticker, endpoint_name, outcome, http_status_code, body FROM req",
+    "stream_land_responses": f"WITH {REQUESTS_CTE} SELECT response_id, CAST(run_ts AS DATE) AS fetch_date, "
+                             "t AS ticker, endpoint_name, outcome, http_status_code, body FROM req",
+    "stream_endpoint_health": f"WITH {REQUESTS_CTE} SELECT time_bucket(INTERVAL 1 HOUR, run_ts) AS window_start, "
+                              "endpoint_name, count(*) AS requests, count(*) FILTER (WHERE outcome = 'ok') AS ok, "
+                              "count(*) FILTER (WHERE outcome = 'empty') AS empty, count(*) FILTER (WHERE outcome = "
+                              "'http_error') AS http_error, count(*) FILTER (WHERE outcome = 'error') AS error "
+                              "FROM req GROUP BY ALL",
+    "stream_latest_prices": f"WITH {REQUESTS_CTE}, {_QUOTES} SELECT ticker, arg_max(price, (run_ts, response_id)) "
+                            "AS price, arg_max(market_cap, (run_ts, response_id)) AS market_cap, max(run_ts) AS "
+                            "as_of_ts, arg_max(response_id, (run_ts, response_id)) AS response_id FROM quotes "
+                            "GROUP BY ticker",
+}
