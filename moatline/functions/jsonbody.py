@@ -78,70 +78,131 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def _raw(v: Column, key: str) -> Column:
+def raw_field(v: Column, key: str) -> Column:
+    """The value under ``key`` as a variant (null when the key is missing)."""
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
-def _kind(v: Column, key: str) -> Column:
-    return F.schema_of_variant(_raw(v, key))
+def raw_fields(v: Column, keys) -> list[Column]:
+    """``raw_field`` for each key, aliased ``_k_<key>``; see :func:`field`."""
+    return [raw_field(v, k).alias(field_name(k)) for k in keys]
+
+
+def field_name(key: str) -> str:
+    return f"_k_{key}"
+
+
+def field(key: str) -> Column:
+    """The column made by :func:`raw_fields` for ``key``.
+
+    Extracting every key once in its own projection, and typing the
+    extracted values in the next, keeps each JSON path lookup to one per row
+    and keeps the generated code small.
+    """
+    return F.col(field_name(key))
+
+
+def _kind(raw: Column) -> Column:
+    return F.schema_of_variant(raw)
 
 
 def _is_number(kind: Column) -> Column:
     return kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL")
 
 
-def text(v: Column, key: str) -> Column:
+def _as(raw: Column, type_name: str) -> Column:
+    return F.try_variant_get(raw, "$", type_name)
+
+
+def text_of(raw: Column) -> Column:
     """A JSON string value, unchanged; other types read as null."""
-    return F.when(_kind(v, key) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
+    return F.when(_kind(raw) == "STRING", _as(raw, "string"))
 
 
-def boolean(v: Column, key: str) -> Column:
+def boolean_of(raw: Column) -> Column:
     """A JSON boolean value; other types read as null."""
-    return F.when(_kind(v, key) == "BOOLEAN", F.try_variant_get(v, f"$.{key}", "boolean"))
+    return F.when(_kind(raw) == "BOOLEAN", _as(raw, "boolean"))
 
 
-def double(v: Column, key: str) -> Column:
+def double_of(raw: Column) -> Column:
     """A JSON number as double; other types read as null."""
-    return F.when(_is_number(_kind(v, key)), F.try_variant_get(v, f"$.{key}", "double"))
+    return F.when(_is_number(_kind(raw)), _as(raw, "double"))
 
 
-def _whole(v: Column, key: str) -> Column:
-    d = double(v, key)
+def _whole(raw: Column) -> Column:
+    d = double_of(raw)
     return d.isNotNull() & (d % 1 == 0)
 
 
-def whole(v: Column, key: str) -> Column:
+def whole_of(raw: Column) -> Column:
     """A whole JSON number as bigint; fractions, other types and overflow read null."""
-    return F.when(_whole(v, key), F.try_variant_get(v, f"$.{key}", "bigint"))
+    return F.when(_whole(raw), _as(raw, "bigint"))
 
 
-def whole_overflows(v: Column, key: str) -> Column:
+def overflows_of(raw: Column) -> Column:
     """True when the value is a whole number that does not fit in ``bigint``."""
-    return _whole(v, key) & F.try_variant_get(v, f"$.{key}", "bigint").isNull()
+    return _whole(raw) & _as(raw, "bigint").isNull()
 
 
-def decimal(v: Column, key: str, precision: int, scale: int) -> Column:
+def decimal_of(raw: Column, precision: int, scale: int) -> Column:
     """A JSON number rounded half away from zero to ``decimal(precision, scale)``.
 
-    Values that do not fit read as null; see :func:`too_large` to quarantine them.
+    Values that do not fit read as null; see :func:`too_large_of` to quarantine them.
     """
-    return F.when(_is_number(_kind(v, key)),
-                  F.try_variant_get(v, f"$.{key}", f"decimal({precision},{scale})"))
+    return F.when(_is_number(_kind(raw)), _as(raw, f"decimal({precision},{scale})"))
 
 
-def too_large(v: Column, key: str, limit: float) -> Column:
+def too_large_of(raw: Column, limit: float) -> Column:
     """True when the value is a number whose magnitude is ``limit`` or more."""
-    return F.coalesce(F.abs(double(v, key)) >= F.lit(limit), F.lit(False))
+    return F.coalesce(F.abs(double_of(raw)) >= F.lit(limit), F.lit(False))
 
 
-def iso_date(v: Column, key: str) -> Column:
+def iso_date_of(raw: Column) -> Column:
     """A ``yyyy-MM-dd`` JSON string that is a valid calendar date, as a date."""
-    s = text(v, key)
+    s = text_of(raw)
     return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
-def integer_text(v: Column, key: str) -> Column:
+def integer_text_of(raw: Column) -> Column:
     """A JSON string as is, or a JSON number written as its integer digits."""
-    kind = _kind(v, key)
-    return (F.when(kind == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
-            .when(_is_number(kind), F.try_variant_get(v, f"$.{key}", "bigint").cast("string")))
+    kind = _kind(raw)
+    return (F.when(kind == "STRING", _as(raw, "string"))
+            .when(_is_number(kind), _as(raw, "bigint").cast("string")))
+
+
+# Path-based forms, for one-off reads of a few keys.
+
+def text(v: Column, key: str) -> Column:
+    return text_of(raw_field(v, key))
+
+
+def boolean(v: Column, key: str) -> Column:
+    return boolean_of(raw_field(v, key))
+
+
+def double(v: Column, key: str) -> Column:
+    return double_of(raw_field(v, key))
+
+
+def whole(v: Column, key: str) -> Column:
+    return whole_of(raw_field(v, key))
+
+
+def whole_overflows(v: Column, key: str) -> Column:
+    return overflows_of(raw_field(v, key))
+
+
+def decimal(v: Column, key: str, precision: int, scale: int) -> Column:
+    return decimal_of(raw_field(v, key), precision, scale)
+
+
+def too_large(v: Column, key: str, limit: float) -> Column:
+    return too_large_of(raw_field(v, key), limit)
+
+
+def iso_date(v: Column, key: str) -> Column:
+    return iso_date_of(raw_field(v, key))
+
+
+def integer_text(v: Column, key: str) -> Column:
+    return integer_text_of(raw_field(v, key))

@@ -25,14 +25,23 @@ DECIMAL_LIMIT = 1e12  # decimal(18,6) holds magnitudes below 10^12
 
 
 def _elements(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Object elements of ok bodies of one endpoint: response_id, run_id, pos, ticker, e, run_ts."""
+    """Object elements of ok bodies of one endpoint: response_id, run_id, pos, ticker, e, run_ts.
+
+    Repeated deliveries are not removed here: bodies are parsed where they
+    are read, and each lander removes copies from its narrow typed rows (see
+    :func:`_distinct_elements`), which is far less to shuffle than the bodies.
+    """
     ok = responses.filter((F.col("endpoint_name") == endpoint) & (J.outcome() == "ok"))
-    req = ok.select("response_id", "run_id", "run_ts", "ticker", "body").dropDuplicates(["response_id"])
-    exploded = req.select("response_id", "run_id", "run_ts", normalize_ticker("ticker").alias("ticker"),
-                          F.posexplode(J.parse_array_body("body")).alias("pos", "e"))
+    exploded = ok.select("response_id", "run_id", "run_ts", normalize_ticker("ticker").alias("ticker"),
+                         F.posexplode(J.parse_array_body("body")).alias("pos", "e"))
     return exploded.filter(J.is_object(F.col("e"))).withColumn("pos", F.col("pos").cast("int"))
 
 
+def _distinct_elements(df: DataFrame) -> DataFrame:
+    """One row per (response_id, pos): copies of a delivery are identical."""
+    return df.dropDuplicates(["response_id", "pos"])
+
+
 def _reasons(*checks: tuple[Column, str]) -> Column:
     arr = F.array(*[F.when(cond, F.lit(text)) for cond, text in checks])
     return F.filter(arr, lambda r: r.isNotNull())
@@ -53,57 +62,83 @@ def rejected(df: DataFrame) -> DataFrame:
     return df.filter(F.size("reasons") > 0)
 
 
+def _typed(responses: DataFrame, endpoint: str, keys: list[str]) -> DataFrame:
+    """Object elements with each key's raw value extracted once (see ``jsonbody.field``)."""
+    el = _elements(responses, endpoint)
+    return el.select("response_id", "pos", "ticker", "run_id", "run_ts", *J.raw_fields(F.col("e"), keys))
+
+
+PROFILE_KEYS = ["companyName", "name", "sector", "industry", "price", "marketCap", "mktCap", "beta", "country",
+                "currency", "website", "ceo", "ipoDate", "isEtf", "isActivelyTrading"]
+
+
 def land_profiles(responses: DataFrame, load_ts=None) -> DataFrame:
     """Typed bronze profile rows, one per object element of ok profile bodies."""
-    el = _elements(responses, "profile")
-    e = F.col("e")
-    name = first_truthy(J.text(e, "companyName"), J.text(e, "name"), kind="text")
-    out = el.select(
-        "response_id", "pos", "ticker", name.alias("company_name"),
-        J.text(e, "sector").alias("sector"), J.text(e, "industry").alias("industry"),
-        J.decimal(e, "price", 18, 4).alias("current_price"),
-        first_truthy(J.whole(e, "marketCap"), J.whole(e, "mktCap")).alias("market_cap"),
-        J.decimal(e, "beta", 18, 6).alias("beta"),
-        J.text(e, "country").alias("country"), J.text(e, "currency").alias("currency"),
-        J.text(e, "website").alias("website"), J.text(e, "ceo").alias("ceo"),
-        J.iso_date(e, "ipoDate").alias("ipo_date"),
-        J.boolean(e, "isEtf").alias("is_etf"), J.boolean(e, "isActivelyTrading").alias("is_actively_trading"),
+    f = J.field
+    out = _typed(responses, "profile", PROFILE_KEYS).select(
+        "response_id", "pos", "ticker",
+        first_truthy(J.text_of(f("companyName")), J.text_of(f("name")), kind="text").alias("company_name"),
+        J.text_of(f("sector")).alias("sector"), J.text_of(f("industry")).alias("industry"),
+        J.decimal_of(f("price"), 18, 4).alias("current_price"),
+        first_truthy(J.whole_of(f("marketCap")), J.whole_of(f("mktCap"))).alias("market_cap"),
+        J.decimal_of(f("beta"), 18, 6).alias("beta"),
+        J.text_of(f("country")).alias("country"), J.text_of(f("currency")).alias("currency"),
+        J.text_of(f("website")).alias("website"), J.text_of(f("ceo")).alias("ceo"),
+        J.iso_date_of(f("ipoDate")).alias("ipo_date"),
+        J.boolean_of(f("isEtf")).alias("is_etf"), J.boolean_of(f("isActivelyTrading")).alias("is_actively_trading"),
         "run_ts")
-    out = out.withColumns(_stamp(load_ts)).drop("run_ts")
+    out = _distinct_elements(out.withColumns(_stamp(load_ts)).drop("run_ts"))
     return out.withColumn("reasons", _reasons(
         (F.length("ticker") > TICKER_LIMIT, "ticker longer than 20"),
         (F.length("company_name") > 255, "company_name longer than 255"),
         (F.length("website") > 500, "website longer than 500")))
 
 
-def _statement_head(e: Column) -> list[Column]:
-    return [J.iso_date(e, "date").alias("statement_date"),
-            J.integer_text(e, "fiscalYear").alias("fiscal_year"),
-            J.text(e, "period").alias("period")]
+def _statement_head() -> list[Column]:
+    f = J.field
+    return [J.iso_date_of(f("date")).alias("statement_date"),
+            J.integer_text_of(f("fiscalYear")).alias("fiscal_year"),
+            J.text_of(f("period")).alias("period")]
 
 
-def _wholes(e: Column, pairs: list[tuple[str, str]]) -> tuple[list[Column], list[tuple[Column, str]]]:
-    cols = [J.whole(e, key).alias(name) for name, key in pairs]
-    checks = [(J.whole_overflows(e, key), f"{name} does not fit bigint") for name, key in pairs]
-    return cols, checks
+HEAD_KEYS = ["date", "fiscalYear", "period", "reportedCurrency"]
+
+
+def _land_statement(responses: DataFrame, endpoint: str, wholes: list[tuple[str, ...]], extra=(),
+                    extra_checks=(), load_ts=None) -> DataFrame:
+    """Shared body of the three statement landers.
+
+    ``wholes`` lists (column, key, fallback key...) for whole-number columns;
+    a fallback applies the ``a|b`` rule.  Every whole-number key is checked
+    for ``bigint`` overflow.
+    """
+    keys = HEAD_KEYS + sorted({k for spec in wholes for k in spec[1:]} | {k for _, k, *_ in extra})
+    typed = _typed(responses, endpoint, keys)
+    f = J.field
+    cols = []
+    for name, *spec_keys in wholes:
+        vals = [J.whole_of(f(k)) for k in spec_keys]
+        cols.append((first_truthy(*vals) if len(vals) > 1 else vals[0]).alias(name))
+    overflow = [(J.overflows_of(f(k)), f"{k} does not fit bigint") for spec in wholes for k in spec[1:]]
+    extra_cols = [build(f(k)).alias(name) for name, k, build in extra]
+    checks = [(test(f(k)), text) for k, test, text in extra_checks]
+    out = typed.select("response_id", "pos", "ticker", *_statement_head(), *cols, *extra_cols,
+                       J.text_of(f("reportedCurrency")).alias("reported_currency"), "run_ts",
+                       _reasons((F.length("ticker") > TICKER_LIMIT, "ticker longer than 20"),
+                                *overflow, *checks).alias("reasons"))
+    return _distinct_elements(out).withColumns(_stamp(load_ts))
 
 
 def land_income_statements(responses: DataFrame, load_ts=None) -> DataFrame:
     """Typed bronze income rows, one per object element (every fiscal period)."""
-    el = _elements(responses, "income")
-    e = F.col("e")
-    pairs = [("revenue", "revenue"), ("gross_profit", "grossProfit"), ("operating_income", "operatingIncome"),
-             ("net_income", "netIncome")]
-    cols, checks = _wholes(e, pairs)
-    shares_cols, shares_checks = _wholes(e, [("weighted_avg_shares_diluted", "weightedAverageShsOutDil")])
-    out = el.select("response_id", "pos", "ticker", *_statement_head(e), *cols,
-                    J.decimal(e, "eps", 18, 6).alias("eps"), *shares_cols,
-                    J.text(e, "reportedCurrency").alias("reported_currency"), "run_ts",
-                    _reasons((F.length("ticker") > TICKER_LIMIT, "ticker longer than 20"),
-                             *checks, *shares_checks,
-                             (J.too_large(e, "eps", DECIMAL_LIMIT), "eps does not fit decimal(18,6)"))
-                    .alias("reasons"))
-    return out.withColumns(_stamp(load_ts)).select(
+    out = _land_statement(
+        responses, "income",
+        [("revenue", "revenue"), ("gross_profit", "grossProfit"), ("operating_income", "operatingIncome"),
+         ("net_income", "netIncome"), ("weighted_avg_shares_diluted", "weightedAverageShsOutDil")],
+        extra=[("eps", "eps", lambda raw: J.decimal_of(raw, 18, 6))],
+        extra_checks=[("eps", lambda raw: J.too_large_of(raw, DECIMAL_LIMIT), "eps does not fit decimal(18,6)")],
+        load_ts=load_ts)
+    return out.select(
         "response_id", "pos", "ticker", "statement_date", "fiscal_year", "period", "revenue", "gross_profit",
         "operating_income", "net_income", "eps", "weighted_avg_shares_diluted", "reported_currency",
         "fmp_fetch_date", "load_ts", "reasons")
@@ -111,21 +146,13 @@ def land_income_statements(responses: DataFrame, load_ts=None) -> DataFrame:
 
 def land_balance_sheets(responses: DataFrame, load_ts=None) -> DataFrame:
     """Typed bronze balance-sheet rows, one per object element."""
-    el = _elements(responses, "balance")
-    e = F.col("e")
-    keys = ["cashAndShortTermInvestments", "cashAndCashEquivalents", "totalAssets", "totalDebt", "netDebt",
-            "totalStockholdersEquity", "totalEquity"]
-    overflow = [(J.whole_overflows(e, k), f"{k} does not fit bigint") for k in keys]
-    out = el.select(
-        "response_id", "pos", "ticker", *_statement_head(e),
-        first_truthy(J.whole(e, "cashAndShortTermInvestments"), J.whole(e, "cashAndCashEquivalents"))
-        .alias("cash_and_short_term_investments"),
-        J.whole(e, "totalAssets").alias("total_assets"), J.whole(e, "totalDebt").alias("total_debt"),
-        J.whole(e, "netDebt").alias("net_debt"),
-        first_truthy(J.whole(e, "totalStockholdersEquity"), J.whole(e, "totalEquity")).alias("total_equity"),
-        J.text(e, "reportedCurrency").alias("reported_currency"), "run_ts",
-        _reasons((F.length("ticker") > TICKER_LIMIT, "ticker longer than 20"), *overflow).alias("reasons"))
-    return out.withColumns(_stamp(load_ts)).select(
+    out = _land_statement(
+        responses, "balance",
+        [("cash_and_short_term_investments", "cashAndShortTermInvestments", "cashAndCashEquivalents"),
+         ("total_assets", "totalAssets"), ("total_debt", "totalDebt"), ("net_debt", "netDebt"),
+         ("total_equity", "totalStockholdersEquity", "totalEquity")],
+        load_ts=load_ts)
+    return out.select(
         "response_id", "pos", "ticker", "statement_date", "fiscal_year", "period",
         "cash_and_short_term_investments", "total_assets", "total_debt", "net_debt", "total_equity",
         "reported_currency", "fmp_fetch_date", "load_ts", "reasons")
@@ -133,20 +160,13 @@ def land_balance_sheets(responses: DataFrame, load_ts=None) -> DataFrame:
 
 def land_cashflow_statements(responses: DataFrame, load_ts=None) -> DataFrame:
     """Typed bronze cash-flow rows, one per object element."""
-    el = _elements(responses, "cashflow")
-    e = F.col("e")
-    keys = ["operatingCashFlow", "netCashProvidedByOperatingActivities", "capitalExpenditure",
-            "freeCashFlow", "netIncome"]
-    overflow = [(J.whole_overflows(e, k), f"{k} does not fit bigint") for k in keys]
-    out = el.select(
-        "response_id", "pos", "ticker", *_statement_head(e),
-        first_truthy(J.whole(e, "operatingCashFlow"), J.whole(e, "netCashProvidedByOperatingActivities"))
-        .alias("operating_cash_flow"),
-        J.whole(e, "capitalExpenditure").alias("capital_expenditure"),
-        J.whole(e, "freeCashFlow").alias("free_cash_flow"), J.whole(e, "netIncome").alias("net_income"),
-        J.text(e, "reportedCurrency").alias("reported_currency"), "run_ts",
-        _reasons((F.length("ticker") > TICKER_LIMIT, "ticker longer than 20"), *overflow).alias("reasons"))
-    return out.withColumns(_stamp(load_ts)).select(
+    out = _land_statement(
+        responses, "cashflow",
+        [("operating_cash_flow", "operatingCashFlow", "netCashProvidedByOperatingActivities"),
+         ("capital_expenditure", "capitalExpenditure"), ("free_cash_flow", "freeCashFlow"),
+         ("net_income", "netIncome")],
+        load_ts=load_ts)
+    return out.select(
         "response_id", "pos", "ticker", "statement_date", "fiscal_year", "period", "operating_cash_flow",
         "capital_expenditure", "free_cash_flow", "net_income", "reported_currency", "fmp_fetch_date",
         "load_ts", "reasons")
@@ -173,16 +193,16 @@ def _first_records(responses: DataFrame, endpoint: str, fields: dict) -> DataFra
 
 def land_ratios_ttm(responses: DataFrame, load_ts=None) -> DataFrame:
     """Typed bronze TTM-ratio rows, with ROE and ROA from the same run's statements."""
-    el = _elements(responses, "ratios")
-    e = F.col("e")
     income = _first_records(responses, "income", {"_ni": lambda r: J.whole(r, "netIncome")})
     balance = _first_records(responses, "balance", {
         "_eq": lambda r: first_truthy(J.whole(r, "totalStockholdersEquity"), J.whole(r, "totalEquity")),
         "_assets": lambda r: J.whole(r, "totalAssets")})
-    typed = el.select("response_id", "pos", "ticker", "run_id", "run_ts",
-                      *[J.decimal(e, key, 18, 6).alias(name) for name, key in RATIO_KEYS],
-                      _reasons(*[(J.too_large(e, key, DECIMAL_LIMIT), f"{name} magnitude 1e12 or more")
-                                 for name, key in RATIO_KEYS]).alias("_r1"))
+    f = J.field
+    typed = _distinct_elements(_typed(responses, "ratios", [k for _, k in RATIO_KEYS]).select(
+        "response_id", "pos", "ticker", "run_id", "run_ts",
+        *[J.decimal_of(f(key), 18, 6).alias(name) for name, key in RATIO_KEYS],
+        _reasons(*[(J.too_large_of(f(key), DECIMAL_LIMIT), f"{name} magnitude 1e12 or more")
+                   for name, key in RATIO_KEYS]).alias("_r1")))
     joined = typed.join(income, ["ticker", "run_id"], "left").join(balance, ["ticker", "run_id"], "left")
     roe = F.try_divide(F.col("_ni").cast("double"), F.col("_eq").cast("double"))
     roa = F.try_divide(F.col("_ni").cast("double"), F.col("_assets").cast("double"))

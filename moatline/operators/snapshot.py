@@ -55,40 +55,49 @@ def latest_ok_bodies(responses: DataFrame) -> DataFrame:
 
 
 def _endpoint_fields() -> dict:
-    rec = F.col("rec")
+    """Per endpoint: output name -> typed value of that endpoint's first record."""
+    f, t, w, d = J.field, J.text_of, J.whole_of, J.double_of
     return {
         "profile": {
-            "companyName": J.text(rec, "companyName"), "name": J.text(rec, "name"),
-            "Sector": J.text(rec, "sector"), "Industry": J.text(rec, "industry"),
-            "Current_Price": J.double(rec, "price"), "marketCap": J.whole(rec, "marketCap"),
-            "mktCap": J.whole(rec, "mktCap"), "sharesOutstanding": J.whole(rec, "sharesOutstanding"),
+            "companyName": t(f("companyName")), "name": t(f("name")), "Sector": t(f("sector")),
+            "Industry": t(f("industry")), "Current_Price": d(f("price")), "marketCap": w(f("marketCap")),
+            "mktCap": w(f("mktCap")), "sharesOutstanding": w(f("sharesOutstanding")),
         },
         "income": {
-            "Revenue": J.whole(rec, "revenue"), "Gross_Profit": J.whole(rec, "grossProfit"),
-            "Operating_Income": J.whole(rec, "operatingIncome"), "Net_Income": J.whole(rec, "netIncome"),
-            "EPS": J.double(rec, "eps"), "Weighted_Avg_Shares_Diluted": J.whole(rec, "weightedAverageShsOutDil"),
-            "weightedAverageShsOut": J.whole(rec, "weightedAverageShsOut"),
+            "Revenue": w(f("revenue")), "Gross_Profit": w(f("grossProfit")),
+            "Operating_Income": w(f("operatingIncome")), "Net_Income": w(f("netIncome")), "EPS": d(f("eps")),
+            "Weighted_Avg_Shares_Diluted": w(f("weightedAverageShsOutDil")),
+            "weightedAverageShsOut": w(f("weightedAverageShsOut")),
         },
         "cashflow": {
-            "operatingCashFlow": J.whole(rec, "operatingCashFlow"),
-            "netCashProvidedByOperatingActivities": J.whole(rec, "netCashProvidedByOperatingActivities"),
-            "Free_Cash_Flow": J.whole(rec, "freeCashFlow"),
-            "Capital_Expenditure": J.whole(rec, "capitalExpenditure"),
+            "operatingCashFlow": w(f("operatingCashFlow")),
+            "netCashProvidedByOperatingActivities": w(f("netCashProvidedByOperatingActivities")),
+            "Free_Cash_Flow": w(f("freeCashFlow")), "Capital_Expenditure": w(f("capitalExpenditure")),
         },
         "balance": {
-            "cashAndShortTermInvestments": J.whole(rec, "cashAndShortTermInvestments"),
-            "cashAndCashEquivalents": J.whole(rec, "cashAndCashEquivalents"),
-            "Total_Debt": J.whole(rec, "totalDebt"), "Net_Debt": J.whole(rec, "netDebt"),
-            "totalStockholdersEquity": J.whole(rec, "totalStockholdersEquity"),
-            "totalEquity": J.whole(rec, "totalEquity"), "totalAssets": J.whole(rec, "totalAssets"),
+            "cashAndShortTermInvestments": w(f("cashAndShortTermInvestments")),
+            "cashAndCashEquivalents": w(f("cashAndCashEquivalents")),
+            "Total_Debt": w(f("totalDebt")), "Net_Debt": w(f("netDebt")),
+            "totalStockholdersEquity": w(f("totalStockholdersEquity")),
+            "totalEquity": w(f("totalEquity")), "totalAssets": w(f("totalAssets")),
         },
-        "ratios": {name: J.double(rec, key) for name, key in RATIO_KEYS},
+        "ratios": {name: d(f(key)) for name, key in RATIO_KEYS},
     }
 
 
+# Every key the snapshot reads from any endpoint's first record.
+SNAPSHOT_KEYS = sorted({
+    "companyName", "name", "sector", "industry", "price", "marketCap", "mktCap", "sharesOutstanding",
+    "revenue", "grossProfit", "operatingIncome", "netIncome", "eps", "weightedAverageShsOutDil",
+    "weightedAverageShsOut", "operatingCashFlow", "netCashProvidedByOperatingActivities", "freeCashFlow",
+    "capitalExpenditure", "cashAndShortTermInvestments", "cashAndCashEquivalents", "totalDebt", "netDebt",
+    "totalStockholdersEquity", "totalEquity", "totalAssets", *[k for _, k in RATIO_KEYS]})
+
+
 def company_snapshot(responses: DataFrame) -> DataFrame:
     """The 30-column snapshot for every normalised ticker in the response table."""
-    bodies = latest_ok_bodies(responses).withColumn("rec", J.first_element("body"))
+    bodies = latest_ok_bodies(responses).select(
+        "ticker", "endpoint_name", *J.raw_fields(J.first_element("body"), SNAPSHOT_KEYS))
     folded = []
     for endpoint, fields in _endpoint_fields().items():
         for name, expr in fields.items():

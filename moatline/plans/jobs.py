@@ -70,10 +70,12 @@ def archive_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_responses(catalog, Tables(spark, data_dir).api_responses)
 
 
-def append_run_log(catalog: Catalog, responses: DataFrame, offset: int | None = None) -> DataFrame:
+def append_run_log(catalog: Catalog, responses: DataFrame, offset: int | None = None,
+                   count_only: bool = False):
     """Append run-log rows for requests not logged yet; ids continue after the stored maximum.
 
     ``offset`` overrides the stored maximum (for a log kept elsewhere).
+    Returns the stored log, or with ``count_only`` the number of rows appended.
     """
     table = "bronze/api_run_log"
     new = responses
@@ -83,8 +85,14 @@ def append_run_log(catalog: Catalog, responses: DataFrame, offset: int | None =
         if offset is None:
             offset = stored.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
     rows = R.run_log_rows(new, offset or 0).withColumn("run_date", F.to_date("run_ts"))
-    stored = catalog.append_new(rows, table, key=["response_id"], partition_by=["run_date"])
-    return stored.select(*LOG_COLUMNS)
+    rows = rows.persist()
+    appended = rows.count()
+    if appended:
+        catalog.append_new(rows, table, key=["response_id"], partition_by=["run_date"])
+    rows.unpersist()
+    if count_only:
+        return appended
+    return catalog.read(table).select(*LOG_COLUMNS)
 
 
 def api_run_log(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
@@ -129,34 +137,41 @@ def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
     Responses already in the raw archive are skipped, so a rerun lands
     nothing.  Each bronze table is appended partitioned by fetch date;
     quarantined rows go to ``bronze/quarantine/<table>`` with their reasons.
-    The new responses are written to the archive last, after every table
-    derived from them, so an interrupted run is simply repeated.
+    Typed rows are persisted once and counted with one aggregate before they
+    are written.  The new responses are written to the archive last, after
+    every table derived from them, so an interrupted run is simply repeated.
     """
     spark = responses.sparkSession
     archive = "bronze/raw_responses"
     new = responses
     if catalog.exists(archive):
-        seen = catalog.read(archive).select("response_id")
-        new = responses.join(seen, "response_id", "left_anti")
+        seen = catalog.read(archive).select("fetch_date", "response_id")
+        new = (responses.withColumn("fetch_date", F.to_date("run_ts"))
+               .join(seen, ["fetch_date", "response_id"], "left_anti").drop("fetch_date"))
     new = new.persist()
     counts = []
-    for name, lander in zip(BRONZE_TABLES, (L.land_profiles, L.land_income_statements, L.land_balance_sheets,
-                                            L.land_cashflow_statements, L.land_ratios_ttm)):
+    landers = (L.land_profiles, L.land_income_statements, L.land_balance_sheets,
+               L.land_cashflow_statements, L.land_ratios_ttm)
+    for name, lander in zip(BRONZE_TABLES, landers):
         rows = lander(new, load_ts).persist()
-        good, bad = L.accepted(rows), L.rejected(rows)
-        n_good, n_bad = good.count(), bad.count()
-        catalog.append_new(good, f"bronze/{name}", key=["response_id", "pos"], partition_by=["fmp_fetch_date"])
-        if n_bad:
-            catalog.append_new(bad, f"bronze/quarantine/{name}", key=["response_id", "pos"],
+        tally = rows.agg(F.count_if(F.size("reasons") == 0).alias("good"),
+                         F.count_if(F.size("reasons") > 0).alias("bad")).first()
+        if tally["good"]:
+            catalog.append_new(L.accepted(rows), f"bronze/{name}", key=["response_id", "pos"],
                                partition_by=["fmp_fetch_date"])
+        if tally["bad"]:
+            catalog.append_new(L.rejected(rows), f"bronze/quarantine/{name}", key=["response_id", "pos"],
+                               partition_by=["fmp_fetch_date"])
+        counts.append((name, tally["good"], tally["bad"]))
         rows.unpersist()
-        counts.append((name, n_good, n_bad))
-    log_before = catalog.read("bronze/api_run_log").count() if catalog.exists("bronze/api_run_log") else 0
-    log_after = append_run_log(catalog, new).count()
-    raw_rows = R.raw_archive_rows(new).count()
-    archive_responses(catalog, new)
+    log_rows = append_run_log(catalog, new, count_only=True)
+    raw = R.raw_archive_rows(new).persist()
+    raw_rows = raw.count()
+    if raw_rows:
+        catalog.append_new(raw, archive, key=["response_id"], partition_by=["fetch_date"])
+    raw.unpersist()
     new.unpersist()
-    summary = [("raw_responses", raw_rows, 0)] + counts + [("api_run_log", log_after - log_before, 0)]
+    summary = [("raw_responses", raw_rows, 0)] + counts + [("api_run_log", log_rows, 0)]
     return spark.createDataFrame(summary, "table_name string, landed bigint, quarantined bigint")
 
 
@@ -220,7 +235,16 @@ def gold_summary(g: Gold) -> dict[str, DataFrame]:
 
 
 def run_gold(catalog: Catalog, g: Gold) -> DataFrame:
-    """Stage every gold table, then publish them together."""
+    """Stage every gold table, then publish them together.
+
+    The valued candidates, latest profiles and valuation inputs are written
+    once to staging and read back, so the four gold tables do not each
+    recompute the silver chain.
+    """
+    read = catalog.spark.read.parquet
+    g.candidates = read(catalog.stage(g.candidates, "staging/gold_candidates"))
+    g.dcf = read(catalog.stage(g.dcf, "staging/gold_dcf"))
+    g.profiles = read(catalog.stage(g.profiles, "staging/gold_profiles"))
     staged = {name: catalog.stage(df, name) for name, df in gold_summary(g).items()}
     catalog.publish(staged)
     return catalog.read("gold/valuation")

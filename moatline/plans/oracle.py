@@ -567,3 +567,134 @@ ORACLE_SQL = {
                             "as_of_ts, arg_max(response_id, (run_ts, response_id)) AS response_id FROM quotes "
                             "GROUP BY ticker",
 }
+
+
+# --------------------------------------------------------------------------- landing
+
+_LOAD_TS = "(SELECT max(received_ts) FROM api_responses)"
+
+
+def _elements_sql(endpoint: str) -> str:
+    return f"""el AS (
+  SELECT r.response_id, r.run_id, r.run_ts, r.t AS ticker, CAST(p.pos AS INTEGER) AS pos,
+         json_extract(r.body, '$[' || p.pos || ']') AS e
+  FROM req r, LATERAL (SELECT unnest(range(CAST(json_array_length(r.body) AS BIGINT))) AS pos) p
+  WHERE r.endpoint_name = '{endpoint}' AND r.outcome = 'ok' AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'),
+obj AS (SELECT * FROM el WHERE json_type(e) = 'OBJECT')"""
+
+
+def _dec(e: str, k: str, scale: int) -> str:
+    n = f"json_extract_string({e}, '$.{k}')"
+    return (f"(CASE WHEN json_type({e}, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(round(coalesce("
+            f"TRY_CAST({n} AS DECIMAL(38, 12)), CAST(CAST({n} AS DOUBLE) AS DECIMAL(38, 12))), {scale}) "
+            f"AS DECIMAL(18, {scale})) END)")
+
+
+def _date(e: str, k: str) -> str:
+    s = _text(e, k)
+    return f"(CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({s} AS DATE) END)"
+
+
+def _bool(e: str, k: str) -> str:
+    return f"(CASE WHEN json_type({e}, '$.{k}') = 'BOOLEAN' THEN CAST(json_extract_string({e}, '$.{k}') AS BOOLEAN) END)"
+
+
+def _fy(e: str) -> str:
+    return (f"(CASE WHEN json_type({e}, '$.fiscalYear') = 'VARCHAR' THEN json_extract_string({e}, '$.fiscalYear') "
+            f"WHEN json_type({e}, '$.fiscalYear') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN "
+            f"CAST(CAST(trunc(CAST(json_extract_string({e}, '$.fiscalYear') AS DOUBLE)) AS BIGINT) AS VARCHAR) END)")
+
+
+LAND_PROFILES = f"""WITH {REQUESTS_CTE}, {_elements_sql('profile')},
+typed AS (SELECT response_id, pos, ticker,
+  {_or(_text('e', 'companyName'), _text('e', 'name'), zero="''")} AS company_name,
+  {_text('e', 'sector')} AS sector, {_text('e', 'industry')} AS industry, {_dec('e', 'price', 4)} AS current_price,
+  {_or(_whole('e', 'marketCap'), _whole('e', 'mktCap'))} AS market_cap, {_dec('e', 'beta', 6)} AS beta,
+  {_text('e', 'country')} AS country, {_text('e', 'currency')} AS currency, {_text('e', 'website')} AS website,
+  {_text('e', 'ceo')} AS ceo, {_date('e', 'ipoDate')} AS ipo_date, {_bool('e', 'isEtf')} AS is_etf,
+  {_bool('e', 'isActivelyTrading')} AS is_actively_trading, CAST(run_ts AS DATE) AS fmp_fetch_date,
+  {_LOAD_TS} AS load_ts FROM obj)
+SELECT * FROM typed WHERE NOT (coalesce(length(ticker) > 20, false) OR coalesce(length(company_name) > 255, false)
+  OR coalesce(length(website) > 500, false))"""
+
+
+def _land_statement_sql(endpoint: str, cols: list[tuple[str, str]]) -> str:
+    big = " OR ".join(f"coalesce(abs(CAST(json_extract_string(e, '$.{k}') AS DOUBLE)) >= 9.2233720368547758e18 "
+                      f"AND json_type(e, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)"
+                      for k in sorted({k for _, k in cols if not k.startswith('(')}))
+    select = ", ".join(f"{expr} AS {name}" for name, expr in cols)
+    return f"""WITH {REQUESTS_CTE}, {_elements_sql(endpoint)}
+SELECT response_id, pos, ticker, {_date('e', 'date')} AS statement_date, {_fy('e')} AS fiscal_year,
+  {_text('e', 'period')} AS period, {select}, {_text('e', 'reportedCurrency')} AS reported_currency,
+  CAST(run_ts AS DATE) AS fmp_fetch_date, {_LOAD_TS} AS load_ts
+FROM obj WHERE NOT (coalesce(length(ticker) > 20, false))"""
+
+
+LAND_INCOME_STATEMENTS = _land_statement_sql("income", [
+    ("revenue", _whole("e", "revenue")), ("gross_profit", _whole("e", "grossProfit")),
+    ("operating_income", _whole("e", "operatingIncome")), ("net_income", _whole("e", "netIncome")),
+    ("eps", _dec("e", "eps", 6)), ("weighted_avg_shares_diluted", _whole("e", "weightedAverageShsOutDil"))])
+
+LAND_BALANCE_SHEETS = _land_statement_sql("balance", [
+    ("cash_and_short_term_investments",
+     _or(_whole("e", "cashAndShortTermInvestments"), _whole("e", "cashAndCashEquivalents"))),
+    ("total_assets", _whole("e", "totalAssets")), ("total_debt", _whole("e", "totalDebt")),
+    ("net_debt", _whole("e", "netDebt")),
+    ("total_equity", _or(_whole("e", "totalStockholdersEquity"), _whole("e", "totalEquity")))])
+
+LAND_CASHFLOW_STATEMENTS = _land_statement_sql("cashflow", [
+    ("operating_cash_flow",
+     _or(_whole("e", "operatingCashFlow"), _whole("e", "netCashProvidedByOperatingActivities"))),
+    ("capital_expenditure", _whole("e", "capitalExpenditure")), ("free_cash_flow", _whole("e", "freeCashFlow")),
+    ("net_income", _whole("e", "netIncome"))])
+
+_RATIO_KEYS = [("pe_ratio", "priceToEarningsRatioTTM"), ("pb_ratio", "priceToBookRatioTTM"),
+               ("ps_ratio", "priceToSalesRatioTTM"), ("current_ratio", "currentRatioTTM"),
+               ("debt_to_equity", "debtToEquityRatioTTM"), ("gross_margin", "grossProfitMarginTTM"),
+               ("operating_margin", "operatingProfitMarginTTM"), ("net_margin", "netProfitMarginTTM")]
+
+
+def _first_rec(endpoint: str, fields: str) -> str:
+    return f"""SELECT t AS ticker, run_id, {fields} FROM (
+    SELECT t, run_id, CASE WHEN json_type(body) = 'ARRAY' AND json_type(body, '$[0]') = 'OBJECT'
+           THEN json_extract(body, '$[0]') END AS f
+    FROM okj WHERE endpoint_name = '{endpoint}'
+    QUALIFY row_number() OVER (PARTITION BY t, run_id ORDER BY response_id DESC) = 1)"""
+
+
+LAND_RATIOS_TTM = f"""WITH {REQUESTS_CTE}, {_elements_sql('ratios')},
+okj AS MATERIALIZED (SELECT t, run_id, response_id, endpoint_name, body FROM req
+                     WHERE outcome = 'ok' AND json_valid(body)),
+inc AS ({_first_rec('income', _whole('f', 'netIncome') + ' AS ni')}),
+bal AS ({_first_rec('balance', _or(_whole('f', 'totalStockholdersEquity'), _whole('f', 'totalEquity')) + ' AS eq, '
+                     + _whole('f', 'totalAssets') + ' AS assets')}),
+typed AS (SELECT o.response_id, o.pos, o.ticker,
+  {', '.join(f"{_dec('o.e', k, 6)} AS {n}" for n, k in _RATIO_KEYS)},
+  {' OR '.join(f"coalesce(abs({_num('o.e', k)}) >= 1e12, false)" for _, k in _RATIO_KEYS)} AS too_big,
+  CAST(inc.ni AS DOUBLE) / nullif(CAST(bal.eq AS DOUBLE), 0) AS roe_d,
+  CAST(inc.ni AS DOUBLE) / nullif(CAST(bal.assets AS DOUBLE), 0) AS roa_d,
+  CAST(o.run_ts AS DATE) AS fmp_fetch_date
+  FROM obj o LEFT JOIN inc ON inc.ticker IS NOT DISTINCT FROM o.ticker AND inc.run_id = o.run_id
+             LEFT JOIN bal ON bal.ticker IS NOT DISTINCT FROM o.ticker AND bal.run_id = o.run_id)
+SELECT response_id, pos, ticker, {', '.join(n for n, _ in _RATIO_KEYS)},
+  CAST(round(CAST(roe_d AS DECIMAL(38, 12)), 6) AS DECIMAL(18, 6)) AS roe,
+  CAST(round(CAST(roa_d AS DECIMAL(38, 12)), 6) AS DECIMAL(18, 6)) AS roa, fmp_fetch_date, {_LOAD_TS} AS load_ts
+FROM typed WHERE NOT too_big AND NOT coalesce(abs(roe_d) >= 1e12, false) AND NOT coalesce(abs(roa_d) >= 1e12, false)
+  AND NOT coalesce(length(ticker) > 20, false)"""
+
+
+API_RUN_LOG = f"""WITH {REQUESTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY run_ts, response_id) AS BIGINT) AS log_id, run_ts, ticker, endpoint_name,
+  left(regexp_replace(request_url, 'apikey=[^&"''\\s)]*', 'apikey=***', 'g'), 1000) AS request_url,
+  http_status_code, outcome = 'ok' AS success_flag,
+  left(regexp_replace(error_message, 'apikey=[^&"''\\s)]*', 'apikey=***', 'g'), 2000) AS error_message
+FROM req"""
+
+ORACLE_SQL.update({
+    "land_profiles": LAND_PROFILES,
+    "land_income_statements": LAND_INCOME_STATEMENTS,
+    "land_balance_sheets": LAND_BALANCE_SHEETS,
+    "land_cashflow_statements": LAND_CASHFLOW_STATEMENTS,
+    "land_ratios_ttm": LAND_RATIOS_TTM,
+    "api_run_log": API_RUN_LOG,
+})

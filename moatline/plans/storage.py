@@ -44,6 +44,8 @@ class Catalog:
     def stage(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
         """Write a new, unpublished version of ``table`` and return its folder."""
         path = f"{self.root}/{table}/v-{_new_id()}"
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -91,8 +93,9 @@ class Catalog:
     # -- append tables ----------------------------------------------------------------
 
     def _append_path_exists(self, table: str) -> bool:
+        # Resolving the schema lists the folder; no job runs.
         try:
-            self.spark.read.parquet(f"{self.root}/{table}").limit(0).collect()
+            self.spark.read.parquet(f"{self.root}/{table}")
             return True
         except AnalysisException:
             return False
@@ -108,6 +111,10 @@ class Catalog:
         if self._append_path_exists(table):
             stored = self.spark.read.parquet(path).select(*partition_by, *key).distinct()
             fresh = df.join(stored, [*partition_by, *key], "left_anti")
-        fresh = fresh.select(*df.columns)
+        # Rebalance on the partition columns so each date is written by few
+        # tasks (few files), while adaptive execution splits a very large date.
+        fresh = fresh.select(*df.columns).hint("rebalance", *partition_by)
         fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+        if not self._append_path_exists(table):
+            return self.spark.createDataFrame([], df.schema)
         return self.spark.read.parquet(path)
