@@ -38,9 +38,15 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
+# Unquoted empty fields are nulls and quoted ones ("") are empty text.  The
+# reader maps unquoted empties to this marker, which never occurs in data, so
+# only real nulls compare equal to the null marker.
+_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV folder written by :func:`export_csv`."""
+    """Read a CSV folder written by :func:`export_csv`, keeping nulls and empty text apart."""
     return (spark.read.option("header", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", _NULL_MARKER).option("emptyValue", "")
             .schema(schema).csv(path))

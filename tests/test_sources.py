@@ -26,7 +26,7 @@ def test_export_csv_round_trip(spark):
     back = export_csv(df, tempfile.mkdtemp(prefix="csv-") + "/out")
     got = sorted(tuple(r) for r in back.collect())
     assert got[0] == ("A", " padded ", None, 4322488870800, 0.1 + 0.2)
-    assert got[1][:2] == ("B", 'q"uote') and got[1][3] == 1 and got[1][4] is None
+    assert got[1] == ("B", 'q"uote', "", 1, None)
 
 
 def test_provision_ensure_then_reset(spark):
