@@ -37,22 +37,24 @@ def consecutive_ids(df: DataFrame, order: list[str], start: Column | int = 0,
 
     Rows are range-partitioned and sorted within partitions; each row's index
     within its partition comes from ``monotonically_increasing_id``.  That
-    numbered table is checkpointed (written to the session's checkpoint
-    folder) so the per-partition counts and the rows they offset come from the
-    same materialised partitions; the counts, one row per partition, are
-    summed into offsets and broadcast back.  ``order`` must be a unique key so
-    the numbering is deterministic.
+    numbered table is written once to a new folder under the session's shared
+    folder and read back, so the per-partition counts and the rows they offset
+    come from the same materialised partitions (and a lost executor cannot
+    renumber them); the counts, one row per partition, are summed into
+    offsets and broadcast back.  ``order`` must be a unique key so the
+    numbering is deterministic.
     """
-    from moatline.session import shared_dir
+    from moatline.session import run_dir
 
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-              .checkpoint(eager=True))
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    staged = run_dir(spark, "numbered")
+    ranged.write.parquet(staged)
+    ranged = spark.read.parquet(staged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -60,9 +60,9 @@ LOG_COLUMNS = ["log_id", "run_ts", "ticker", "endpoint_name", "request_url", "ht
 
 def archive_responses(catalog: Catalog, responses: DataFrame) -> DataFrame:
     """Append each not yet archived response once, partitioned by fetch date."""
-    stored = catalog.append_new(R.raw_archive_rows(responses), "bronze/raw_responses",
-                                key=["response_id"], partition_by=["fetch_date"])
-    return stored.select(*ARCHIVE_COLUMNS)
+    rows = R.raw_archive_rows(responses)
+    catalog.append_new(rows, "bronze/raw_responses", key=["response_id"], partition_by=["fetch_date"])
+    return catalog.read("bronze/raw_responses", rows.schema).select(*ARCHIVE_COLUMNS)
 
 
 def archive_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def append_run_log(catalog: Catalog, responses: DataFrame, offset: int | None =
     rows.unpersist()
     if count_only:
         return appended
-    return catalog.read(table).select(*LOG_COLUMNS)
+    return catalog.read(table, rows.schema).select(*LOG_COLUMNS)
 
 
 def api_run_log(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:

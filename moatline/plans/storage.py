@@ -83,11 +83,16 @@ class Catalog:
     def exists(self, table: str) -> bool:
         return table in self.manifest() or self._append_path_exists(table)
 
-    def read(self, table: str) -> DataFrame:
-        """The current version of a replaced table, or the append table."""
+    def read(self, table: str, schema=None) -> DataFrame:
+        """The current version of a replaced table, or the append table.
+
+        With ``schema``, an append table that has no rows yet reads as empty.
+        """
         current = self.manifest().get(table)
         if current:
             return self.spark.read.parquet(current)
+        if schema is not None and not self._append_path_exists(table):
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self.root}/{table}")
 
     # -- append tables ----------------------------------------------------------------
@@ -100,8 +105,8 @@ class Catalog:
         except AnalysisException:
             return False
 
-    def append_new(self, df: DataFrame, table: str, key: list[str], partition_by: list[str]) -> DataFrame:
-        """Append rows of ``df`` whose ``key`` is not stored yet; return the stored table.
+    def append_new(self, df: DataFrame, table: str, key: list[str], partition_by: list[str]) -> None:
+        """Append rows of ``df`` whose ``key`` is not stored yet.
 
         The anti-join includes the partition columns, so only partitions the
         new rows touch are read from the stored table.
@@ -115,6 +120,3 @@ class Catalog:
         # tasks (few files), while adaptive execution splits a very large date.
         fresh = fresh.select(*df.columns).hint("rebalance", *partition_by)
         fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
-        if not self._append_path_exists(table):
-            return self.spark.createDataFrame([], df.schema)
-        return self.spark.read.parquet(path)
