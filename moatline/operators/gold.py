@@ -148,11 +148,12 @@ def dcf_sensitivity_grid(dcf: DataFrame, growth=GRID_G, rates=GRID_R, g_term=V.D
                          n: int = V.DEFAULT_N) -> DataFrame:
     """Value per share of each ticker over a grid of growth and discount rates.
 
-    The grid is a fixed 25-row table, broadcast to the valued tickers.
+    Each valued ticker is expanded by exploding the fixed grid, a narrow step
+    with no join.
     """
-    spark = dcf.sparkSession
-    grid = spark.createDataFrame([(float(g), float(r)) for g in growth for r in rates], "g double, r double")
-    return (dcf.crossJoin(F.broadcast(grid))
+    grid = F.array(*[F.struct(F.lit(float(g)).alias("g"), F.lit(float(r)).alias("r"))
+                     for g in growth for r in rates])
+    return (dcf.select("*", F.explode(grid).alias("_p")).select("*", "_p.g", "_p.r")
             .select("ticker", "g", "r", V.value_per_share(
                 "fcf", "net_debt", "shares", F.col("g"), F.col("r"), g_term, n,
                 mismatch="currency_mismatch").alias("value_per_share")))

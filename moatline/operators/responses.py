@@ -80,14 +80,14 @@ def stale_tickers(responses: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     at or before it count.
     """
     if as_of is None:
-        anchor = responses.agg(F.max("run_ts").alias("_as_of"))
-    else:
-        anchor = responses.sparkSession.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("_as_of"))
-    scoped = responses.crossJoin(F.broadcast(anchor)).filter(F.col("run_ts") <= F.col("_as_of"))
-    pairs = (scoped.select(normalize_ticker("ticker").alias("ticker"), "endpoint_name", "_as_of",
+        as_of = responses.agg(F.max("run_ts")).first()[0]
+    anchor = F.lit(as_of).cast("timestamp_ntz")
+    scoped = responses.filter(F.col("run_ts") <= anchor)
+    pairs = (scoped.select(normalize_ticker("ticker").alias("ticker"), "endpoint_name",
                            F.when(J.outcome() == "ok", F.col("run_ts")).alias("ok_ts"))
              .groupBy("ticker", "endpoint_name")
-             .agg(F.max("ok_ts").alias("last_ok_ts"), F.first("_as_of").alias("_as_of")))
+             .agg(F.max("ok_ts").alias("last_ok_ts"))
+             .withColumn("_as_of", anchor))
     gap = _micros("_as_of") - _micros("last_ok_ts")
     day = F.lit(86_400 * 1_000_000)
     return (pairs.filter(F.col("last_ok_ts").isNull() | (gap > F.lit(days) * day))
@@ -129,11 +129,9 @@ def heavy_requested_tickers(responses: DataFrame, phi: float = 0.01) -> DataFram
     even for a ticker holding a large share of the rows, and exact counts meet
     any error bound an approximate sketch would offer.
     """
+    total = responses.select("response_id").distinct().count()
     counts = ticker_request_counts(responses).select("ticker", F.col("requests").alias("est_requests"))
-    total = counts.agg(F.sum("est_requests").alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("est_requests") >= F.lit(phi) * F.col("_n"))
-            .select("ticker", "est_requests"))
+    return counts.filter(F.col("est_requests") >= F.lit(phi * total))
 
 
 def profile_quote_rows(responses: DataFrame) -> DataFrame:

@@ -63,22 +63,22 @@ def ticker_normalization_map(sources: dict[str, DataFrame]) -> DataFrame:
             .select("raw", normalize_ticker("raw").alias("ticker"), "sources"))
 
 
-def endpoints_table(spark, base_url: str = DEFAULT_BASE_URL, limit: int = 1) -> DataFrame:
-    """The five provider endpoints with the URL prefix and suffix of each request."""
-    rows = [(name, base_url + path + "?symbol=", f"&limit={limit}" if limited else "")
-            for name, path, limited in ENDPOINTS]
-    return spark.createDataFrame(rows, "endpoint_name string, _prefix string, _suffix string")
+def endpoint_specs(base_url: str = DEFAULT_BASE_URL, limit: int = 1):
+    """The five provider endpoints as an array literal of (name, URL prefix, URL suffix)."""
+    return F.array(*[F.struct(F.lit(name).alias("endpoint_name"), F.lit(base_url + path + "?symbol=").alias("p"),
+                              F.lit(f"&limit={limit}" if limited else "").alias("s"))
+                     for name, path, limited in ENDPOINTS])
 
 
 def build_api_requests(universe: DataFrame, base_url: str = DEFAULT_BASE_URL, limit: int = 1) -> DataFrame:
     """Five requests per universe ticker; URLs carry no credentials.
 
-    ``universe`` has a ``ticker`` column.  The endpoint list has five rows,
-    so it is broadcast to the ticker rows.
+    ``universe`` has a ``ticker`` column.  Each ticker row is expanded by
+    exploding the fixed five-endpoint array, a narrow step with no join.
     """
-    eps = F.broadcast(endpoints_table(universe.sparkSession, base_url, limit))
-    return (universe.select("ticker").crossJoin(eps)
-            .select("ticker", "endpoint_name", F.concat("_prefix", "ticker", "_suffix").alias("url")))
+    rows = universe.select("ticker", F.explode(endpoint_specs(base_url, limit)).alias("_e"))
+    return rows.select("ticker", F.col("_e.endpoint_name").alias("endpoint_name"),
+                       F.concat(F.col("_e.p"), "ticker", F.col("_e.s")).alias("url"))
 
 
 def _day_bounds(day) -> tuple:
