@@ -68,7 +68,7 @@ def array_length(body="body") -> Column:
     return F.array_size(parse_array_body(body)).cast("int")
 
 
-def first_element(body="body") -> Column:
+def first_record(body="body") -> Column:
     """Element 0 of a JSON-array body as a variant (null for other bodies)."""
     return F.get(parse_array_body(body), 0)
 

@@ -22,6 +22,11 @@ def strip_ws(c) -> Column:
     return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE))
 
 
+def clean_company_name(c) -> Column:
+    """A company name stripped of Unicode whitespace at both ends; case and inner spaces kept."""
+    return strip_ws(c)
+
+
 def blank_to_null(c) -> Column:
     """Strip Unicode whitespace at both ends and turn empty text into null."""
     s = strip_ws(c)

@@ -27,6 +27,34 @@ def load_summary(df: DataFrame, key: str) -> dict:
     return {"rows": row["rows"], "null_keys": row["null_keys"]}
 
 
+def check_not_empty(df: DataFrame) -> int:
+    """Fail on an empty table; return the row count."""
+    rows = df.count()
+    if rows == 0:
+        raise CheckFailed("no rows to load")
+    return rows
+
+
+def check_not_null(df: DataFrame, key: str) -> None:
+    """Fail when any row has a null ``key``."""
+    nulls = df.agg(F.count_if(F.col(key).isNull())).first()[0]
+    if nulls:
+        raise CheckFailed(f"{nulls} rows have a null {key}")
+
+
+def dedup_keep_first(df: DataFrame, key: str, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The first row per ``key`` in ``order``, and a one-row count of the rows removed.
+
+    Unlike ``dropDuplicates`` (which keeps an arbitrary row), the kept row is
+    fixed by ``order``, whatever the partitioning.
+    """
+    from moatline.operators.universe import first_in_order
+
+    first = first_in_order(df, key, order)
+    removed = first.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("removed"))
+    return first.drop("_copies"), removed
+
+
 def check_not_empty_not_null(df: DataFrame, key: str) -> int:
     """Fail on an empty table or a null key; return the row count."""
     summary = load_summary(df, key)
@@ -58,7 +86,7 @@ class ReconcileError(CheckFailed):
     """The stored row count differs from the count the job produced."""
 
 
-def reconcile(stored: DataFrame, expected: int, table: str = "table") -> int:
+def reconcile_load(stored: DataFrame, expected: int, table: str = "table") -> int:
     """Fail unless ``stored`` holds exactly ``expected`` rows; return the count."""
     actual = stored.count()
     if actual != expected:
@@ -66,7 +94,7 @@ def reconcile(stored: DataFrame, expected: int, table: str = "table") -> int:
     return actual
 
 
-def conform(df: DataFrame, limits: dict[str, int], not_null: tuple[str, ...] = ()) -> DataFrame:
+def conform_schema(df: DataFrame, limits: dict[str, int], not_null: tuple[str, ...] = ()) -> DataFrame:
     """Add a ``violations`` array: over-long text and nulls in required columns."""
     checks = [F.when(F.length(c) > n, F.lit(f"{c} longer than {n}")) for c, n in limits.items()]
     checks += [F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in not_null]

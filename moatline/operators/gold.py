@@ -130,6 +130,15 @@ def top_companies_by_sector(cands: DataFrame, profiles: DataFrame, k: int = 5) -
     return top.select("sector", "rank", "ticker", "margin_of_safety", "quality_score")
 
 
+def rank_companies(cands: DataFrame, k: int, by: str | None = None, profiles: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` overall, or per sector when ``by='sector'`` (needs ``profiles``)."""
+    if by is None:
+        return top_companies(cands, k)
+    if by != "sector" or profiles is None:
+        raise ValueError("ranking per group supports by='sector' with profiles")
+    return top_companies_by_sector(cands, profiles, k)
+
+
 def watchlist(cands: DataFrame, profiles: DataFrame, min_margin: float = 0.25) -> DataFrame:
     """Passing, undervalued, actively trading non-fund companies for the dashboard."""
     prof = profiles.select("ticker", "company_name", "sector", "is_etf", "is_actively_trading")

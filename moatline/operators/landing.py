@@ -52,6 +52,15 @@ def _stamp(load_ts) -> dict:
     return {"fmp_fetch_date": F.to_date("run_ts"), "load_ts": ts}
 
 
+def stamp_load(df: DataFrame, load_ts=None) -> DataFrame:
+    """Fill the audit columns: ``fmp_fetch_date`` from ``run_ts`` and ``load_ts``.
+
+    ``load_ts`` defaults to the session's local time; jobs pass the run's time
+    so a rerun stamps the same value.
+    """
+    return df.withColumns(_stamp(load_ts))
+
+
 def accepted(df: DataFrame) -> DataFrame:
     """Rows that pass the bronze limits, without the ``reasons`` column."""
     return df.filter(F.size("reasons") == 0).drop("reasons")
@@ -183,7 +192,7 @@ def _first_records(responses: DataFrame, endpoint: str, fields: dict) -> DataFra
     """Per (ticker, run_id): fields of the first record of the latest ok response."""
     ok = responses.filter((F.col("endpoint_name") == endpoint) & (J.outcome() == "ok"))
     rec = ok.select(normalize_ticker("ticker").alias("ticker"), "run_id", "response_id",
-                    J.first_element("body").alias("rec"))
+                    J.first_record("body").alias("rec"))
     vals = rec.select("ticker", "run_id", "response_id",
                       *[expr(F.col("rec")).alias(name) for name, expr in fields.items()])
     latest = vals.groupBy("ticker", "run_id").agg(

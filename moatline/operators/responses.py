@@ -143,7 +143,7 @@ def profile_quote_rows(responses: DataFrame) -> DataFrame:
     """
     profiles = responses.filter((F.col("endpoint_name") == "profile") & (J.outcome() == "ok"))
     rec = profiles.select("response_id", normalize_ticker("ticker").alias("ticker"), "run_ts",
-                          J.first_element("body").alias("rec"))
+                          J.first_record("body").alias("rec"))
     quotes = rec.select("response_id", "ticker", "run_ts",
                         J.double(F.col("rec"), "price").alias("price"),
                         first_truthy(J.whole(F.col("rec"), "marketCap"),

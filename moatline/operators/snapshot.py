@@ -94,34 +94,63 @@ SNAPSHOT_KEYS = sorted({
     "totalStockholdersEquity", "totalEquity", "totalAssets", *[k for _, k in RATIO_KEYS]})
 
 
+def project_profile(c=F.col) -> list:
+    """Profile fields: Company_Name (companyName|name), Sector, Industry, Current_Price, Market_Cap."""
+    return [first_truthy(c("companyName"), c("name"), kind="text").alias("Company_Name"),
+            c("Sector"), c("Industry"), c("Current_Price"),
+            first_truthy(c("marketCap"), c("mktCap")).alias("Market_Cap")]
+
+
+def resolve_shares(c=F.col):
+    """Shares outstanding: profile sharesOutstanding, else diluted, else basic weighted shares."""
+    return first_truthy(c("sharesOutstanding"), c("Weighted_Avg_Shares_Diluted"),
+                        c("weightedAverageShsOut")).alias("Shares_Outstanding")
+
+
+def project_income(c=F.col) -> list:
+    """Income fields of the latest statement."""
+    return [c(n) for n in ("Revenue", "Gross_Profit", "Operating_Income", "Net_Income", "EPS",
+                           "Weighted_Avg_Shares_Diluted")]
+
+
+def project_cashflow(c=F.col) -> list:
+    """Cash-flow fields: operating cash flow with its fallback key, free cash flow, capex."""
+    return [first_truthy(c("operatingCashFlow"), c("netCashProvidedByOperatingActivities"))
+            .alias("Operating_Cash_Flow"), c("Free_Cash_Flow"), c("Capital_Expenditure")]
+
+
+def total_equity(c=F.col):
+    return first_truthy(c("totalStockholdersEquity"), c("totalEquity"))
+
+
+def project_balance(c=F.col) -> list:
+    """Balance fields: cash (with fallback), debt, net debt, equity (with fallback)."""
+    return [first_truthy(c("cashAndShortTermInvestments"), c("cashAndCashEquivalents"))
+            .alias("Cash_And_Short_Term_Investments"), c("Total_Debt"), c("Net_Debt"),
+            total_equity(c).alias("Total_Equity")]
+
+
+def project_ratios(c=F.col) -> list:
+    """The eight trailing-twelve-month ratios, in output order."""
+    return [c(name) for name, _ in RATIO_KEYS]
+
+
+def roe_roa(c=F.col) -> list:
+    """ROE (net income / equity) and ROA (net income / total assets); null on a null or zero divisor."""
+    ni = c("Net_Income").cast("double")
+    return [F.try_divide(ni, total_equity(c).cast("double")).alias("ROE"),
+            F.try_divide(ni, c("totalAssets").cast("double")).alias("ROA")]
+
+
 def company_snapshot(responses: DataFrame) -> DataFrame:
     """The 30-column snapshot for every normalised ticker in the response table."""
     bodies = latest_ok_bodies(responses).select(
-        "ticker", "endpoint_name", *J.raw_fields(J.first_element("body"), SNAPSHOT_KEYS))
+        "ticker", "endpoint_name", *J.raw_fields(J.first_record("body"), SNAPSHOT_KEYS))
     folded = []
     for endpoint, fields in _endpoint_fields().items():
         for name, expr in fields.items():
             folded.append(F.max(F.when(F.col("endpoint_name") == endpoint, expr)).alias(name))
     wide = bodies.groupBy("ticker").agg(*folded)
-    c = F.col
-    equity = first_truthy(c("totalStockholdersEquity"), c("totalEquity"))
-    out = wide.select(
-        c("ticker").alias("Ticker"),
-        first_truthy(c("companyName"), c("name"), kind="text").alias("Company_Name"),
-        "Sector", "Industry", "Current_Price",
-        first_truthy(c("marketCap"), c("mktCap")).alias("Market_Cap"),
-        first_truthy(c("sharesOutstanding"), c("Weighted_Avg_Shares_Diluted"),
-                     c("weightedAverageShsOut")).alias("Shares_Outstanding"),
-        "Revenue", "Gross_Profit", "Operating_Income", "Net_Income", "EPS",
-        "Weighted_Avg_Shares_Diluted",
-        first_truthy(c("operatingCashFlow"), c("netCashProvidedByOperatingActivities"))
-        .alias("Operating_Cash_Flow"),
-        "Free_Cash_Flow", "Capital_Expenditure",
-        first_truthy(c("cashAndShortTermInvestments"), c("cashAndCashEquivalents"))
-        .alias("Cash_And_Short_Term_Investments"),
-        "Total_Debt", "Net_Debt", equity.alias("Total_Equity"),
-        *[name for name, _ in RATIO_KEYS],
-        F.try_divide(c("Net_Income").cast("double"), equity.cast("double")).alias("ROE"),
-        F.try_divide(c("Net_Income").cast("double"), c("totalAssets").cast("double")).alias("ROA"),
-    )
+    out = wide.select(F.col("ticker").alias("Ticker"), *project_profile(), resolve_shares(), *project_income(),
+                      *project_cashflow(), *project_balance(), *project_ratios(), *roe_roa())
     return out.select(*[F.col(n).cast(t).alias(n) for n, t in SNAPSHOT_COLUMNS])

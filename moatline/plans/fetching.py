@@ -39,7 +39,7 @@ def fetch_pages(catalog: Catalog, urls: DataFrame, transport, timeout: float = 3
                            F.col("http_status_code").alias("http_status"),
                            F.when(F.col("http_status_code") < 400, F.col("body")).alias("html"),
                            "error_message")
-    return catalog.replace(pages, "bronze/listing_pages")
+    return catalog.full_refresh(pages, "bronze/listing_pages")
 
 
 def fetch_responses(catalog: Catalog, requests: DataFrame, transport, run_id: int, first_id: int = 1,

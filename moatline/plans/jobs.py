@@ -257,7 +257,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_watchlist(catalog: Catalog, g: Gold, min_margin: float = 0.25) -> DataFrame:
     """Replace the dashboard's watchlist table."""
     watch = G.watchlist(g.candidates, g.profiles, min_margin)
-    return catalog.replace(watch, "gold/watchlist")
+    return catalog.full_refresh(watch, "gold/watchlist")
 
 
 def watchlist(spark: SparkSession, data_dir: str, min_margin: float = 0.25) -> DataFrame:
@@ -277,7 +277,7 @@ def run_member_load(catalog: Catalog, pages: DataFrame, snapshot_date=None, run_
     expected = C.check_not_empty_not_null(members, "ticker")
     C.check_unique(members, ["ticker"])
     path = catalog.stage(members, "bronze/sp500_tickers")
-    C.reconcile(catalog.spark.read.parquet(path), expected, "bronze/sp500_tickers")
+    C.reconcile_load(catalog.spark.read.parquet(path), expected, "bronze/sp500_tickers")
     reports = {"bronze/quarantine/sp500_tickers": catalog.stage(out["rejected"], "bronze/quarantine/sp500_tickers"),
                "reports/unusable_pages": catalog.stage(out["unusable_pages"], "reports/unusable_pages"),
                "reports/duplicates_removed": catalog.stage(out["removed"], "reports/duplicates_removed")}
@@ -297,7 +297,7 @@ def members_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the membership history from all snapshots and publish it."""
     catalog = new_catalog(spark, "members_scd2")
     spells = M.membership_spells(Tables(spark, data_dir).listing_pages)
-    return catalog.replace(spells, "silver/member_history")
+    return catalog.full_refresh(spells, "silver/member_history")
 
 
 def merge_member_snapshot(catalog: Catalog, pages: DataFrame, snapshot_date) -> DataFrame:
@@ -311,13 +311,13 @@ def merge_member_snapshot(catalog: Catalog, pages: DataFrame, snapshot_date) ->
         merged = members.select("ticker", F.lit(snapshot_date).cast("date").alias("valid_from"),
                                 F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
                                 "company_name")
-    return catalog.replace(merged, table)
+    return catalog.full_refresh(merged, table)
 
 
 def profile_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = new_catalog(spark, "profile_history_scd2")
     history = S.profile_history(Tables(spark, data_dir).profiles)
-    return catalog.replace(history, "silver/profile_history")
+    return catalog.full_refresh(history, "silver/profile_history")
 
 
 def merge_statement_updates(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
@@ -326,4 +326,4 @@ def merge_statement_updates(spark: SparkSession, data_dir: str, load_ts=None) ->
     load_ts = load_ts or arrival_time(t.api_responses)
     updates = L.accepted(L.land_income_statements(t.api_responses, load_ts)).drop("response_id", "pos")
     merged = S.merge_statement_updates(t.income_statements, updates)
-    return new_catalog(spark, "merge_statement_updates").replace(merged, "silver/income_statements")
+    return new_catalog(spark, "merge_statement_updates").full_refresh(merged, "silver/income_statements")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from moatline.operators.checks import reconcile
+from moatline.operators.checks import reconcile_load
 
 MANIFESTS = "_manifests"
 
@@ -70,13 +70,13 @@ class Catalog:
          .write.mode("append").parquet(f"{self.root}/{MANIFESTS}"))
         return tables
 
-    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
+    def full_refresh(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
                 expected_rows: int | None = None) -> DataFrame:
         """Stage, reconcile the stored row count, then publish one table."""
         path = self.stage(df, table, partition_by)
         stored = self.spark.read.parquet(path)
         if expected_rows is not None:
-            reconcile(stored, expected_rows, table)
+            reconcile_load(stored, expected_rows, table)
         self.publish({table: path})
         return stored
 

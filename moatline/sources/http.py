@@ -117,3 +117,13 @@ def fetch(requests: DataFrame, transport: Transport, timeout: float = 30.0, stri
             yield pdf
 
     return requests.mapInPandas(run, out_schema)
+
+
+def fetch_pages(urls: DataFrame, transport: Transport, timeout: float = 30.0, **options) -> DataFrame:
+    """Fetch pages; a 4xx or 5xx reply fails the job (strict mode)."""
+    return fetch(urls, transport, timeout=timeout, strict=True, **options)
+
+
+def fetch_endpoints(requests: DataFrame, transport: Transport, timeout: float = 30.0, **options) -> DataFrame:
+    """Fetch API requests once each, keeping status, body and error of every reply."""
+    return fetch(requests, transport, timeout=timeout, strict=False, **options)

@@ -112,7 +112,7 @@ def upsert(catalog: Catalog, updates: DataFrame, table: str, key: list[str]) ->
         merged = kept.unionByName(updates.select(*kept.columns))
     else:
         merged = updates
-    catalog.replace(merged, table)
+    catalog.full_refresh(merged, table)
 
 
 def endpoint_health_stream(stream: DataFrame, catalog: Catalog, checkpoint: str, available_now: bool = True):
@@ -155,7 +155,7 @@ def latest_price_stream(stream: DataFrame, catalog: Catalog, checkpoint: str, av
             updates = both.groupBy("ticker").agg(
                 F.max(F.struct("as_of_ts", "response_id", "price", "market_cap")).alias("q")).select(
                 "ticker", "q.price", "q.market_cap", "q.as_of_ts", "q.response_id")
-        catalog.replace(updates, PRICE_TABLE)
+        catalog.full_refresh(updates, PRICE_TABLE)
     return _run(latest_quotes(stream), checkpoint, merge, mode="update", available_now=available_now)
 
 

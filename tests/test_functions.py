@@ -76,7 +76,7 @@ def test_array_length_and_first_element(spark):
     rows = [("[1,2,3]",), (' [{"a":1},{"a":2}] ',), ('{"a":1}',), ("[",), ("text",), (None,), ("[]",)]
     df = spark.createDataFrame(rows, "body string")
     out = df.select(J.array_length("body").alias("n"),
-                    J.whole(J.first_element("body"), "a").alias("a")).collect()
+                    J.whole(J.first_record("body"), "a").alias("a")).collect()
     assert [r["n"] for r in out] == [3, 2, None, None, None, None, 0]
     assert [r["a"] for r in out] == [None, 1, None, None, None, None, None]
 
@@ -85,7 +85,7 @@ def test_typed_getters(spark):
     # Made-up response body exercising every landing type rule.
     body = ('[{"i":1.0E9,"f":10.7,"s":"12","b":true,"n":null,"d":1.2345675,"big":12345678901234567890123,'
             '"date":"2025-02-30","ok_date":"2025-12-31","loose_date":"2025-1-5","fy":2025,"fys":" 2024"}]')
-    df = spark.createDataFrame([(body,)], "body string").select(J.first_element("body").alias("e"))
+    df = spark.createDataFrame([(body,)], "body string").select(J.first_record("body").alias("e"))
     e = F.col("e")
     r = df.select(
         J.whole(e, "i").alias("i"), J.whole(e, "f").alias("f"), J.whole(e, "s").alias("s"),
