@@ -72,9 +72,19 @@ def _as_of(df: DataFrame, as_of) -> DataFrame:
     return df if as_of is None else df.filter(F.col("fmp_fetch_date") <= F.lit(as_of).cast("date"))
 
 
+def by_ticker(df: DataFrame) -> DataFrame:
+    """Hash-partition on the normalised ticker.
+
+    Every later step of the silver and gold chain groups, windows or joins on
+    keys that start with the ticker, and a hash partitioning on ``ticker``
+    satisfies all of them, so the chain shuffles each input once.
+    """
+    return df.repartition("ticker")
+
+
 def latest_statements(df: DataFrame, columns: list[str], as_of=None) -> DataFrame:
     """Cleaned statements, latest fetch per (ticker, statement_date, period), nulls matching."""
-    cleaned = clean_statements(_as_of(df.select(*columns), as_of))
+    cleaned = by_ticker(clean_statements(_as_of(df.select(*columns), as_of)))
     return latest_per_key(cleaned, STATEMENT_KEY, _latest_order(columns, STATEMENT_KEY))
 
 
@@ -92,13 +102,13 @@ def latest_cashflow_statements(df: DataFrame, as_of=None) -> DataFrame:
 
 def latest_profiles(df: DataFrame, as_of=None) -> DataFrame:
     """Cleaned profiles, each ticker's latest fetch."""
-    cleaned = clean_profiles(_as_of(df.select(*PROFILE_COLUMNS), as_of))
+    cleaned = by_ticker(clean_profiles(_as_of(df.select(*PROFILE_COLUMNS), as_of)))
     return latest_per_key(cleaned, ["ticker"], _latest_order(PROFILE_COLUMNS, ["ticker"]))
 
 
 def latest_ratios_ttm(df: DataFrame, as_of=None) -> DataFrame:
     """Each ticker's latest trailing-twelve-month ratios (ticker normalised)."""
-    cleaned = _as_of(df.select(*RATIO_COLUMNS), as_of).withColumn("ticker", normalize_ticker("ticker"))
+    cleaned = by_ticker(_as_of(df.select(*RATIO_COLUMNS), as_of).withColumn("ticker", normalize_ticker("ticker")))
     return latest_per_key(cleaned, ["ticker"], _latest_order(RATIO_COLUMNS, ["ticker"]))
 
 
