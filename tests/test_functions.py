@@ -148,3 +148,12 @@ def test_html_first_table_and_headers(spark):
 def test_markup_to_text():
     assert H.markup_to_text("<a href='x'>AT&amp;T&nbsp;Inc<sup>[a]</sup></a>") == "AT&T\xa0Inc[a]"
     assert H.markup_to_text(None) is None
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.one_of(st.none(), st.integers(-3, 3)),
+                          st.one_of(st.none(), st.integers(-3, 3))), min_size=1, max_size=12))
+def test_first_truthy_is_python_or(spark, rows):
+    df = spark.createDataFrame(rows, "a bigint, b bigint, c bigint")
+    got = [r[0] for r in df.select(first_truthy("a", "b", "c")).collect()]
+    assert got == [a or b or c for a, b, c in rows]
