@@ -66,11 +66,3 @@ def consecutive_ids(df: DataFrame, order: list[str], start: Column | int = 0,
                         .cast("bigint"))
             .drop("_pid", "_local", "_before"))
 
-
-def null_safe_join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition on ``keys`` where a null matches a null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -26,7 +26,6 @@ from moatline.sources.files import export_csv
 from moatline.sources.tables import Tables
 
 BRONZE_TABLES = ("profile", "income_statement", "balance_sheet", "cashflow", "ratios_ttm")
-LAYERS = ("bronze", "silver", "gold")
 
 
 def new_catalog(spark: SparkSession, label: str) -> Catalog:
