@@ -270,6 +270,22 @@ def statement_gaps(latest_income: DataFrame) -> DataFrame:
             .filter(F.size("missing_years") > 0))
 
 
+def fundamentals_coverage(merged: DataFrame) -> DataFrame:
+    """Per ticker: FY years present, first and last year, and how many of them are complete.
+
+    A year is complete when revenue, net income, free cash flow, total equity
+    and diluted shares are all present, the inputs the score and the
+    valuation need.
+    """
+    fy = annual_rows(merged)
+    complete = (F.col("revenue").isNotNull() & F.col("net_income").isNotNull()
+                & F.col("free_cash_flow").isNotNull() & F.col("total_equity").isNotNull()
+                & F.col("weighted_avg_shares_diluted").isNotNull())
+    return fy.groupBy("ticker").agg(
+        F.count(F.lit(1)).cast("int").alias("years"), F.min("fiscal_year").alias("first_year"),
+        F.max("fiscal_year").alias("last_year"), F.count_if(complete).cast("int").alias("complete_years"))
+
+
 def loss_streaks(merged: DataFrame, min_years: int = 3) -> DataFrame:
     """Per ticker, the longest run of consecutive loss years (latest on ties), if long enough."""
     losses = annual_rows(merged).filter(F.col("net_income").isNotNull() & (F.col("net_income") < 0))

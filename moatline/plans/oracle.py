@@ -698,3 +698,15 @@ ORACLE_SQL.update({
     "land_ratios_ttm": LAND_RATIOS_TTM,
     "api_run_log": API_RUN_LOG,
 })
+
+
+FUNDAMENTALS_COVERAGE = (f"WITH {MERGED_CTE} SELECT ticker, CAST(count(*) AS INTEGER) AS years, min(fiscal_year) "
+                         "AS first_year, max(fiscal_year) AS last_year, CAST(count(*) FILTER (WHERE revenue IS NOT "
+                         "NULL AND net_income IS NOT NULL AND free_cash_flow IS NOT NULL AND total_equity IS NOT NULL "
+                         "AND weighted_avg_shares_diluted IS NOT NULL) AS INTEGER) AS complete_years FROM merged "
+                         "WHERE period = 'FY' GROUP BY ticker")
+
+ORACLE_SQL.update({
+    "fundamentals_coverage": FUNDAMENTALS_COVERAGE,
+    "latest_quotes": ORACLE_SQL["stream_latest_prices"],
+})

@@ -55,7 +55,8 @@ def daily_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_price_summary(Tables(spark, data_dir).api_responses)
 
 
-def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's latest quoted price and market cap from profile responses."""
     return R.latest_prices(Tables(spark, data_dir).api_responses)
 
 
@@ -196,6 +197,10 @@ def duplicate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.duplicate_load_report({n: getattr(t, n) for n in LANDED_TABLES})
 
 
+def fundamentals_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.fundamentals_coverage(Silver(spark, data_dir).merged)
+
+
 def loss_streaks(spark: SparkSession, data_dir: str, min_years: int = 3) -> DataFrame:
     return S.loss_streaks(Silver(spark, data_dir).merged, min_years)
 
