@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moatline.functions import valuation as V
 from moatline.operators.common import consecutive_ids
-from moatline.operators.silver import annual_rows, fiscal_year_ratios, quality_scores
+from moatline.operators.silver import annual_rows, fiscal_year_ratios, scored_years
 
 
 def valuation_inputs(merged: DataFrame) -> DataFrame:
@@ -72,12 +72,27 @@ def margins_of_safety(dcf: DataFrame) -> DataFrame:
                       margin_of_safety(F.col("value_per_share"), F.col("price")).alias("margin_of_safety"))
 
 
-def candidates(dcf: DataFrame, merged: DataFrame, min_score: int = 5) -> DataFrame:
-    """Valued tickers with margin of safety and the quality score of the valued year."""
-    scores = quality_scores(merged, min_score).select(
-        "ticker", "fiscal_year", "quality_score", "passes")
-    return (margins_of_safety(dcf).join(dcf.select("ticker", "fiscal_year"), "ticker")
-            .join(scores, ["ticker", "fiscal_year"], "left"))
+def candidates(merged: DataFrame, min_score: int = 5, g=V.DEFAULT_G, r=V.DEFAULT_R,
+               g_term=V.DEFAULT_G_TERM, n: int = V.DEFAULT_N) -> DataFrame:
+    """Valued tickers with value, price, margin of safety and the valued year's quality score.
+
+    The quality score is computed on every FY row and the latest row per
+    ticker carries it, so valuation and score come from one aggregation with
+    no join between them.
+    """
+    scored = scored_years(merged, min_score)
+    latest = scored.groupBy("ticker").agg(F.max(F.struct(
+        "fiscal_year", "free_cash_flow", "net_debt", "weighted_avg_shares_diluted", "current_price",
+        "currency_mismatch", "quality_score", "passes")).alias("r"))
+    inp = latest.select(
+        "ticker", F.col("r.fiscal_year").alias("fiscal_year"), F.col("r.free_cash_flow").alias("fcf"),
+        F.col("r.net_debt").alias("net_debt"), F.col("r.weighted_avg_shares_diluted").alias("shares"),
+        F.col("r.current_price").cast("double").alias("price"),
+        F.col("r.currency_mismatch").alias("currency_mismatch"),
+        F.col("r.quality_score").alias("quality_score"), F.col("r.passes").alias("passes"))
+    value = V.value_per_share("fcf", "net_debt", "shares", g, r, g_term, n, mismatch="currency_mismatch")
+    valued = inp.withColumn("value_per_share", value)
+    return valued.withColumn("margin_of_safety", margin_of_safety(F.col("value_per_share"), F.col("price")))
 
 
 def rank_order() -> list[Column]:

@@ -217,7 +217,7 @@ class Gold(Silver):
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None, min_score: int = 5):
         super().__init__(spark, data_dir, as_of)
         self.dcf = G.dcf_values(self.merged)
-        self.candidates = G.candidates(self.dcf, self.merged, min_score)
+        self.candidates = G.candidates(self.merged, min_score)
 
 
 def dcf_values(spark: SparkSession, data_dir: str) -> DataFrame:
