@@ -80,9 +80,11 @@ def append_run_log(catalog: Catalog, responses: DataFrame, offset: int | None =
     new = responses
     if catalog.exists(table):
         stored = catalog.read(table)
-        new = responses.join(stored.select("response_id"), "response_id", "left_anti")
         if offset is None:
             offset = stored.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+        dated = responses.withColumn("run_date", F.to_date("run_ts"))
+        logged = catalog.touched_partitions(stored, dated, ["run_date"]).select("run_date", "response_id")
+        new = dated.join(logged, ["run_date", "response_id"], "left_anti").drop("run_date")
     rows = R.run_log_rows(new, offset or 0).withColumn("run_date", F.to_date("run_ts"))
     rows = rows.persist()
     appended = rows.count()
@@ -144,9 +146,10 @@ def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
     archive = "bronze/raw_responses"
     new = responses
     if catalog.exists(archive):
-        seen = catalog.read(archive).select("fetch_date", "response_id")
-        new = (responses.withColumn("fetch_date", F.to_date("run_ts"))
-               .join(seen, ["fetch_date", "response_id"], "left_anti").drop("fetch_date"))
+        dated = responses.withColumn("fetch_date", F.to_date("run_ts"))
+        seen = catalog.touched_partitions(catalog.read(archive), dated, ["fetch_date"])
+        new = dated.join(seen.select("fetch_date", "response_id"), ["fetch_date", "response_id"],
+                         "left_anti").drop("fetch_date")
     new = new.persist()
     counts = []
     landers = (L.land_profiles, L.land_income_statements, L.land_balance_sheets,

@@ -105,17 +105,36 @@ class Catalog:
         except AnalysisException:
             return False
 
+    MAX_PRUNED_PARTITIONS = 5000
+
+    def touched_partitions(self, stored: DataFrame, new: DataFrame, partition_by: list[str]) -> DataFrame:
+        """``stored`` restricted to the partition values present in ``new``.
+
+        The distinct partition values of a batch (a few fetch dates) are
+        collected and applied as a partition filter, so the anti-join reads
+        only those folders; a batch spanning very many dates reads them all.
+        """
+        if len(partition_by) != 1:
+            return stored
+        col = partition_by[0]
+        values = [r[0] for r in new.select(col).distinct().limit(self.MAX_PRUNED_PARTITIONS + 1).collect()]
+        if len(values) > self.MAX_PRUNED_PARTITIONS:
+            return stored
+        return stored.filter(F.col(col).isin(values))
+
     def append_new(self, df: DataFrame, table: str, key: list[str], partition_by: list[str]) -> None:
         """Append rows of ``df`` whose ``key`` is not stored yet.
 
-        The anti-join includes the partition columns, so only partitions the
-        new rows touch are read from the stored table.
+        The stored table is filtered to the partitions the new rows touch
+        before the anti-join, so a daily batch reads a few folders, not the
+        whole history.
         """
         path = f"{self.root}/{table}"
         fresh = df
         if self._append_path_exists(table):
-            stored = self.spark.read.parquet(path).select(*partition_by, *key).distinct()
-            fresh = df.join(stored, [*partition_by, *key], "left_anti")
+            stored = self.spark.read.parquet(path)
+            stored = self.touched_partitions(stored, df, partition_by)
+            fresh = df.join(stored.select(*partition_by, *key).distinct(), [*partition_by, *key], "left_anti")
         # Rebalance on the partition columns so each date is written by few
         # tasks (few files), while adaptive execution splits a very large date.
         fresh = fresh.select(*df.columns).hint("rebalance", *partition_by)
