@@ -710,3 +710,32 @@ ORACLE_SQL.update({
     "fundamentals_coverage": FUNDAMENTALS_COVERAGE,
     "latest_quotes": ORACLE_SQL["stream_latest_prices"],
 })
+
+
+# --------------------------------------------------------------------------- histories
+
+_PROFILE_DAILY = _latest("profiles", PROFILE_COLS, ["ticker", "fmp_fetch_date"],
+                         ["company_name", "sector", "industry", "country", "currency", "website", "ceo"], [])
+_SCD = ["company_name", "sector", "industry", "ceo", "website", "currency", "is_etf"]
+
+PROFILE_HISTORY_SCD2 = f"""WITH d AS ({_PROFILE_DAILY}),
+marked AS (SELECT *, lag(struct_pack({', '.join(f'{c} := {c}' for c in _SCD)}))
+                 OVER (PARTITION BY ticker ORDER BY fmp_fetch_date) AS prev FROM d),
+starts AS (SELECT * FROM marked WHERE prev IS NULL OR prev IS DISTINCT FROM
+           struct_pack({', '.join(f'{c} := {c}' for c in _SCD)}))
+SELECT ticker, fmp_fetch_date AS valid_from,
+       lead(fmp_fetch_date) OVER (PARTITION BY ticker ORDER BY fmp_fetch_date) AS valid_to, {', '.join(_SCD)}
+FROM starts"""
+
+_UPDATES = (f"SELECT ticker, statement_date, fiscal_year, period, revenue, gross_profit, operating_income, "
+            f"net_income, eps, weighted_avg_shares_diluted, reported_currency, fmp_fetch_date, load_ts "
+            f"FROM ({LAND_INCOME_STATEMENTS})")
+_INCOME_UNION = (f"SELECT {', '.join(INCOME_COLS)} FROM income_statements UNION ALL "
+                 f"SELECT {', '.join(INCOME_COLS)} FROM ({_UPDATES})")
+
+MERGE_STATEMENT_UPDATES = _latest(f"({_INCOME_UNION})", INCOME_COLS, _SKEY, ["reported_currency"], [])
+
+ORACLE_SQL.update({
+    "profile_history_scd2": PROFILE_HISTORY_SCD2,
+    "merge_statement_updates": MERGE_STATEMENT_UPDATES,
+})
