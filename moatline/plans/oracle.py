@@ -739,3 +739,62 @@ ORACLE_SQL.update({
     "profile_history_scd2": PROFILE_HISTORY_SCD2,
     "merge_statement_updates": MERGE_STATEMENT_UPDATES,
 })
+
+
+# --------------------------------------------------------------------------- member pages
+
+def _cell_text(x: str) -> str:
+    """Tags removed and the common named entities decoded (the pages use no others)."""
+    t = f"regexp_replace({x}, '<[^>]*>', '', 'g')"
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&nbsp;", " "),
+                    ("&amp;", "&")):
+        t = f"replace({t}, '{ent}', '{ch}')"
+    return t
+
+
+_PAGES_CTE = f"""pg AS (
+  SELECT page_id, http_status, fetched_at, html,
+         coalesce(regexp_matches(html, '(?i)<table\\b'), false) AS has_table,
+         regexp_extract(html, '(?is)<table\\b[^>]*>(.*?)</table\\s*>', 1) AS tbl
+  FROM listing_pages),
+rws AS (SELECT page_id, has_table, regexp_extract_all(tbl, '(?is)<tr\\b[^>]*>(.*?)</tr\\s*>', 1) AS rows FROM pg),
+hdr AS (SELECT page_id, has_table, rows,
+        list_transform(regexp_extract_all(rows[1], '(?is)<t[hd]\\b[^>]*>(.*?)</t[hd]\\s*>', 1),
+                       lambda c: trim({_cell_text('c')}, {_WS})) AS header FROM rws)"""
+
+PAGE_TABLE_CHECK = f"""WITH {_PAGES_CTE},
+chk AS (SELECT h.page_id, h.has_table,
+        CASE WHEN h.has_table THEN list_filter(['Symbol', 'Security'], lambda n: NOT list_contains(h.header, n))
+             ELSE ['Symbol', 'Security'] END AS missing_columns FROM hdr h)
+SELECT c.page_id, p.http_status, c.has_table, c.missing_columns, c.has_table AND len(c.missing_columns) = 0 AS usable
+FROM chk c JOIN listing_pages p ON p.page_id = c.page_id"""
+
+_ROWS_CTE = f"""{_PAGES_CTE},
+cells AS (SELECT h.page_id, CAST(r.i AS INTEGER) AS row_pos,
+          regexp_extract_all(h.rows[r.i + 1], '(?is)<t[hd]\\b[^>]*>(.*?)</t[hd]\\s*>', 1) AS cells,
+          list_position(h.header, 'Symbol') AS sym, list_position(h.header, 'Security') AS sec
+          FROM hdr h, LATERAL (SELECT unnest(range(1, len(h.rows))) AS i) r WHERE h.has_table),
+member_cells AS (SELECT page_id, row_pos,
+          CASE WHEN sym > 0 AND sym <= len(cells) THEN {_cell_text('cells[sym]')} END AS symbol,
+          CASE WHEN sec > 0 AND sec <= len(cells) THEN {_cell_text('cells[sec]')} END AS security,
+          coalesce(sym, 0) > 0 AND coalesce(sec, 0) > 0 AS usable FROM cells)"""
+
+EXTRACT_MEMBER_ROWS = f"WITH {_ROWS_CTE} SELECT page_id, row_pos, symbol, security FROM member_cells"
+
+MEMBERSHIP_CHANGES = f"""WITH {_ROWS_CTE},
+snap AS (SELECT DISTINCT CAST(fetched_at AS DATE) AS d FROM listing_pages),
+ordered AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev FROM snap),
+mem AS (SELECT DISTINCT CAST(p.fetched_at AS DATE) AS d, {_norm('m.symbol')} AS ticker
+        FROM member_cells m JOIN listing_pages p ON p.page_id = m.page_id
+        WHERE m.usable AND {_norm('m.symbol')} IS NOT NULL)
+SELECT o.d AS snapshot_date, m.ticker, 'added' AS change FROM ordered o JOIN mem m ON m.d = o.d
+WHERE o.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mem x WHERE x.d = o.prev AND x.ticker = m.ticker)
+UNION ALL
+SELECT o.d, m.ticker, 'removed' FROM ordered o JOIN mem m ON m.d = o.prev
+WHERE NOT EXISTS (SELECT 1 FROM mem x WHERE x.d = o.d AND x.ticker = m.ticker)"""
+
+ORACLE_SQL.update({
+    "page_table_check": PAGE_TABLE_CHECK,
+    "extract_member_rows": EXTRACT_MEMBER_ROWS,
+    "membership_changes": MEMBERSHIP_CHANGES,
+})
