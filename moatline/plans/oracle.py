@@ -798,3 +798,49 @@ ORACLE_SQL.update({
     "extract_member_rows": EXTRACT_MEMBER_ROWS,
     "membership_changes": MEMBERSHIP_CHANGES,
 })
+
+_MEMBER_ROWS = f"""mrows AS (SELECT CAST(p.fetched_at AS DATE) AS d, {_norm('m.symbol')} AS ticker,
+            trim(m.security, {_WS}) AS name, m.page_id, m.row_pos
+            FROM member_cells m JOIN listing_pages p ON p.page_id = m.page_id WHERE m.usable)"""
+
+MEMBERS_SCD2 = f"""WITH {_ROWS_CTE}, {_MEMBER_ROWS},
+snap AS (SELECT d, row_number() OVER (ORDER BY d) AS idx
+         FROM (SELECT DISTINCT CAST(fetched_at AS DATE) AS d FROM listing_pages)),
+first_names AS (SELECT d, ticker, arg_min(name, (page_id, row_pos)) AS name FROM mrows
+                WHERE ticker IS NOT NULL GROUP BY d, ticker),
+isl AS (SELECT f.*, s.idx, s.idx - row_number() OVER (PARTITION BY f.ticker ORDER BY s.idx) AS grp
+        FROM first_names f JOIN snap s ON s.d = f.d),
+spells AS (SELECT ticker, min(d) AS valid_from, max(idx) AS last_idx, arg_max(name, idx) AS company_name
+           FROM isl GROUP BY ticker, grp)
+SELECT s.ticker, s.valid_from, n.d AS valid_to, n.d IS NULL AS is_current, s.company_name
+FROM spells s LEFT JOIN snap n ON n.idx = s.last_idx + 1"""
+
+_LISTED = f"""lists AS (SELECT DISTINCT {_norm('ticker')} AS t FROM ticker_lists WHERE {_norm('ticker')} IS NOT NULL),
+onpages AS (SELECT DISTINCT ticker AS t FROM mrows WHERE ticker IS NOT NULL)"""
+
+UNIVERSE_COVERAGE = f"""WITH {REQUESTS_CTE}, {_ROWS_CTE}, {_MEMBER_ROWS}, {_LISTED},
+u AS (SELECT t FROM lists UNION SELECT t FROM onpages),
+ok AS (SELECT t, count(DISTINCT endpoint_name) AS n, max(run_ts) AS last FROM req WHERE outcome = 'ok' GROUP BY t)
+SELECT u.t AS ticker, EXISTS (SELECT 1 FROM lists l WHERE l.t = u.t) AS in_lists,
+       EXISTS (SELECT 1 FROM onpages o WHERE o.t = u.t) AS in_pages,
+       CAST(coalesce(ok.n, 0) AS INTEGER) AS ok_endpoints, ok.last AS last_ok_ts
+FROM u LEFT JOIN ok ON ok.t = u.t"""
+
+UNLISTED_TICKERS = f"""WITH {REQUESTS_CTE}, {_ROWS_CTE}, {_MEMBER_ROWS}, {_LISTED}
+SELECT t AS ticker, count(*) AS requests, max(run_ts) AS last_run_ts FROM req
+WHERE NOT EXISTS (SELECT 1 FROM lists l WHERE l.t = req.t) AND NOT EXISTS (SELECT 1 FROM onpages o WHERE o.t = req.t)
+GROUP BY t"""
+
+LOAD_INDEX_MEMBERS = f"""WITH {_ROWS_CTE}, {_MEMBER_ROWS},
+day AS (SELECT max(CAST(fetched_at AS DATE)) AS d, max(fetched_at) AS ts FROM listing_pages),
+firsts AS (SELECT ticker, arg_min(name, (page_id, row_pos)) AS company_name FROM mrows, day
+           WHERE mrows.d = day.d GROUP BY ticker)
+SELECT ticker, company_name, 'Wikipedia' AS source, CAST(day.ts AS DATE) AS load_date, day.ts AS load_ts
+FROM firsts, day WHERE NOT coalesce(length(ticker) > 20, false) AND NOT coalesce(length(company_name) > 255, false)"""
+
+ORACLE_SQL.update({
+    "members_scd2": MEMBERS_SCD2,
+    "universe_coverage": UNIVERSE_COVERAGE,
+    "unlisted_tickers": UNLISTED_TICKERS,
+    "load_index_members": LOAD_INDEX_MEMBERS,
+})
