@@ -844,3 +844,47 @@ ORACLE_SQL.update({
     "unlisted_tickers": UNLISTED_TICKERS,
     "load_index_members": LOAD_INDEX_MEMBERS,
 })
+
+
+# --------------------------------------------------------------------------- reverse valuation
+
+def _bisection_ctes(var: str, lo: float, hi: float, increasing: bool, steps: int = 64) -> str:
+    """CTEs ``b``, ``steps`` and ``root_<var>``: the root of value(var) = price on [lo, hi] by bisection."""
+    def v(x: str) -> str:
+        if var == "g":
+            return _value("b.fcf", "b.net_debt", "b.shares", g=x, mismatch="b.currency_mismatch")
+        return _value("b.fcf", "b.net_debt", "b.shares", r=x, mismatch="b.currency_mismatch")
+    mid = "((s.lo + s.hi) / 2)"
+    below = f"{v(mid)} < b.price" if increasing else f"{v(mid)} > b.price"
+    low_end, high_end = (v(str(lo)), v(str(hi))) if increasing else (v(str(hi)), v(str(lo)))
+    name = "implied_g" if var == "g" else "implied_r"
+    return f"""b AS (SELECT ticker, fcf, net_debt, shares, price, currency_mismatch FROM dcf),
+steps(ticker, lo, hi, i) AS (
+  SELECT ticker, CAST({lo} AS DOUBLE), CAST({hi} AS DOUBLE), 0 FROM b
+  UNION ALL
+  SELECT s.ticker, CASE WHEN {below} THEN {mid} ELSE s.lo END, CASE WHEN {below} THEN s.hi ELSE {mid} END, s.i + 1
+  FROM steps s JOIN b ON b.ticker = s.ticker WHERE s.i < {steps}),
+root AS (SELECT b.ticker, b.price,
+       CASE WHEN b.price > 0 AND {low_end} IS NOT NULL AND {high_end} IS NOT NULL
+                 AND b.price >= {low_end} AND b.price <= {high_end} THEN (s.lo + s.hi) / 2 END AS {name}
+FROM b JOIN steps s ON s.ticker = b.ticker AND s.i = {steps})"""
+
+
+def _bisection(var: str, lo: float, hi: float, increasing: bool) -> str:
+    return (f"WITH RECURSIVE {MERGED_CTE}, {DCF_CTE}, {_bisection_ctes(var, lo, hi, increasing)} "
+            "SELECT * FROM root")
+
+
+GOLD_REFRESH = f"""WITH RECURSIVE {MERGED_CTE}, {CANDIDATES_CTE}, {WATCHLIST_CTE}, {_bisection_ctes('g', -0.5, 1.0, True)},
+ranked AS (SELECT ticker, CAST(row_number() OVER (ORDER BY margin_of_safety DESC NULLS LAST,
+           quality_score DESC NULLS LAST, ticker ASC NULLS FIRST) AS INTEGER) AS overall_rank FROM cand)
+SELECT c.ticker, c.value_per_share, root.implied_g, c.margin_of_safety, c.quality_score, ranked.overall_rank,
+       EXISTS (SELECT 1 FROM watch w WHERE w.ticker = c.ticker) AS on_watchlist
+FROM cand c JOIN root ON root.ticker = c.ticker JOIN ranked ON ranked.ticker = c.ticker"""
+
+
+ORACLE_SQL.update({
+    "gold_refresh": GOLD_REFRESH,
+    "implied_growth": _bisection("g", -0.5, 1.0, increasing=True),
+    "implied_discount_rate": _bisection("r", 0.03, 0.50, increasing=False),
+})
