@@ -679,8 +679,7 @@ typed AS (SELECT o.response_id, o.pos, o.ticker,
 SELECT response_id, pos, ticker, {', '.join(n for n, _ in _RATIO_KEYS)},
   CAST(round(CAST(roe_d AS DECIMAL(38, 12)), 6) AS DECIMAL(18, 6)) AS roe,
   CAST(round(CAST(roa_d AS DECIMAL(38, 12)), 6) AS DECIMAL(18, 6)) AS roa, fmp_fetch_date, {_LOAD_TS} AS load_ts
-FROM typed WHERE NOT too_big AND NOT coalesce(abs(roe_d) >= 1e12, false) AND NOT coalesce(abs(roa_d) >= 1e12, false)
-  AND NOT coalesce(length(ticker) > 20, false)"""
+FROM typed WHERE NOT too_big AND NOT coalesce(abs(roe_d) >= 1e12, false) AND NOT coalesce(abs(roa_d) >= 1e12, false)"""
 
 
 API_RUN_LOG = f"""WITH {REQUESTS_CTE}
@@ -888,3 +887,25 @@ ORACLE_SQL.update({
     "implied_growth": _bisection("g", -0.5, 1.0, increasing=True),
     "implied_discount_rate": _bisection("r", 0.03, 0.50, increasing=False),
 })
+
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+def _elements_count(endpoint: str) -> str:
+    return _count(f"WITH {REQUESTS_CTE}, {_elements_sql(endpoint)} SELECT * FROM obj")
+
+
+_LANDED = [("profile", "profile", LAND_PROFILES), ("income_statement", "income", LAND_INCOME_STATEMENTS),
+           ("balance_sheet", "balance", LAND_BALANCE_SHEETS), ("cashflow", "cashflow", LAND_CASHFLOW_STATEMENTS),
+           ("ratios_ttm", "ratios", LAND_RATIOS_TTM)]
+
+LAND_BRONZE = " UNION ALL ".join(
+    [f"SELECT 'raw_responses' AS table_name, (SELECT count(DISTINCT response_id) FROM api_responses) AS landed, "
+     "CAST(0 AS BIGINT) AS quarantined"]
+    + [f"SELECT '{name}', {_count(sql)}, {_elements_count(ep)} - {_count(sql)}" for name, ep, sql in _LANDED]
+    + ["SELECT 'api_run_log', (SELECT count(DISTINCT response_id) FROM api_responses), 0"])
+
+ORACLE_SQL["land_bronze"] = LAND_BRONZE
