@@ -78,18 +78,18 @@ def load_tokenizer(path: str) -> ByteTokenizer:
 def pack(doc_ids: list[int], documents: list[np.ndarray]) -> bytes:
     """One file's content for documents given as arrays of token ids."""
     ids = np.concatenate(documents) if documents else np.zeros(0, dtype="<u4")
-    tokens, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype="<u4")
-    rank[order] = np.arange(len(order))
+    counts = np.bincount(ids)
+    tokens = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), dtype="<u4")
+    rank[tokens] = np.arange(len(tokens))
     ranked = np.zeros(-(-len(ids) // 4) * 4, dtype="<u4")
-    ranked[:len(ids)] = rank[place]
+    ranked[:len(ids)] = rank[ids]
     extra = (ranked > 0xFF).astype(np.uint8) + (ranked > 0xFFFF) + (ranked > 0xFFFFFF)
     control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
     data = ranked.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
     index = np.array([doc_ids, [len(d) for d in documents]], dtype="<i8").T
     sizes = np.array([len(tokens), len(index), len(control), len(ids)], dtype="<u4")
-    return b"".join([MAGIC, sizes.tobytes(), tokens[order].astype("<u4").tobytes(), index.tobytes(),
+    return b"".join([MAGIC, sizes.tobytes(), tokens.astype("<u4").tobytes(), index.tobytes(),
                      control.tobytes(), data.tobytes()])
 
 
