@@ -23,8 +23,8 @@ from moatline.llm.texts import read_table, words
 
 #: Words of the shortest repeat, and of an anchor.
 MIN_WORDS, ANCHOR_WORDS = 13, 5
-#: Odd multipliers of the run hash and of the two digests of a window.
-RUN, FIRST, SECOND = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
+#: Odd multipliers of the hashes of an anchor and of a whole window.
+ANCHOR, WINDOW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def combine(hashes: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
@@ -39,7 +39,7 @@ def combine(hashes: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
 
 def window_anchors(hashes: np.ndarray, size: int) -> np.ndarray:
     """The anchor of every window of ``size`` words: the lowest hash of its runs."""
-    lowest, width, wanted = combine(hashes, ANCHOR_WORDS, RUN), 1, size - ANCHOR_WORDS + 1
+    lowest, width, wanted = combine(hashes, ANCHOR_WORDS, ANCHOR), 1, size - ANCHOR_WORDS + 1
     while width < wanted:
         step = min(width, wanted - width)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -68,20 +68,19 @@ def anchors(text, size: int):
 
 
 def windows(text, seeds, size: int):
-    """Column with the start and digests of each text's windows that hold one of its ``seeds``."""
-    fields = [("start", pa.int32()), ("digest", pa.int64()), ("mark", pa.int32())]
+    """Column with the start and digest of each text's windows that hold one of its ``seeds``."""
+    fields = [("start", pa.int32()), ("digest", pa.int64())]
 
-    @F.arrow_udf("array<struct<start:int,digest:long,mark:int>>")
+    @F.arrow_udf("array<struct<start:int,digest:long>>")
     def run(texts: pa.Array, shared: pa.Array) -> pa.Array:
-        parts, digests, marks = [], [], []
+        parts, digests = [], []
         for t, own in zip(texts, shared):
             hashes = word_hashes(t.as_py())
             at = np.flatnonzero(np.isin(window_anchors(hashes, size), own.values.to_numpy())) if len(hashes) >= size else []
             parts.append(np.array(at, dtype=np.int32))
             if len(at):
-                digests.append(combine(hashes, size, FIRST)[at].view(np.int64))
-                marks.append((combine(hashes, size, SECOND)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32))
-        columns = [np.concatenate([*c, np.zeros(0, kind)]) for c, kind in ((parts, np.int32), (digests, np.int64), (marks, np.int32))]
+                digests.append(combine(hashes, size, WINDOW)[at].view(np.int64))
+        columns = [np.concatenate([*c, np.zeros(0, kind)]) for c, kind in ((parts, np.int32), (digests, np.int64))]
         return listed(parts, pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=[pa.field(*f) for f in fields]))
     return run(text, seeds)
 
@@ -107,28 +106,30 @@ def cut(text, starts, size: int):
     return run(text, starts)
 
 
-def repeated_windows(documents: DataFrame, size: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``starts``: the word positions of windows that also start in a document with a smaller id."""
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
-    seeds = texts.select("doc_id", F.explode(anchors(F.col("text"), size)).alias("anchor"))
-    shared = seeds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    own = seeds.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("seeds"))
-    found = texts.join(own, "doc_id").select("doc_id", F.inline(windows(F.col("text"), F.col("seeds"), size)))
-    first = found.groupBy("digest", "mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return (found.join(first.drop("last"), ["digest", "mark"]).where("first < doc_id")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
-
-
 def remove_repeats(documents: DataFrame, size: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, the ``text`` left (words joined by one space), ``n_words`` and ``n_removed`` of every document.
 
-    Windows are judged on the input, not on what is left.  Null, empty and
-    short texts hold no window and keep all their words; so do documents
-    without an id.  Documents need distinct ids; a row delivered twice gives
-    the same result twice.
+    A word goes if it lies in a window that also starts in a document with a
+    smaller id.  Windows are judged on the input, not on what is left, and
+    compared by 64-bit digests.  Null, empty and short texts hold no window
+    and keep all their words; so do documents without an id.  Documents need
+    distinct ids; a row delivered twice gives the same result twice.
     """
-    joined = documents.select("doc_id", "text").join(repeated_windows(documents, size), "doc_id", "left")
-    return joined.select("doc_id", cut(F.col("text"), F.col("starts"), size).alias("_left")).select("doc_id", "_left.*")
+    # Both joins with the texts use the same shuffled copy of them, so their plans below the join must be equal:
+    # a key that is never null needs no filter in either.
+    nobody = F.lit(-2 ** 63)
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), nobody).alias("_key"), "text")
+    known = F.when(F.col("_key") != nobody, F.col("text"))
+    seeds = texts.select("_key", F.explode(anchors(known, size)).alias("anchor"))
+    shared = seeds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    own = seeds.join(shared, "anchor", "left_semi").groupBy("_key").agg(F.collect_list("anchor").alias("seeds"))
+    found = texts.join(own, "_key").select("_key", F.inline(windows(F.col("text"), F.col("seeds"), size)))
+    first = found.groupBy("digest").agg(F.min("_key").alias("first"))
+    repeated = (found.join(first, "digest").where("first < _key")
+                .groupBy("_key").agg(F.collect_list("start").alias("starts")))
+    joined = texts.join(repeated, "_key", "left")
+    return (joined.select("_key", cut(F.col("text"), F.col("starts"), size).alias("_left"))
+            .select(F.when(F.col("_key") != nobody, F.col("_key")).alias("doc_id"), "_left.*"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
