@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from moatline.llm.texts import read_table, words
+from moatline.llm.texts import read_table, stored, words
 
 #: Words of the shortest repeat, and of an anchor.
 MIN_WORDS, ANCHOR_WORDS = 13, 5
@@ -85,17 +85,19 @@ def windows(text, seeds, size: int):
     return run(text, seeds)
 
 
-def cut(text, starts, size: int):
-    """Column with each text without the words in its repeated windows."""
+def cut(text, starts, copy, size: int):
+    """Column with each text without the words in its repeated windows; all of them are in a whole ``copy``."""
     kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
     @F.arrow_udf("text string, n_words long, n_removed long")
-    def run(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+    def run(texts: pa.Array, repeated: pa.Array, copied: pa.Array) -> pa.Array:
         rows = []
-        for t, own in zip(texts, repeated):
+        for t, own, whole in zip(texts, repeated, copied):
             ws = words(t.as_py())
             kept = ws
-            if own.is_valid and len(own.values):
+            if whole.as_py() and len(ws) >= size:
+                kept = []
+            elif own.is_valid and len(own.values):
                 change = np.zeros(len(ws) + 1, dtype=np.int64)
                 at = own.values.to_numpy()
                 np.add.at(change, at, 1)
@@ -103,7 +105,7 @@ def cut(text, starts, size: int):
                 kept = list(compress(ws, np.cumsum(change)[:-1] == 0))
             rows.append({"text": b" ".join(kept).decode(), "n_words": len(ws), "n_removed": len(ws) - len(kept)})
         return pa.array(rows, kind)
-    return run(text, starts)
+    return run(text, starts, copy)
 
 
 def remove_repeats(documents: DataFrame, size: int = MIN_WORDS) -> DataFrame:
@@ -115,11 +117,18 @@ def remove_repeats(documents: DataFrame, size: int = MIN_WORDS) -> DataFrame:
     and keep all their words; so do documents without an id.  Documents need
     distinct ids; a row delivered twice gives the same result twice.
     """
-    # Both joins with the texts use the same shuffled copy of them, so their plans below the join must be equal:
-    # a key that is never null needs no filter in either.
+    # All joins with the texts use the same shuffled copy of them, so their plans below the join must be equal:
+    # a key that is never null needs no filter in any.
     nobody = F.lit(-2 ** 63)
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), nobody).alias("_key"), "text")
-    known = F.when(F.col("_key") != nobody, F.col("text"))
+    # A whole copy repeats all its windows and adds none, so only the first document of each text is searched.
+    whole = documents.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("_key"), F.unhex(F.md5("text")).alias("whole"))
+    original = whole.groupBy("whole").agg(F.min("_key").alias("original"))
+    copies = stored(whole.join(original, "whole").where("original < _key")
+                    .select("_key", F.lit(True).alias("copy")).distinct(), "whole-copies")
+    texts = texts.join(copies, "_key", "left")
+    known = F.when((F.col("_key") != nobody) & F.col("copy").isNull(), F.col("text"))
     seeds = texts.select("_key", F.explode(anchors(known, size)).alias("anchor"))
     shared = seeds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     own = seeds.join(shared, "anchor", "left_semi").groupBy("_key").agg(F.collect_list("anchor").alias("seeds"))
@@ -128,7 +137,7 @@ def remove_repeats(documents: DataFrame, size: int = MIN_WORDS) -> DataFrame:
     repeated = (found.join(first, "digest").where("first < _key")
                 .groupBy("_key").agg(F.collect_list("start").alias("starts")))
     joined = texts.join(repeated, "_key", "left")
-    return (joined.select("_key", cut(F.col("text"), F.col("starts"), size).alias("_left"))
+    return (joined.select("_key", cut(F.col("text"), F.col("starts"), F.col("copy"), size).alias("_left"))
             .select(F.when(F.col("_key") != nobody, F.col("_key")).alias("doc_id"), "_left.*"))
 
 
