@@ -110,7 +110,7 @@ def grow(rows: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
     inside = np.ones(len(bad), dtype=bool)
     while len(rule) < 4 and (inside & ~bad).any() and (inside & bad).any():
         p0, n0 = (inside & bad).sum(), (inside & ~bad).sum()
-        best = (0.0, None, None)
+        best = (0.0, None)
         for name, values in rows.items():
             for threshold in np.unique(np.quantile(values[inside & bad], np.linspace(0, 1, 33))):
                 for above in (True, False):
@@ -120,13 +120,23 @@ def grow(rows: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
                     p, n = (now & bad).sum(), (now & ~bad).sum()
                     gain = p * (np.log2(p / (p + n)) - np.log2(p0 / (p0 + n0))) if p else 0.0
                     if gain > best[0]:
-                        best = (gain, condition, now)
+                        best = (gain, condition)
         if best[1] is None:
             break
-        rule, inside = (*rule, best[1]), best[2]
+        condition = widen(best[1], rows, inside & ~bad)
+        rule, inside = (*rule, condition), inside & condition.holds(rows)
     return rule
 
 
+def widen(condition: Condition, rows: dict[str, np.ndarray], good: np.ndarray) -> Condition:
+    """Move the threshold halfway to the nearest good row that the condition leaves out."""
+    outside = rows[condition.statistic][good & ~condition.holds(rows)]
+    if not len(outside):
+        return condition
+    nearest = outside.max() if condition.above else outside.min()
+    return Condition(condition.statistic, condition.above, float((condition.threshold + nearest) / 2))
+
+
 def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray, min_precision: float = MIN_PRECISION) -> list[Rule]:
     """The decision list that rejects bad rows; every third row is held out for pruning."""
     held = np.arange(len(bad)) % 3 == 2

@@ -26,6 +26,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from moatline.llm.texts import read_table, slices, stored
@@ -160,9 +162,9 @@ def read_token_files(spark: SparkSession, path: str, schema: str, describe) -> D
                 ends = np.cumsum(counts)
                 made = list(zip(*(describe(ids[e - c:e]) for e, c in zip(ends, counts))))
                 columns = [np.full(len(keys), keys[0]), keys, ends - counts, counts, *made]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    names = [c.split()[0] for c in out.split(", ")]
+    arrow = to_arrow_schema(StructType.fromDDL(out))
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, out)
 
 
