@@ -66,9 +66,11 @@ def check_not_empty_not_null(df: DataFrame, key: str) -> int:
 
 
 def find_duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
-    """Every row whose key occurs more than once, with the number of occurrences."""
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences")).filter("occurrences > 1")
-    return df.join(counts, key)
+    """Every row whose key occurs more than once, with the number of occurrences; null keys are equal."""
+    counts = (df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in key])
+              .agg(F.count(F.lit(1)).alias("occurrences")).filter("occurrences > 1"))
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key]
+    return df.join(counts, same).select(*df.columns, "occurrences")
 
 
 def check_unique(df: DataFrame, key: list[str]) -> None:

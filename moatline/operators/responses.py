@@ -61,7 +61,10 @@ def http_error_breakdown(responses: DataFrame) -> DataFrame:
 
 
 def _micros(c: str) -> Column:
-    return F.unix_micros(F.col(c).cast("timestamp"))
+    """Microseconds on the column's own clock, whatever the session's time zone."""
+    t = F.col(c)
+    seconds = F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
 def late_arrivals(responses: DataFrame, hours: float = 1.0) -> DataFrame:

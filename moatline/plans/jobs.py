@@ -230,7 +230,8 @@ def gold_summary(g: Gold) -> dict[str, DataFrame]:
                          F.coalesce("_w", F.lit(False)).alias("on_watchlist")))
     return {
         "gold/valuation": valuation.select(*GOLD_COLUMNS),
-        "gold/ranking_overall": G.top_companies(g.candidates, 1 << 30),
+        "gold/ranking_overall": g.candidates.join(ranks, "ticker").select(
+            F.col("overall_rank").alias("rank"), "ticker", "margin_of_safety", "quality_score"),
         "gold/ranking_by_sector": G.top_companies_by_sector(g.candidates, g.profiles),
         "gold/watchlist": watch,
     }

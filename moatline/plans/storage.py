@@ -105,22 +105,16 @@ class Catalog:
         except AnalysisException:
             return False
 
-    MAX_PRUNED_PARTITIONS = 5000
-
     def touched_partitions(self, stored: DataFrame, new: DataFrame, partition_by: list[str]) -> DataFrame:
-        """``stored`` restricted to the partition values present in ``new``.
+        """``stored`` between the least and greatest partition value of ``new``.
 
-        The distinct partition values of a batch (a few fetch dates) are
-        collected and applied as a partition filter, so the anti-join reads
-        only those folders; a batch spanning very many dates reads them all.
+        The two values are constants of the scan's partition filter, so only
+        the folders between them are read.
         """
-        if len(partition_by) != 1:
-            return stored
-        col = partition_by[0]
-        values = [r[0] for r in new.select(col).distinct().limit(self.MAX_PRUNED_PARTITIONS + 1).collect()]
-        if len(values) > self.MAX_PRUNED_PARTITIONS:
-            return stored
-        return stored.filter(F.col(col).isin(values))
+        for col in partition_by:
+            low, high = new.agg(F.min(col), F.max(col)).first()
+            stored = stored.filter(F.col(col).between(F.lit(low), F.lit(high)))
+        return stored
 
     def append_new(self, df: DataFrame, table: str, key: list[str], partition_by: list[str]) -> None:
         """Append rows of ``df`` whose ``key`` is not stored yet.

@@ -46,7 +46,7 @@ _NULL_MARKER = "\u0000null\u0000"
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV folder written by :func:`export_csv`, keeping nulls and empty text apart."""
-    return (spark.read.option("header", True).option("escape", '"')
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", _NULL_MARKER).option("emptyValue", "")
             .schema(schema).csv(path))

@@ -15,9 +15,7 @@ BATCH_ROWS = 200
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                batch_rows: int = BATCH_ROWS, max_connections: int = 8) -> None:
     """Append ``df`` to ``table`` at ``url`` in inserts of ``batch_rows`` rows."""
-    if df.rdd.getNumPartitions() > max_connections:
-        df = df.coalesce(max_connections)
-    writer = (df.write.format("jdbc").mode("append")
+    writer = (df.repartition(max_connections).write.format("jdbc").mode("append")
               .option("url", url).option("dbtable", table)
               .option("batchsize", batch_rows).option("isolationLevel", "READ_COMMITTED"))
     for key, value in (properties or {}).items():

@@ -42,8 +42,6 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()), T.StructField("error_message", T.StringType()),
 ])
 
-ARRIVAL_DELAY = "3 days"
-
 
 def response_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the response table (a folder, or a single Parquet file) as a stream."""
@@ -88,21 +86,22 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- endpoint health
 
 HEALTH_TABLE = "ops/endpoint_health"
+REQUEST_TABLE = "ops/endpoint_requests"
 HEALTH_KEY = ["window_start", "endpoint_name"]
 HEALTH_COLUMNS = HEALTH_KEY + ["requests", "ok", "empty", "http_error", "error"]
 
 
-def endpoint_health_counts(stream: DataFrame) -> DataFrame:
-    """De-duplicated requests counted per run-time hour, endpoint and outcome."""
-    unique = (stream.withColumn("_arrived", F.col("received_ts").cast("timestamp"))
-              .withWatermark("_arrived", ARRIVAL_DELAY)
-              .dropDuplicatesWithinWatermark(["response_id"]))
-    outcome = J.outcome()
-    return (unique.select(F.window("run_ts", "1 hour").start.alias("window_start"), "endpoint_name",
-                          outcome.alias("_o"))
-            .groupBy("window_start", "endpoint_name")
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 *[F.count_if(F.col("_o") == o).alias(o) for o in ("ok", "empty", "http_error", "error")]))
+def health_rows(responses: DataFrame) -> DataFrame:
+    """One narrow row per request: its hour, endpoint and outcome."""
+    return responses.select("response_id", F.window("run_ts", "1 hour").start.alias("window_start"), "endpoint_name",
+                            J.outcome().alias("outcome"), F.to_date("run_ts").alias("run_date")).dropDuplicates(["response_id"])
+
+
+def endpoint_health_counts(requests: DataFrame) -> DataFrame:
+    """Requests counted per run-time hour, endpoint and outcome."""
+    return requests.groupBy(*HEALTH_KEY).agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("ok", "empty", "http_error", "error")])
 
 
 def upsert(catalog: Catalog, updates: DataFrame, table: str, key: list[str]) -> None:
@@ -116,10 +115,21 @@ def upsert(catalog: Catalog, updates: DataFrame, table: str, key: list[str]) ->
 
 
 def endpoint_health_stream(stream: DataFrame, catalog: Catalog, checkpoint: str, available_now: bool = True):
-    """Start the hourly endpoint-health job; returns the running query."""
+    """Start the hourly endpoint-health job; returns the running query.
+
+    Each batch adds its new requests to a table by id and counts the hours it
+    touches anew from that table, so requests count in their hour however late
+    they arrive, and a replayed batch changes nothing.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(catalog, batch.select(*HEALTH_COLUMNS), HEALTH_TABLE, HEALTH_KEY)
-    return _run(endpoint_health_counts(stream), checkpoint, merge, mode="update", available_now=available_now)
+        rows = health_rows(batch).persist()
+        catalog.append_new(rows, REQUEST_TABLE, key=["response_id"], partition_by=["run_date"])
+        if catalog.exists(REQUEST_TABLE):
+            known = catalog.touched_partitions(catalog.read(REQUEST_TABLE), rows, ["run_date"])
+            hours = rows.select("window_start").distinct()
+            upsert(catalog, endpoint_health_counts(known.join(hours, "window_start", "left_semi")), HEALTH_TABLE, HEALTH_KEY)
+        rows.unpersist()
+    return _run(stream, checkpoint, merge, available_now=available_now)
 
 
 def stream_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
