@@ -127,16 +127,15 @@ def remove_repeats(documents: DataFrame, size: int = MIN_WORDS) -> DataFrame:
     original = whole.groupBy("whole").agg(F.min("_key").alias("original"))
     copies = stored(whole.join(original, "whole").where("original < _key")
                     .select("_key", F.lit(True).alias("copy")).distinct(), "whole-copies")
-    texts = texts.join(copies, "_key", "left")
     known = F.when((F.col("_key") != nobody) & F.col("copy").isNull(), F.col("text"))
-    seeds = texts.select("_key", F.explode(anchors(known, size)).alias("anchor"))
+    seeds = texts.join(copies, "_key", "left").select("_key", F.explode(anchors(known, size)).alias("anchor"))
     shared = seeds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     own = seeds.join(shared, "anchor", "left_semi").groupBy("_key").agg(F.collect_list("anchor").alias("seeds"))
     found = texts.join(own, "_key").select("_key", F.inline(windows(F.col("text"), F.col("seeds"), size)))
     first = found.groupBy("digest").agg(F.min("_key").alias("first"))
     repeated = (found.join(first, "digest").where("first < _key")
                 .groupBy("_key").agg(F.collect_list("start").alias("starts")))
-    joined = texts.join(repeated, "_key", "left")
+    joined = texts.join(repeated, "_key", "left").join(copies, "_key", "left")
     return (joined.select("_key", cut(F.col("text"), F.col("starts"), F.col("copy"), size).alias("_left"))
             .select(F.when(F.col("_key") != nobody, F.col("_key")).alias("doc_id"), "_left.*"))
 
