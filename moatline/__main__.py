@@ -1,15 +1,17 @@
 """Run one query from the command line.
 
-    python -m moatline QUERY DATA_DIR [--out PATH] [--master local[8]] [--rows 20]
+    python -m moatline QUERY DATA_DIR [--out PATH] [--tables ROOT] [--master local[8]] [--rows 20]
 
 QUERY is any function of ``(spark, data_dir)`` in ``moatline.plans.reports``,
 ``moatline.plans.jobs`` or ``moatline.streaming.responses``.  The result is
-shown, or written as Parquet to ``--out``.
+shown, or written as Parquet to ``--out``.  Jobs that store tables keep them in
+``--tables``, where the next run finds them.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from moatline.plans import jobs, reports
@@ -32,11 +34,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("query")
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--tables", help="folder in which a job keeps its tables from run to run")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     args = parser.parse_args(argv)
+    query, options = find_query(args.query), {}
+    if args.tables:
+        if "root" not in inspect.signature(query).parameters:
+            parser.error(f"{args.query} stores no tables")
+        options["root"] = args.tables
     spark = build_session("moatline", master=args.master)
-    result = find_query(args.query)(spark, args.data_dir)
+    result = query(spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -77,14 +77,15 @@ def by_ticker(df: DataFrame) -> DataFrame:
 
     Every later step of the silver and gold chain groups, windows or joins on
     keys that start with the ticker, and a hash partitioning on ``ticker``
-    satisfies all of them, so the chain shuffles each input once.
+    satisfies all of them.  Only latest rows are partitioned this way: taking
+    them first lets each task drop a ticker's older fetches before the shuffle.
     """
     return df.repartition("ticker")
 
 
 def latest_statements(df: DataFrame, columns: list[str], as_of=None) -> DataFrame:
     """Cleaned statements, latest fetch per (ticker, statement_date, period), nulls matching."""
-    cleaned = by_ticker(clean_statements(_as_of(df.select(*columns), as_of)))
+    cleaned = clean_statements(_as_of(df.select(*columns), as_of))
     return latest_per_key(cleaned, STATEMENT_KEY, _latest_order(columns, STATEMENT_KEY))
 
 
@@ -102,13 +103,13 @@ def latest_cashflow_statements(df: DataFrame, as_of=None) -> DataFrame:
 
 def latest_profiles(df: DataFrame, as_of=None) -> DataFrame:
     """Cleaned profiles, each ticker's latest fetch."""
-    cleaned = by_ticker(clean_profiles(_as_of(df.select(*PROFILE_COLUMNS), as_of)))
+    cleaned = clean_profiles(_as_of(df.select(*PROFILE_COLUMNS), as_of))
     return latest_per_key(cleaned, ["ticker"], _latest_order(PROFILE_COLUMNS, ["ticker"]))
 
 
 def latest_ratios_ttm(df: DataFrame, as_of=None) -> DataFrame:
     """Each ticker's latest trailing-twelve-month ratios (ticker normalised)."""
-    cleaned = by_ticker(_as_of(df.select(*RATIO_COLUMNS), as_of).withColumn("ticker", normalize_ticker("ticker")))
+    cleaned = _as_of(df.select(*RATIO_COLUMNS), as_of).withColumn("ticker", normalize_ticker("ticker"))
     return latest_per_key(cleaned, ["ticker"], _latest_order(RATIO_COLUMNS, ["ticker"]))
 
 
@@ -125,7 +126,7 @@ YEAR_KEY = ["ticker", "fiscal_year", "period"]
 
 def _one_per_year(latest: DataFrame) -> DataFrame:
     # Several statement dates can map to one fiscal year; keep the latest date.
-    keyed = latest.filter(F.col("fiscal_year").isNotNull())
+    keyed = by_ticker(latest.filter(F.col("fiscal_year").isNotNull()))
     return latest_per_key(keyed, YEAR_KEY, [F.col("statement_date").desc_nulls_last()])
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +25,15 @@ RESPONSE_COLUMNS = ["response_id", "run_id", "run_ts", "received_ts", "ticker",
 
 
 def fetch_pages(catalog: Catalog, urls: DataFrame, transport, timeout: float = 30.0,
-                fail_on_error: bool = False, partitions: int | None = None, clock=None,
-                extra_columns: tuple[str, ...] = ()) -> DataFrame:
+                fail_on_error: bool = False, extra_columns: tuple[str, ...] = (), **options) -> DataFrame:
     """Fetch member pages (``page_id, url``) and store them as a pages table.
 
     A 4xx or 5xx reply fails the job when ``fail_on_error``; otherwise the
     page is stored with its status and no html, so later steps see it as
-    unusable.
+    unusable.  ``options`` (connections, pause, clock) go to ``http.fetch``.
     """
-    kwargs = {"clock": clock} if clock else {}
     fetched = http.fetch(urls.select("page_id", "url", *extra_columns), transport, timeout=timeout,
-                         strict=fail_on_error, partitions=partitions, **kwargs).drop(*extra_columns)
+                         strict=fail_on_error, **options).drop(*extra_columns)
     pages = fetched.select("page_id", "url", F.col("run_ts").alias("fetched_at"),
                            F.col("http_status_code").alias("http_status"),
                            F.when(F.col("http_status_code") < 400, F.col("body")).alias("html"),
@@ -43,16 +42,15 @@ def fetch_pages(catalog: Catalog, urls: DataFrame, transport, timeout: float = 3
 
 
 def fetch_responses(catalog: Catalog, requests: DataFrame, transport, run_id: int, first_id: int = 1,
-                    timeout: float = 30.0, partitions: int | None = None, clock=None,
-                    extra_columns: tuple[str, ...] = ()) -> DataFrame:
+                    timeout: float = 30.0, extra_columns: tuple[str, ...] = (), **options) -> DataFrame:
     """Send planned requests (``ticker, endpoint_name, url``) and store one response row each.
 
     Response ids continue from ``first_id`` in request order; the stored rows
-    have the columns of the response table (URLs without credentials).
+    have the columns of the response table (URLs without credentials).  ``options``
+    (``partitions``, ``pause``, ``secret``, ``clock``) go to ``http.fetch``.
     """
-    kwargs = {"clock": clock} if clock else {}
     fetched = http.fetch(requests.select("ticker", "endpoint_name", "url", *extra_columns), transport,
-                         timeout=timeout, partitions=partitions, **kwargs)
+                         timeout=timeout, **options)
     staged = catalog.stage(fetched.drop(*extra_columns), f"staging/fetch-{run_id}")
     stored = catalog.spark.read.parquet(staged)
     numbered = consecutive_ids(stored, ["run_ts", "ticker", "endpoint_name"], start=first_id - 1,
@@ -62,16 +60,29 @@ def fetch_responses(catalog: Catalog, requests: DataFrame, transport, run_id: in
                            F.col("url").alias("request_url"), "http_status_code", "body", "error_message")
 
 
+def clock_on(day, clock=None):
+    """A clock that gives the present time of day on ``day``."""
+    start = pd.Timestamp(str(day))
+
+    def now():
+        present = clock() if clock else pd.Timestamp.now(tz="UTC")
+        present = present.tz_localize(None)
+        return start + (present - present.normalize())
+    return now
+
+
 def run_daily_pull(catalog: Catalog, universe: DataFrame, transport, day, load_ts=None,
                    base_url: str = U.DEFAULT_BASE_URL, limit: int = 1, history: DataFrame | None = None,
-                   clock=None, prepare=None, extra_columns: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+                   clock=None, prepare=None, extra_columns: tuple[str, ...] = (), **options) -> dict[str, DataFrame]:
     """Plan the day's missing requests, fetch them, and land everything.
 
     Successes already stored for ``day`` (in the catalog's raw archive, and
     in ``history`` when given) are excluded from the plan, so a rerun sends
     only the requests that still lack a success and never stores a second
     success for a pair.  ``prepare`` may add columns the transport reads
-    (named in ``extra_columns``; they are not stored).
+    (named in ``extra_columns``; they are not stored).  Responses are stored
+    under ``day``, also when it is pulled later.  ``options`` (``partitions``,
+    ``pause``, ``secret``, ``timeout``) go to the fetch.
     """
     planned = U.build_api_requests(universe, base_url, limit)
     done = []
@@ -92,6 +103,6 @@ def run_daily_pull(catalog: Catalog, universe: DataFrame, transport, day, load_t
     run_id = stored_max + 1
     to_send = prepare(planned) if prepare else planned
     responses = fetch_responses(catalog, to_send, transport, run_id=run_id, first_id=stored_max + 1,
-                                clock=clock, extra_columns=extra_columns).persist()
+                                clock=clock_on(day, clock), extra_columns=extra_columns, **options).persist()
     summary = run_landing(catalog, responses, load_ts)
     return {"plan": planned, "responses": responses, "summary": summary}

@@ -1,8 +1,9 @@
 """Whole jobs: read inputs, transform, write tables, and return what was stored.
 
 Every job takes a ``Catalog`` (a root folder of versioned and append-only
-tables) or, through the ``(spark, data_dir)`` wrappers, a fresh catalog under
-the session's shared folder.  Replaced tables are staged, checked and then
+tables).  The ``(spark, data_dir)`` wrappers keep their tables in the folder
+``root``, so that later runs append and merge; without it they use a fresh
+catalog under the session's shared folder.  Replaced tables are staged, checked and then
 published with one manifest; append tables are written idempotently, so a
 rerun over the same input adds nothing.
 """
@@ -25,12 +26,19 @@ from moatline.session import run_dir
 from moatline.sources.files import export_csv
 from moatline.sources.tables import Tables
 
-BRONZE_TABLES = ("profile", "income_statement", "balance_sheet", "cashflow", "ratios_ttm")
+#: Bronze tables and the functions that make their rows from responses.
+LANDERS = {
+    "profile": L.land_profiles,
+    "income_statement": L.land_income_statements,
+    "balance_sheet": L.land_balance_sheets,
+    "cashflow": L.land_cashflow_statements,
+    "ratios_ttm": L.land_ratios_ttm,
+}
 
 
-def new_catalog(spark: SparkSession, label: str) -> Catalog:
-    """A catalog in a new folder under the session's shared folder."""
-    return Catalog(spark, run_dir(spark, label))
+def new_catalog(spark: SparkSession, label: str, root: str | None = None) -> Catalog:
+    """The catalog in the folder ``root``, or in a new folder under the session's shared folder."""
+    return Catalog(spark, root or run_dir(spark, label))
 
 
 def arrival_time(responses: DataFrame):
@@ -64,8 +72,8 @@ def archive_responses(catalog: Catalog, responses: DataFrame) -> DataFrame:
     return catalog.read("bronze/raw_responses", rows.schema).select(*ARCHIVE_COLUMNS)
 
 
-def archive_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = new_catalog(spark, "archive_raw_responses")
+def archive_raw_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    catalog = new_catalog(spark, "archive_raw_responses", root)
     return archive_responses(catalog, Tables(spark, data_dir).api_responses)
 
 
@@ -96,40 +104,59 @@ def append_run_log(catalog: Catalog, responses: DataFrame, offset: int | None =
     return catalog.read(table, rows.schema).select(*LOG_COLUMNS)
 
 
-def api_run_log(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
-    catalog = new_catalog(spark, "api_run_log")
+def api_run_log(spark: SparkSession, data_dir: str, offset: int | None = None, root: str | None = None) -> DataFrame:
+    catalog = new_catalog(spark, "api_run_log", root)
     return append_run_log(catalog, Tables(spark, data_dir).api_responses, offset)
 
 
 # --------------------------------------------------------------------------- bronze landing
 
-def _landed(responses: DataFrame, lander, load_ts) -> DataFrame:
-    return L.accepted(lander(responses, load_ts))
+def land_table(catalog: Catalog, responses: DataFrame, name: str, load_ts) -> tuple[int, int]:
+    """Append the new rows of one bronze table, partitioned by fetch date, and of its quarantine.
 
+    Returns how many rows the responses hold for each.  Rows stored by an
+    earlier run are not added again.
+    """
+    rows = LANDERS[name](responses, load_ts).persist()
+    good, bad = rows.agg(F.count_if(F.size("reasons") == 0), F.count_if(F.size("reasons") > 0)).first()
+    if good:
+        catalog.append_new(L.accepted(rows), f"bronze/{name}", key=["response_id", "pos"],
+                           partition_by=["fmp_fetch_date"])
+    if bad:
+        catalog.append_new(L.rejected(rows), f"bronze/quarantine/{name}", key=["response_id", "pos"],
+                           partition_by=["fmp_fetch_date"])
+    rows.unpersist()
+    return good, bad
 
-def land_profiles(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
-    api = Tables(spark, data_dir).api_responses
-    return _landed(api, L.land_profiles, load_ts or arrival_time(api))
 
+def _land(spark: SparkSession, data_dir: str, name: str, load_ts, root: str | None) -> DataFrame:
+    """Land one table from the stored responses and return all its rows."""
+    responses = Tables(spark, data_dir).api_responses
+    load_ts = load_ts or arrival_time(responses)
+    catalog = new_catalog(spark, f"land_{name}", root)
+    land_table(catalog, responses, name, load_ts)
+    schema = L.accepted(LANDERS[name](responses, load_ts)).schema
+    return catalog.read(f"bronze/{name}", schema).select(*schema.names)
 
-def land_income_statements(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
-    api = Tables(spark, data_dir).api_responses
-    return _landed(api, L.land_income_statements, load_ts or arrival_time(api))
 
+def land_profiles(spark: SparkSession, data_dir: str, load_ts=None, root: str | None = None) -> DataFrame:
+    return _land(spark, data_dir, "profile", load_ts, root)
 
-def land_balance_sheets(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
-    api = Tables(spark, data_dir).api_responses
-    return _landed(api, L.land_balance_sheets, load_ts or arrival_time(api))
 
+def land_income_statements(spark: SparkSession, data_dir: str, load_ts=None, root: str | None = None) -> DataFrame:
+    return _land(spark, data_dir, "income_statement", load_ts, root)
 
-def land_cashflow_statements(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
-    api = Tables(spark, data_dir).api_responses
-    return _landed(api, L.land_cashflow_statements, load_ts or arrival_time(api))
 
+def land_balance_sheets(spark: SparkSession, data_dir: str, load_ts=None, root: str | None = None) -> DataFrame:
+    return _land(spark, data_dir, "balance_sheet", load_ts, root)
 
-def land_ratios_ttm(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
-    api = Tables(spark, data_dir).api_responses
-    return _landed(api, L.land_ratios_ttm, load_ts or arrival_time(api))
+
+def land_cashflow_statements(spark: SparkSession, data_dir: str, load_ts=None, root: str | None = None) -> DataFrame:
+    return _land(spark, data_dir, "cashflow", load_ts, root)
+
+
+def land_ratios_ttm(spark: SparkSession, data_dir: str, load_ts=None, root: str | None = None) -> DataFrame:
+    return _land(spark, data_dir, "ratios_ttm", load_ts, root)
 
 
 def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
@@ -152,20 +179,8 @@ def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
                          "left_anti").drop("fetch_date")
     new = new.persist()
     counts = []
-    landers = (L.land_profiles, L.land_income_statements, L.land_balance_sheets,
-               L.land_cashflow_statements, L.land_ratios_ttm)
-    for name, lander in zip(BRONZE_TABLES, landers):
-        rows = lander(new, load_ts).persist()
-        tally = rows.agg(F.count_if(F.size("reasons") == 0).alias("good"),
-                         F.count_if(F.size("reasons") > 0).alias("bad")).first()
-        if tally["good"]:
-            catalog.append_new(L.accepted(rows), f"bronze/{name}", key=["response_id", "pos"],
-                               partition_by=["fmp_fetch_date"])
-        if tally["bad"]:
-            catalog.append_new(L.rejected(rows), f"bronze/quarantine/{name}", key=["response_id", "pos"],
-                               partition_by=["fmp_fetch_date"])
-        counts.append((name, tally["good"], tally["bad"]))
-        rows.unpersist()
+    for name in LANDERS:
+        counts.append((name, *land_table(catalog, new, name, load_ts)))
     log_rows = append_run_log(catalog, new, count_only=True)
     raw = R.raw_archive_rows(new).persist()
     raw_rows = raw.count()
@@ -177,9 +192,9 @@ def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
     return spark.createDataFrame(summary, "table_name string, landed bigint, quarantined bigint")
 
 
-def land_bronze(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
+def land_bronze(spark: SparkSession, data_dir: str, load_ts=None, root: str | None = None) -> DataFrame:
     api = Tables(spark, data_dir).api_responses
-    catalog = new_catalog(spark, "land_bronze")
+    catalog = new_catalog(spark, "land_bronze", root)
     return run_landing(catalog, api, load_ts or arrival_time(api))
 
 
@@ -210,8 +225,8 @@ def run_silver(catalog: Catalog, data_dir_tables: Tables, as_of=None, min_score:
     return catalog.read("silver/fundamentals")
 
 
-def silver_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return run_silver(new_catalog(spark, "silver_refresh"), Tables(spark, data_dir), as_of)
+def silver_refresh(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    return run_silver(new_catalog(spark, "silver_refresh", root), Tables(spark, data_dir), as_of)
 
 
 GOLD_COLUMNS = ["ticker", "value_per_share", "implied_g", "margin_of_safety", "quality_score",
@@ -253,8 +268,8 @@ def run_gold(catalog: Catalog, g: Gold) -> DataFrame:
     return catalog.read("gold/valuation")
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_gold(new_catalog(spark, "gold_refresh"), Gold(spark, data_dir))
+def gold_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return run_gold(new_catalog(spark, "gold_refresh", root), Gold(spark, data_dir))
 
 
 def publish_watchlist(catalog: Catalog, g: Gold, min_margin: float = 0.25) -> DataFrame:
@@ -263,8 +278,8 @@ def publish_watchlist(catalog: Catalog, g: Gold, min_margin: float = 0.25) -> Da
     return catalog.full_refresh(watch, "gold/watchlist")
 
 
-def watchlist(spark: SparkSession, data_dir: str, min_margin: float = 0.25) -> DataFrame:
-    return publish_watchlist(new_catalog(spark, "watchlist"), Gold(spark, data_dir), min_margin)
+def watchlist(spark: SparkSession, data_dir: str, min_margin: float = 0.25, root: str | None = None) -> DataFrame:
+    return publish_watchlist(new_catalog(spark, "watchlist", root), Gold(spark, data_dir), min_margin)
 
 
 # --------------------------------------------------------------------------- index members
@@ -289,16 +304,17 @@ def run_member_load(catalog: Catalog, pages: DataFrame, snapshot_date=None, run_
     return {name: catalog.read(name) for name in ("bronze/sp500_tickers", *reports)}
 
 
-def load_index_members(spark: SparkSession, data_dir: str, snapshot_date=None, run_ts=None) -> DataFrame:
+def load_index_members(spark: SparkSession, data_dir: str, snapshot_date=None, run_ts=None,
+                       root: str | None = None) -> DataFrame:
     pages = Tables(spark, data_dir).listing_pages
     run_ts = run_ts or pages.agg(F.max("fetched_at")).first()[0]
-    stored = run_member_load(new_catalog(spark, "load_index_members"), pages, snapshot_date, run_ts)
+    stored = run_member_load(new_catalog(spark, "load_index_members", root), pages, snapshot_date, run_ts)
     return stored["bronze/sp500_tickers"].select("ticker", "company_name", "source", "load_date", "load_ts")
 
 
-def members_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def members_scd2(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the membership history from all snapshots and publish it."""
-    catalog = new_catalog(spark, "members_scd2")
+    catalog = new_catalog(spark, "members_scd2", root)
     spells = M.membership_spells(Tables(spark, data_dir).listing_pages)
     return catalog.full_refresh(spells, "silver/member_history")
 
@@ -317,16 +333,16 @@ def merge_member_snapshot(catalog: Catalog, pages: DataFrame, snapshot_date) ->
     return catalog.full_refresh(merged, table)
 
 
-def profile_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = new_catalog(spark, "profile_history_scd2")
+def profile_history_scd2(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    catalog = new_catalog(spark, "profile_history_scd2", root)
     history = S.profile_history(Tables(spark, data_dir).profiles)
     return catalog.full_refresh(history, "silver/profile_history")
 
 
-def merge_statement_updates(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
+def merge_statement_updates(spark: SparkSession, data_dir: str, load_ts=None, root: str | None = None) -> DataFrame:
     """Land income statements from responses and upsert them into the income history."""
     t = Tables(spark, data_dir)
     load_ts = load_ts or arrival_time(t.api_responses)
     updates = L.accepted(L.land_income_statements(t.api_responses, load_ts)).drop("response_id", "pos")
     merged = S.merge_statement_updates(t.income_statements, updates)
-    return new_catalog(spark, "merge_statement_updates").full_refresh(merged, "silver/income_statements")
+    return new_catalog(spark, "merge_statement_updates", root).full_refresh(merged, "silver/income_statements")

@@ -1,7 +1,7 @@
 """Fetching pages and API responses from a table of requests.
 
-Requests are rows; each partition opens one HTTP session and sends its
-requests in turn, so the partition count bounds the concurrent connections
+Requests are rows, spread over a stated number of partitions.  Each partition
+sends its requests in turn, so that number bounds the concurrent connections
 (and, with ``pause``, the request rate).  The transport is injectable: a
 callable taking the request as a dict (``url`` plus any other columns) and a
 timeout, returning ``(status, body)`` or raising on transport failure.  The
@@ -37,6 +37,9 @@ FETCH_SCHEMA = T.StructType([
     T.StructField("run_ts", T.TimestampNTZType()),
 ])
 
+#: Partitions over which requests are spread, and the name sent with each request.
+CONNECTIONS, USER_AGENT = 8, "moatline/1.0"
+
 _KEY = re.compile(r"apikey=[^&\s\"')]*")
 
 # Functions of this module run inside Python workers; shipping them by value
@@ -54,7 +57,7 @@ def urllib_transport(headers: dict | None = None, api_key: str | None = None) ->
         url = request["url"]
         if api_key:
             url += ("&" if "?" in url else "?") + "apikey=" + urllib.parse.quote(api_key)
-        req = urllib.request.Request(url, headers=dict(headers or {}))
+        req = urllib.request.Request(url, headers={"User-Agent": USER_AGENT, **(headers or {})})
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
@@ -73,7 +76,7 @@ def _redact(text: str | None, secret: str | None) -> str | None:
 
 
 def fetch(requests: DataFrame, transport: Transport, timeout: float = 30.0, strict: bool = False,
-          pause: float = 0.0, partitions: int | None = None, secret: str | None = None,
+          pause: float = 0.0, partitions: int = CONNECTIONS, secret: str | None = None,
           clock: Callable[[], pd.Timestamp] | None = None) -> DataFrame:
     """Send each request row once, in order within a partition, without retry.
 
@@ -83,8 +86,8 @@ def fetch(requests: DataFrame, transport: Transport, timeout: float = 30.0, stri
     ``strict=True`` a 4xx or 5xx reply fails the task instead, as a page
     scraper that must not load an error page would.
     """
-    if partitions:
-        requests = requests.repartition(partitions)
+    # An explicit count: adaptive execution would merge such small rows into one task.
+    requests = requests.repartition(partitions, "url")
     out_schema = T.StructType(list(requests.schema.fields) + list(FETCH_SCHEMA.fields))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
