@@ -1,25 +1,27 @@
 """Finding secrets in text by known patterns and by formats learned from them.
 
 Three patterns find assigned values, cloud access keys and long hexadecimal
-strings.  What they match in a sample of documents labels the credentials from
-which formats are inferred: the strings form a prefix tree over character
+strings.  What they match in all documents labels the credentials from which
+formats are inferred: the strings form a prefix tree over character
 classes, and states whose futures are statistically compatible are merged into
 a small probabilistic automaton for each kind.  Every other long string is
 then scored by its likelihood under these automata, against one learned from
-the sample's ordinary strings, and reported when it has the format of a secret.
+the documents' ordinary strings, and reported when it has the format of a secret.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from heapq import nsmallest
 from math import log, sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from moatline.llm.texts import read_table, stored
+from moatline.llm.texts import read_table, slices, stored
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                       re.IGNORECASE | re.ASCII)
@@ -28,8 +30,8 @@ ACCESS, HEX = re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]{16,}")
 CANDIDATE = re.compile("[A-Za-z0-9+/_.=-]{16,}")
 #: Kinds of spans, in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "format")
-#: Documents from which formats are learned, and distinct strings of each kind.
-SAMPLE_DOCUMENTS, SAMPLE_STRINGS = 20_000, 4_000
+#: Distinct strings of each kind from which formats are learned.
+SAMPLE_STRINGS = 4_000
 #: Least mean log-likelihood ratio per character from which a string has a secret's format.
 MIN_RATIO = 0.5
 #: Confidence of the compatibility test, and the chance left for a class never seen in a state.
@@ -137,31 +139,41 @@ def likelihood(string: str, automaton: Automaton) -> float:
     return total / (len(string) + 1)
 
 
-def learn_formats(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> list[Automaton]:
-    """Automata of ordinary strings (first) and of each kind of secret found in the sample.
+def labelled_strings(text: str) -> set[tuple[str, str]]:
+    """The kind and the first characters of each secret that the patterns find, and of each other long string."""
+    spans = base_spans(text)
+    found = {(k, ASSIGNED.match(text, a)[2] if k == "assign" else text[a:b]) for k, a, b in spans}
+    found |= {("ordinary", m[0]) for m in CANDIDATE.finditer(text)
+              if not any(a < m.end() and m.start() < b for _, a, b in spans)}
+    return {(k, s[:200]) for k, s in found}
+
+
+def learn_formats(documents: DataFrame) -> list[Automaton]:
+    """Automata of ordinary strings (first) and of each kind of secret found in any document.
 
-    Empty when the sample has no secret, or nothing else to compare with.
+    All documents are searched.  Each automaton is learned from at most
+    ``SAMPLE_STRINGS`` distinct strings, those with the lowest hashes; every
+    task passes on only its own lowest, which include all that can be chosen.
+    Empty when no document has a secret, or nothing else to compare with.
     """
-    @F.arrow_udf("array<struct<kind:string,string:string>>")
-    def labelled(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in texts:
-            text = t.as_py() or ""
-            spans = base_spans(text)
-            found = {(k, ASSIGNED.match(text, a)[2] if k == "assign" else text[a:b]) for k, a, b in spans}
-            found |= {("ordinary", m[0]) for m in CANDIDATE.finditer(text)
-                      if not any(a < m.end() and m.start() < b for _, a, b in spans)}
-            rows.append([{"kind": k, "string": s[:200]} for k, s in sorted(found)])
-        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("string", pa.string())])))
-
-    sample = (documents.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(sample_documents))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select(F.explode(labelled("text")).alias("s")).select("s.kind", "s.string").distinct())
-    rows = stored(rows, "labelled-strings")
+    def run(batches):
+        lowest: dict[str, set[tuple[int, str]]] = {}
+        for batch in batches:
+            for part in slices(batch):
+                for text in part.column(0):
+                    for kind, string in labelled_strings(text.as_py() or ""):
+                        lowest.setdefault(kind, set()).add((xxh3_64_intdigest(string) >> 1, string))
+                for kind, found in lowest.items():
+                    if len(found) > 2 * SAMPLE_STRINGS:
+                        lowest[kind] = set(nsmallest(SAMPLE_STRINGS, found))
+        rows = [(kind, *f) for kind, found in lowest.items() for f in nsmallest(SAMPLE_STRINGS, found)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["kind", "hash", "string"])
+
+    rows = stored(documents.select("text").mapInArrow(run, "kind string, hash long, string string").distinct(), "labelled-strings")
     strings = {}
     for kind in ("ordinary", *KINDS[:3]):
-        found = rows.where(F.col("kind") == kind).orderBy(F.xxhash64("string"), "string").limit(SAMPLE_STRINGS).collect()
+        found = rows.where(F.col("kind") == kind).orderBy("hash", "string").limit(SAMPLE_STRINGS).collect()
         if found:
             strings[kind] = [r["string"] for r in found]
     if "ordinary" not in strings or len(strings) < 2:
