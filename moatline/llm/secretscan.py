@@ -26,8 +26,10 @@ from moatline.llm.texts import read_table, slices, stored
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                       re.IGNORECASE | re.ASCII)
 ACCESS, HEX = re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]{16,}")
-#: Long strings; access keys and hexadecimal strings of the wanted lengths lie inside one.
-CANDIDATE = re.compile("[A-Za-z0-9+/_.=-]{16,}")
+#: Strings that can be a secret without being assigned; they are as long as the shortest assigned value.
+CANDIDATE = re.compile("[A-Za-z0-9+/_.=-]{12,}")
+#: Access keys and hexadecimal strings of the wanted lengths lie inside one of these.
+RUN = re.compile("[A-Za-z0-9+/_.=-]{16,}")
 #: Kinds of spans, in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "format")
 #: Distinct strings of each kind from which formats are learned.
@@ -51,7 +53,7 @@ Automaton = list[dict[str, tuple[float, int]]]
 def base_spans(text: str) -> list[Span]:
     """Spans of the three patterns; matches that are too short are dropped."""
     spans = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 12]
-    for run in CANDIDATE.finditer(text):
+    for run in RUN.finditer(text):
         spans += [("access", *m.span()) for m in ACCESS.finditer(text, *run.span()) if len(m[0]) >= 18]
         spans += [("hex", *m.span()) for m in HEX.finditer(text, *run.span())]
     return spans
