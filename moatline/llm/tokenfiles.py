@@ -44,13 +44,16 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Texts outside these common ranges are left to the tokenizers library, whose Unicode tables may be of another version.
 UNCOMMON = re.compile("[^\t\n\r -~¡-ɏЀ-џ–-…€]")
 
+#: White space of this length is left to the tokenizers library; tiktoken fails when a run nears a million characters.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
+
 
 class ByteTokenizer:
     """Encodes text as the byte-level tokenizer file at ``path`` says.
 
     Common text goes through tiktoken with the file's own vocabulary, which
-    gives the same ids several times faster; text with special tokens or rare
-    characters goes through the tokenizers library itself.
+    gives the same ids several times faster; text with special tokens, rare
+    characters or very long white space goes through the tokenizers library itself.
     """
 
     def __init__(self, path: str):
@@ -66,7 +69,7 @@ class ByteTokenizer:
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, dtype="<u4")
-        if self.left_over.search(text):
+        if self.left_over.search(text) or LONG_SPACE.search(text):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(self.fast.encode_ordinary(text), dtype="<u4")
 

@@ -34,6 +34,12 @@ def test_byte_encoding_equals_the_library(odd_texts):
         assert own.encode(text).tolist() == own.exact.encode(text or "", add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_encoded():
+    own = tokenfiles.ByteTokenizer(path("byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_200_000 + "word", "\n" * 1_200_000 + "word"):
+        assert own.encode(text).tolist() == own.exact.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_ids_of_every_length_come_back():
     documents = [np.array(d, dtype="<u4") for d in ([], [5, 5, 5, 7], [70000, 3], range(300), range(65000, 66000))]
     keys, counts, ids = tokenfiles.unpack(tokenfiles.pack([3, 4, 9, 10, 11], documents))
