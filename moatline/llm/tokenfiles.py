@@ -37,6 +37,8 @@ from moatline.session import run_dir
 MAGIC = b"TOK1"
 #: Ids after which a file is closed; a document is never split.
 FILE_TOKENS = 4_000_000
+#: Stands in a file for the id of a document that has none; no document may have it as its own.
+NO_ID = -2 ** 63
 #: Lengths of the four ids that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 #: How byte-level tokenizer files split text into words.
@@ -122,6 +124,8 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, tokenizer: str,
                       end_id: int = 0, file_tokens: int = FILE_TOKENS) -> None:
     """Write all texts to token files under ``path``, in ascending order of ``id_col``.
 
+    Documents without an id come first, in the order of their texts' hashes.
+
     Texts are range-partitioned by id before they are encoded, so each is
     encoded once and files come out in order.  ``end_id`` closes every
     document; a null or empty text is just that id.
@@ -133,7 +137,7 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, tokenizer: str,
             for part in slices(batch):
                 for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     tokens = np.append(encode(text), np.uint32(end_id)).astype("<u4")
-                    ids.append(key)
+                    ids.append(NO_ID if key is None else key)
                     held.append(tokens)
                     size += len(tokens)
                     if size >= file_tokens:
@@ -143,8 +147,9 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, tokenizer: str,
             yield pa.RecordBatch.from_arrays([pa.array([pack(ids, held)], pa.binary())], ["content"])
 
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(id_col).isNotNull())
-     .repartitionByRange(parts, id_col).sortWithinPartitions(id_col)
+    # By the hashes, many documents without an id spread over the partitions.
+    (df.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+     .repartitionByRange(parts, "id", "hash").sortWithinPartitions("id", "hash").select("id", "text")
      .mapInArrow(run, "content binary").select(F.col("content").cast("string"))
      .write.option("maxRecordsPerFile", 1).text(path))
 
@@ -153,22 +158,27 @@ def read_token_files(spark: SparkSession, path: str, schema: str, describe) -> D
     """Decode every token file under ``path``.
 
     ``describe(ids)`` turns one document's token ids into a tuple of the
-    columns in ``schema``.  Rows also have ``file_id`` (the file's first
-    document), ``doc_id``, ``first`` (ids before it in the file) and ``n_tokens``.
+    columns in ``schema``.  Rows also have ``file_id`` (ascending in document
+    order), ``doc_id``, ``first`` (ids before it in the file) and ``n_tokens``.
     """
     out = f"file_id long, doc_id long, first long, n_tokens long, {schema}"
 
     def run(batches):
         for batch in batches:
-            for content in batch.column(0):
+            for file_id, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys, counts, ids = unpack(content.as_py())
                 ends = np.cumsum(counts)
                 made = list(zip(*(describe(ids[e - c:e]) for e, c in zip(ends, counts))))
-                columns = [np.full(len(keys), keys[0]), keys, ends - counts, counts, *made]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+                columns = [np.full(len(keys), file_id), keys, ends - counts, counts, *made]
+                arrays = [pa.array(c, f.type) for c, f in zip(columns, arrow)]
+                arrays[1] = pa.array(keys, mask=keys == NO_ID)
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     arrow = to_arrow_schema(StructType.fromDDL(out))
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, out)
+    # Spark names files by partition and by their number in it.
+    part, number = (F.regexp_extract("path", r"part-([0-9]+)-[^/]*-c([0-9]+)\.[^/]*$", n).cast("long") for n in (1, 2))
+    files = spark.read.format("binaryFile").load(path).select((F.shiftleft(part, 32) + number).alias("file_id"), "content")
+    return files.mapInArrow(run, out)
 
 
 def token_file_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -57,6 +57,19 @@ def test_token_files_return_all_documents_in_order(spark, corpus, nothing):
     assert all(r["ids"] == library.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids + [0] for r in rows)
 
 
+def test_documents_without_an_id_stand_first_in_token_files(spark):
+    folder, tokenizer = run_dir(spark, "test-tokens"), path("byte_bpe_50k.json")
+    texts = [(None if i % 2 else i - 20, f"text number {i % 30}") for i in range(80)]
+    documents = spark.createDataFrame([*texts, (None, None)], "doc_id long, text string")
+    tokenfiles.write_token_files(documents, "doc_id", "text", tokenizer, folder, file_tokens=12)
+    rows = tokenfiles.read_token_files(spark, folder, "ids array<int>", lambda ids: (ids.tolist(),)).orderBy("file_id", "first").collect()
+    wanted = documents.orderBy("doc_id", F.xxhash64("text")).collect()
+    library = Tokenizer.from_file(tokenizer)
+    assert [(r["doc_id"], r["ids"]) for r in rows] == [
+        (r["doc_id"], library.encode(r["text"] or "", add_special_tokens=False).ids + [0]) for r in wanted]
+    assert len({r["file_id"] for r in rows if r["doc_id"] is None}) > 2
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(20000).withColumnRenamed("id", "doc_id").withColumn("text", F.lit("é"))
     rows = sharding.shard_documents(keys).toPandas()
