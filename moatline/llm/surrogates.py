@@ -5,7 +5,9 @@ names after a form of address are found by pattern.  Each is replaced by a
 value drawn from a keyed hash of its normal form, so one person's number gets
 the same surrogate everywhere, however it is punctuated.  Formats stay: digits
 for digits, letters of the same script and case, valid card check digits, and
-names that suit the form of address.  A check over all values of the corpus
+names that suit the form of address.  First names and surnames are drawn apart,
+so a person keeps the surname with or without first name and form of address;
+a document's plain repeats of such a name are replaced too.  A check over all values of the corpus
 makes sure that no surrogate stands for two values or is itself a real one;
 values that clash are drawn again.  Everything is built from Spark functions.
 """
@@ -56,10 +58,23 @@ def kind_of(value: Column) -> Column:
     return result
 
 
-def normal_form(value: Column, kind: Column) -> Column:
-    """What all spellings of one value share."""
-    return (F.when(kind.isin("phone", "card", "national_id"), F.regexp_replace(value, "[^0-9+]", ""))
-            .otherwise(F.lower(value)))
+def is_female(value: Column) -> Column:
+    """Whether a name's form of address is a woman's."""
+    return F.regexp_replace(F.substring_index(value, " ", 1), r"\.", "").isin(*FEMALE)
+
+
+def normal_forms(value: Column, kind: Column) -> Column:
+    """What all spellings of one value share, for each part that is drawn apart.
+
+    A name has its surname and, with a first name, also gender and full name;
+    these are the only forms with spaces.  Other values have one form.
+    """
+    name = F.lower(F.regexp_replace(value, r"^\S+ ", ""))
+    surname = F.substring_index(name, " ", -1)
+    full = F.concat(F.when(is_female(value), "female ").otherwise("male "), name)
+    return (F.when(kind == "name", F.when(F.contains(name, F.lit(" ")), F.array(surname, full)).otherwise(F.array(surname)))
+            .when(kind.isin("phone", "card", "national_id"), F.array(F.regexp_replace(value, "[^0-9+]", "")))
+            .otherwise(F.array(F.lower(value))))
 
 
 def draw(digest: Column, place, count: int) -> Column:
@@ -110,47 +125,50 @@ def new_digits(normal: Column, kind: Column, digest: Column) -> Column:
     return F.when(kind == "phone", phone).when(kind == "card", card).otherwise(drawn)
 
 
-def new_name(value: Column, digest: Column, attempt: Column) -> Column:
+def new_name(value: Column, draws: Column) -> Column:
     """A name of the same script and as many words, after the same form of address.
 
-    Every second attempt adds a part to the surname, so names never run out.
+    ``draws`` has the attempt and digest of the surname and, if there is one,
+    of the first name.  Later attempts add parts to either, so names never run out.
     """
-    title = F.regexp_extract(value, r"^(\S+ )", 1)
-    female = F.rtrim(F.regexp_replace(title, r"\.", "")).isin(*[t.lower() for t in FEMALE], *FEMALE)
+    family, given = F.get(draws, F.lit(0)), F.get(draws, F.lit(1))
 
     def of(script: str) -> Column:
         stems, endings = SURNAMES[script]
-        surname = F.array_join(F.transform(F.sequence(F.lit(0), F.floor(attempt / 2).cast("int")), lambda n: F.concat(
-            pick(stems, draw(digest, n * 2 + 3, len(stems))), pick(endings, draw(digest, n * 2 + 4, len(endings))))), "-")
-        first = F.when(female, pick(FIRST_NAMES["female", script], draw(digest, 1, 8))).otherwise(
-            pick(FIRST_NAMES["male", script], draw(digest, 1, 8)))
-        return F.when(F.size(F.split(value, " ")) > 2, F.concat(first, F.lit(" "), surname)).otherwise(surname)
-    return F.concat(title, F.when(F.regexp_like(value, F.lit(r"\p{IsCyrillic}")), of("cyrillic")).otherwise(of("latin")))
+        surname = F.array_join(F.transform(F.sequence(F.lit(0), F.floor(family["attempt"] / 2).cast("int")), lambda n: F.concat(
+            pick(stems, draw(family["digest"], n * 2 + 3, len(stems))),
+            pick(endings, draw(family["digest"], n * 2 + 4, len(endings))))), "-")
+        first = F.array_join(F.transform(F.sequence(F.lit(0), given["attempt"]), lambda n: F.when(
+            is_female(value), pick(FIRST_NAMES["female", script], draw(given["digest"], n + 1, 8))).otherwise(
+            pick(FIRST_NAMES["male", script], draw(given["digest"], n + 1, 8)))), "-")
+        return F.when(given.isNotNull(), F.concat(first, F.lit(" "), surname)).otherwise(surname)
+    cyrillic = F.regexp_like(F.substring_index(value, " ", -1), F.lit(r"\p{IsCyrillic}"))
+    return F.concat(F.substring_index(value, " ", 1), F.lit(" "), F.when(cyrillic, of("cyrillic")).otherwise(of("latin")))
 
 
 def surrogates(values: Column, key: str, attempt) -> Column:
     """The replacements of an array of found values under a secret key.
 
-    ``attempt(value)`` says how often a value has been drawn before.  Each
-    step names its result for the next one, so nothing is computed twice.
+    ``attempt(normal)`` says how often a normal form has been drawn before.
+    Each step names its result for the next one, so nothing is computed twice.
     """
-    named = F.transform(values, lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind"), attempt(v).alias("attempt")))
+    named = F.transform(values, lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind")))
     normal = F.transform(named, lambda s: F.struct(
-        s["value"].alias("value"), s["kind"].alias("kind"), s["attempt"].alias("attempt"),
-        normal_form(s["value"], s["kind"]).alias("normal")))
+        s["value"].alias("value"), s["kind"].alias("kind"), normal_forms(s["value"], s["kind"]).alias("normal")))
     digested = F.transform(normal, lambda s: F.struct(
-        s["value"].alias("value"), s["kind"].alias("kind"), s["attempt"].alias("attempt"), s["normal"].alias("normal"),
-        F.sha2(F.concat_ws("|", F.lit(key), s["kind"], s["normal"], s["attempt"].cast("string")), 512).alias("digest")))
+        s["value"].alias("value"), s["kind"].alias("kind"), s["normal"][0].alias("normal"),
+        F.transform(s["normal"], lambda n: F.struct(attempt(n).alias("attempt"), F.sha2(
+            F.concat_ws("|", F.lit(key), s["kind"], n, attempt(n).cast("string")), 512).alias("digest"))).alias("draws")))
 
     def replace(s: Column) -> Column:
-        value, kind, digest = s["value"], s["kind"], s["digest"]
+        value, kind, digest = s["value"], s["kind"], s["draws"][0]["digest"]
         domain = F.substring_index(F.substring_index(value, "@", -1), ".", 1)
         address = F.concat(same_shape(F.substring_index(value, "@", 1), digest), F.lit("@"),
                            F.translate(same_shape(domain, F.reverse(digest)), "-", "x"),
                            F.lit(".example."), pick(["com", "net", "org"], draw(digest, 2, 3)))
         ip = F.concat_ws(".", *[(draw(digest, n, 223) + 1).cast("string") for n in range(4)])
         return (F.when(kind == "email", address).when(kind == "ip", ip)
-                .when(kind == "name", new_name(value, digest, s["attempt"]))
+                .when(kind == "name", new_name(value, s["draws"]))
                 .otherwise(refill(value, new_digits(s["normal"], kind, digest))))
     return F.transform(digested, replace)
 
@@ -160,15 +178,19 @@ def clashing_values(found: DataFrame, key: str) -> DataFrame:
 
     ``found`` has each distinct ``value`` of the corpus.  A surrogate clashes
     when it is a real value, or when another value got it in fewer attempts
-    (of equal attempts the lower value keeps it).
+    (of equal attempts the lower value keeps it).  First names only need to
+    differ among people of one surname.
     """
     kind = kind_of(F.col("value"))
-    values = stored(found.select("value", normal_form(F.col("value"), kind).alias("normal"))
+    values = stored(found.select("value", F.explode(normal_forms(F.col("value"), kind)).alias("normal"))
                     .groupBy("normal").agg(F.min("value").alias("value")).withColumn("attempt", F.lit(0)), "found-values")
     real = values.select(F.col("normal").alias("drawn"))
     while True:
         drawn = surrogates(F.array("value"), key, lambda _: F.col("attempt"))[0]
-        tried = values.withColumn("_s", drawn).withColumn("drawn", normal_form(F.col("_s"), kind_of(F.col("_s")))).drop("_s")
+        first = F.concat_ws(" ", F.substring_index("normal", " ", 1), F.lower(F.get(F.split("_s", " "), F.lit(1))),
+                            F.substring_index("normal", " ", -1))
+        tried = values.withColumn("_s", drawn).withColumn("drawn", F.when(F.contains("normal", F.lit(" ")), first).otherwise(
+            normal_forms(F.col("_s"), kind_of(F.col("_s")))[0])).drop("_s")
         tried = stored(tried, "surrogates")
         owners = tried.groupBy("drawn").agg(F.min(F.struct("attempt", "normal")).alias("owner"), F.count(F.lit(1)).alias("n"))
         shared = owners.where("n > 1").select("drawn", F.col("owner.normal").alias("keeper"))
@@ -191,18 +213,31 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     matches = F.regexp_extract_all("text", F.lit(ANY), 0)
     found = documents.select(F.explode(matches).alias("value")).distinct()
     retries = stored(clashing_values(found, key), "retries")
-    rows = documents.select("doc_id", "text", matches.alias("found"))
-    attempt = lambda value: F.lit(0)
+    # Names found after a form of address are looked for without it in the same document, full names first.
+    people = F.filter(F.array_distinct("titled"), lambda v: F.regexp_like(v, F.lit(f"^{PATTERNS['name']}$")))
+    names = F.transform("people", lambda v: F.regexp_replace(v, r"^\S+ ", ""))
+    plain = F.concat(F.filter(names, lambda v: F.contains(v, F.lit(" "))), F.transform(names, lambda v: F.substring_index(v, " ", -1)))
+    pattern = F.when(F.size("plain") > 0, F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join("plain", "|"), F.lit(r")(?!\p{L})"))
+                     ).otherwise(F.lit(ANY))
+    rows = (documents.select("doc_id", "text", matches.alias("titled")).withColumn("people", people).withColumn("plain", plain)
+            .withColumn("pattern", pattern).withColumn("found", F.when(F.size("plain") > 0, F.regexp_extract_all(
+                "text", F.col("pattern"), F.lit(0))).otherwise(F.col("titled"))))
+    attempt = lambda normal: F.lit(0)
     if not retries.isEmpty():
         held = (documents.select("doc_id", F.explode(F.array_distinct(matches)).alias("value"))
-                .withColumn("normal", normal_form(F.col("value"), kind_of(F.col("value")))).join(retries, "normal"))
-        by_document = stored(held.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt")))
+                .select("doc_id", F.explode(normal_forms(F.col("value"), kind_of(F.col("value")))).alias("normal")).join(retries, "normal"))
+        by_document = stored(held.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("normal", "attempt")))
                                                         .alias("attempts")), "retries-by-document")
         rows = rows.join(by_document, "doc_id", "left")
-        attempt = lambda value: F.coalesce(F.element_at("attempts", value), F.lit(0))
+        attempt = lambda normal: F.coalesce(F.element_at("attempts", normal), F.lit(0))
     # Between the matches stand the pieces of the text that stay.
-    rest = F.split("text", ANY, -1)
-    drawn = F.concat(surrogates(F.col("found"), key, attempt), F.array(F.lit("")))
+    rest = F.split("text", F.col("pattern"), -1)
+    # A plain name gets the last words of what stands for the name with its form of address.
+    whole = F.transform("found", lambda v: F.when(F.array_contains("plain", v), F.get(F.filter(
+        "people", lambda p: F.endswith(p, F.concat(F.lit(" "), v))), F.lit(0))).otherwise(v))
+    drawn = F.zip_with("found", surrogates(whole, key, attempt), lambda v, s: F.when(~F.array_contains("plain", v), s).when(
+        F.contains(v, F.lit(" ")), F.substring_index(s, " ", -2)).otherwise(F.substring_index(s, " ", -1)))
+    drawn = F.concat(drawn, F.array(F.lit("")))
     text = F.when(F.size("found") > 0, F.array_join(F.zip_with(rest, drawn, lambda a, b: F.concat(a, b)), "")).otherwise(F.col("text"))
     return rows.select("doc_id", text.alias("text"), F.greatest(F.size("found"), F.lit(0)).cast("long").alias("n_replaced"))
 

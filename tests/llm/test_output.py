@@ -111,6 +111,18 @@ def test_surrogates_keep_type_format_and_identity(spark, nothing):
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
 
 
+def test_one_person_keeps_one_name(spark):
+    # Made-up people.
+    texts = ["Mr. John Smith came. Mr Smith sat, John Smith spoke, and Smith's hat fell. Smithson stayed.",
+             "Mr. Smith and Mr John Smith", "Mr. Peter Smith", "no Smith here"]
+    rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    first, surname = rows[0]["text"].split()[1:3]
+    assert rows[0]["text"] == texts[0].replace("Smithson", "-").replace("John", first).replace("Smith", surname).replace("-", "Smithson", 1)
+    assert rows[1]["text"] == f"Mr. {surname} and Mr {first} {surname}" and {first, surname}.isdisjoint({"John", "Smith"})
+    assert rows[2]["text"].split()[2] == surname and rows[2]["text"].split()[1] not in (first, "Peter")
+    assert [r["n_replaced"] for r in rows] == [4, 2, 1, 0] and rows[3]["text"] == texts[3]
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     # More names than a first draw can tell apart.
     names = [f"Mr {a}{b}{c}" for a in "BCDFGHKLMNPRST" for b in "aeiou" for c in ("ck", "ld", "nn", "rt", "ss", "tz")]
