@@ -1,12 +1,12 @@
-"""Removing passages that an earlier document already holds, by seed and extend.
+"""Removing passages that an earlier document already holds, by shared windows of words.
 
-Seeds are winnowed anchors: of all five-word runs in a window, the one with
+Candidates come from winnowed anchors: of all five-word runs in a window, the one with
 the lowest hash.  Equal windows have equal anchors, so documents are joined on
 the few anchors that more than one of them has, and all other text is left
-alone.  Around each shared anchor the match is extended word by word in both
-directions: every window that holds the anchor is compared by a digest of its
-words, and neighbouring matches grow together to maximal repeats.  A passage
-in very many documents costs each of them a row, never a row for each pair.
+alone.  Every window with a shared anchor gets a 64-bit digest of its words, and
+windows are grouped by digest; no match is extended word by word.  A longer
+repeat is the union of its windows, all of which are found.  A passage in very
+many documents costs each of them a row for each window, never a row for each pair.
 """
 
 from __future__ import annotations
