@@ -194,9 +194,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaks = stored(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaks")
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark item, with all their columns.
+
+    A document without an id is told apart by its text.
+    """
+    # Structs are equal when their fields are, nulls included.
+    key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.md5("text")).alias("digest"))
+    leaks = find_leaks(documents.select(key.alias("doc_id"), "text"), benchmark)
+    leaks = stored(leaks.select(F.col("doc_id").alias("_leak")).distinct(), "leaks")
+    return documents.join(leaks, key == F.col("_leak"), "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
