@@ -26,7 +26,9 @@ from moatline.llm.texts import read_table, stored
 from moatline.operators.common import consecutive_ids
 
 #: Words and piece ends held before a task writes its blocks; a longer document gets a block of its own.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
+#: Numbers of a block that are worked on at once.
+WINDOW = 1_000_000
 #: Bytes of one text that are split into words at once.
 SPLIT_BYTES = 4_000_000
 #: Numbers along a tile's side, and tiles along the side of the part where dense tiles are looked for.
@@ -103,9 +105,15 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def windows(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of bounded length, as 64-bit integers; each begins with the last number of the one before."""
+    for start in range(0, max(1, len(numbers) - 1), WINDOW):
+        yield numbers[start:start + WINDOW + 1].astype(np.int64)
+
+
 def count_pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of neighbours, as ``first << 32 | second``, and their counts; 0 belongs to no pair."""
-    first, second = numbers[:-1].astype(np.int64), numbers[1:].astype(np.int64)
+    first, second = numbers[:-1], numbers[1:]
     real = (first > 0) & (second > 0)
     first, second = first[real], second[real]
     side = TILE * HEAD_TILES
@@ -127,13 +135,14 @@ def count_pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
-    """Rows (block, key, n): how often each pair of numbers occurs in each block."""
+    """Rows (block, key, n): how often each pair of numbers occurs in each window of each block."""
     def run(batches):
         for batch in batches:
             for block, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
-                keys, counts = count_pairs(np.frombuffer(numbers.as_py(), "<i4"))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)],
-                                                 names=["block", "key", "n"])
+                for window in windows(np.frombuffer(numbers.as_py(), "<i4")):
+                    keys, counts = count_pairs(window)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)],
+                                                     names=["block", "key", "n"])
 
     return blocks.select("block", "numbers").mapInArrow(run, "block long, key long, n long")
 
@@ -149,21 +158,25 @@ def keep_runs(numbers: np.ndarray) -> np.ndarray:
 def renumber(blocks: DataFrame, found: DataFrame, pairs: bool) -> DataFrame:
     """Blocks whose words (or pairs of neighbours) are replaced by their new numbers, or by 0 where they have none.
 
-    ``found`` has (block, key, number) for the keys that stay.
+    ``found`` has (block, key, number) for the keys that stay; rows may repeat.
     """
     own = found.groupBy("block").agg(F.collect_list(F.struct("key", "number")).alias("known"))
 
     def run(batches):
         for batch in batches:
             for block, numbers, known in zip(*(batch.column(i) for i in range(3))):
-                numbers = np.frombuffer(numbers.as_py(), "<i4").astype(np.int64)
                 keys, new = (known.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
                 order = np.argsort(keys)
-                keys, new = keys[order], new[order]
-                if pairs:
-                    numbers = np.where((numbers[:-1] > 0) & (numbers[1:] > 0), numbers[:-1] << 32 | numbers[1:], 0)
-                at = np.minimum(np.searchsorted(keys, numbers), len(keys) - 1)
-                kept = keep_runs(np.where(keys[at] == numbers, new[at], 0))
+                keys, new = keys[order], new[order].astype("<i4")
+                numbers, made = np.frombuffer(numbers.as_py(), "<i4"), []
+                for window in windows(numbers):
+                    if pairs:
+                        window = np.where((window[:-1] > 0) & (window[1:] > 0), window[:-1] << 32 | window[1:], 0)
+                    elif made:
+                        window = window[1:]
+                    at = np.minimum(np.searchsorted(keys, window), len(keys) - 1)
+                    made.append(np.where(keys[at] == window, new[at], 0))
+                kept = keep_runs(np.concatenate(made))
                 if len(kept):
                     yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([kept.tobytes()], pa.binary())],
                                                      names=["block", "numbers"])

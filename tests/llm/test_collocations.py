@@ -51,12 +51,15 @@ def test_no_phrases(spark):
     assert mined(spark, []) == [] and mined(spark, [("en", "too few words")]) == []
 
 
-def test_dense_and_thin_tiles_count_alike():
+def test_dense_and_thin_tiles_count_alike(monkeypatch):
     rng = np.random.default_rng(1)
     numbers = np.where(rng.random(300_000) < 0.9, rng.zipf(1.3, 300_000) % 700, rng.integers(0, 2 ** 31 - 1, 300_000)).astype("<i4")
     pairs = [(a, b) for a, b in zip(numbers.tolist(), numbers[1:].tolist()) if a and b]
-    keys, counts = collocations.count_pairs(numbers)
-    assert dict(zip(keys.tolist(), counts.tolist())) == {a << 32 | b: n for (a, b), n in Counter(pairs).items()}
+    found = Counter()
+    monkeypatch.setattr(collocations, "WINDOW", 170_000)
+    for window in collocations.windows(numbers):
+        found.update(dict(zip(*(a.tolist() for a in collocations.count_pairs(window)))))
+    assert found == {a << 32 | b: n for (a, b), n in Counter(pairs).items()}
 
 
 def test_long_texts_are_split_between_words(monkeypatch):
