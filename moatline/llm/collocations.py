@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moatline.llm.texts import read_table, stored
-from moatline.operators.common import consecutive_ids
 
 #: Words and piece ends held before a task writes its blocks; a longer document gets a block of its own.
 BLOCK_WORDS = 2_000_000
@@ -185,34 +184,43 @@ def renumber(blocks: DataFrame, found: DataFrame, pairs: bool) -> DataFrame:
                   .mapInArrow(run, "block long, numbers binary"), "phrase-blocks")
 
 
-def frequent_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Numbered frequent words, all words' count per language, and each block's words by place."""
-    places = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
+def frequent_keys(in_blocks: DataFrame, keys: list[str], least: int, buckets: int) -> DataFrame:
+    """The rows of ``in_blocks`` whose key occurs ``least`` times or more in all, with this count ``a`` and a ``number``.
+
+    Keys are dealt to buckets by hash and ranked by falling count in each;
+    taking turns through the buckets numbers them by frequency overall.  So
+    one shuffle counts, ranks and tells each block its numbers.
+    """
+    dealt = in_blocks.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))).repartition("bucket")
+    counted = dealt.withColumn("a", F.sum("n").over(Window.partitionBy("bucket", *keys))).filter(F.col("a") >= least)
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy(F.desc("a"), *keys)).cast("long")
+    number = (rank - 1) * buckets + F.col("bucket") + 1
+    return stored(counted.withColumn("number", F.when(number < 1 << 31, number).otherwise(
+        F.raise_error(F.lit("too many frequent phrases of one length")).cast("long"))).drop("bucket", "n"), "frequent")
+
+
+def words_in_blocks(blocks: DataFrame) -> DataFrame:
+    """Each block's distinct words: (block, lang, word, n), with the word's number in the block as ``key``."""
+    places = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
+    return places.filter("w.counts > 0").select(
         "block", "lang", (F.col("place") + 1).cast("long").alias("key"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    places = places.filter("n > 0")
-    counts = places.groupBy("lang", "word").agg(F.sum("n").alias("a"))
-    ranked = consecutive_ids(counts.filter(F.col("a") >= least).withColumn("falling", -F.col("a")),
-                             ["falling", "lang", "word"], name="number").drop("falling")
-    return ranked, counts.groupBy("lang").agg(F.sum("a").alias("n")), places
 
 
-def longer_phrases(blocks: DataFrame, shorter: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+def longer_phrases(blocks: DataFrame, shorter: DataFrame, least: int, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases one word longer than ``shorter``, and the blocks renumbered by them.
 
     A phrase carries the counts of all its beginnings and of all its ends, by
     length, which its two overlapping parts hand on.
     """
-    in_blocks = pair_counts(blocks)
-    counts = in_blocks.groupBy("key").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
-    ranked = consecutive_ids(counts.withColumn("falling", -F.col("a")), ["falling", "key"], name="number").drop("falling")
-    ranked = stored(ranked, "ranked-phrases")
+    frequent = frequent_keys(pair_counts(blocks), ["key"], least, buckets)
     first = shorter.select(F.col("number").alias("left"), "lang", "words", "starts")
     second = shorter.select(F.col("number").alias("right"), F.slice("words", -1, 1).alias("last_word"), "ends")
-    phrases = (ranked.withColumns({"left": F.shiftright("key", 32), "right": F.col("key").bitwiseAND(F.lit((1 << 32) - 1))})
+    phrases = (frequent.select("key", "number", "a").distinct()
+               .withColumns({"left": F.shiftright("key", 32), "right": F.col("key").bitwiseAND(F.lit((1 << 32) - 1))})
                .join(first, "left").join(second, "right")
                .select("number", "lang", F.concat("words", "last_word").alias("words"), "a", "left", "right",
                        F.concat("starts", F.array("a")).alias("starts"), F.concat("ends", F.array("a")).alias("ends")))
-    return stored(phrases, "phrases"), renumber(blocks, in_blocks.join(ranked, "key").select("block", "key", "number"), pairs=True)
+    return stored(phrases, "phrases"), renumber(blocks, frequent, pairs=True)
 
 
 def weakest_cut(words: int) -> Column:
@@ -245,14 +253,15 @@ def mine_phrases(df: DataFrame, text_col: str, lang_col: str, longest: int = 5,
     texts = df.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     blocks = stored(texts.mapInArrow(word_blocks, "lang string, words array<string>, counts array<long>, codes binary")
                     .withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    ranked, totals, places = frequent_words(blocks, least)
-    ranked, totals = stored(ranked, "ranked-words"), stored(totals, "word-totals")
-    phrases = ranked.select("number", "lang", F.array("word").alias("words"), "a", F.array("a").alias("starts"), F.array("a").alias("ends"))
-    numbered = renumber(blocks.withColumnRenamed("codes", "numbers"),
-                        places.join(ranked, ["lang", "word"]).select("block", "key", "number"), pairs=False)
+    totals = stored(blocks.groupBy("lang").agg(F.sum(F.expr("aggregate(counts, 0L, (total, n) -> total + n)")).alias("n")), "word-totals")
+    buckets = max(64, blocks.count())
+    frequent = frequent_keys(words_in_blocks(blocks), ["lang", "word"], least, buckets)
+    phrases = frequent.select("number", "lang", "word", "a").distinct().select(
+        "number", "lang", F.array("word").alias("words"), "a", F.array("a").alias("starts"), F.array("a").alias("ends"))
+    numbered = renumber(blocks.withColumnRenamed("codes", "numbers"), frequent, pairs=False)
     levels = []
     for _ in range(2, longest + 1):
-        phrases, numbered = longer_phrases(numbered, phrases, least)
+        phrases, numbered = longer_phrases(numbered, phrases, least, buckets)
         levels.append(phrases)
     scored = []
     for words, (level, longer) in enumerate(zip(levels, [*levels[1:], None]), start=2):
