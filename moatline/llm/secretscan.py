@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from heapq import nsmallest
 from math import log, sqrt
 
@@ -34,6 +35,8 @@ RUN = re.compile("[A-Za-z0-9+/_.=-]{16,}")
 KINDS = ("assign", "access", "hex", "format")
 #: Distinct strings of each kind from which formats are learned.
 SAMPLE_STRINGS = 4_000
+#: Longer strings teach no format; they are still scored.
+LONGEST_TAUGHT = 1_000
 #: Least mean log-likelihood ratio per character from which a string has a secret's format.
 MIN_RATIO = 0.5
 #: Confidence of the compatibility test, and the chance left for a class never seen in a state.
@@ -141,13 +144,23 @@ def likelihood(string: str, automaton: Automaton) -> float:
     return total / (len(string) + 1)
 
 
+def untouched(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """Candidate strings that share no character with any of ``spans``, in one walk along both."""
+    places, at, reach = sorted((a, b) for _, a, b in spans), 0, 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(places) and places[at][0] < m.end():
+            reach = max(reach, places[at][1])
+            at += 1
+        if reach <= m.start():
+            yield m
+
+
 def labelled_strings(text: str) -> set[tuple[str, str]]:
-    """The kind and the first characters of each secret that the patterns find, and of each other long string."""
+    """The kind and the text of each secret that the patterns find, and of each other long string."""
     spans = base_spans(text)
     found = {(k, ASSIGNED.match(text, a)[2] if k == "assign" else text[a:b]) for k, a, b in spans}
-    found |= {("ordinary", m[0]) for m in CANDIDATE.finditer(text)
-              if not any(a < m.end() and m.start() < b for _, a, b in spans)}
-    return {(k, s[:200]) for k, s in found}
+    found |= {("ordinary", m[0]) for m in untouched(text, spans)}
+    return {(k, s) for k, s in found if len(s) <= LONGEST_TAUGHT}
 
 
 def learn_formats(documents: DataFrame) -> list[Automaton]:
@@ -188,11 +201,9 @@ def all_spans(text: str | None, formats: list[Automaton]) -> list[Span]:
     if not text:
         return []
     spans = base_spans(text)
-    for m in CANDIDATE.finditer(text) if formats else ():
-        if not any(a < m.end() and m.start() < b for k, a, b in spans if k != "format"):
-            if max(likelihood(m[0], f) for f in formats[1:]) - likelihood(m[0], formats[0]) >= MIN_RATIO:
-                spans.append(("format", *m.span()))
-    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+    scored = [("format", *m.span()) for m in (untouched(text, spans) if formats else ())
+              if max(likelihood(m[0], f) for f in formats[1:]) - likelihood(m[0], formats[0]) >= MIN_RATIO]
+    return sorted(spans + scored, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def secret_spans(text: Column, formats: list[Automaton]) -> Column:

@@ -16,6 +16,7 @@ import json
 import math
 import os
 import unicodedata
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,13 @@ from pyspark.sql import functions as F
 
 from moatline.llm.texts import map_texts, read_table, words
 
-#: Words and chunks remembered by a task; beyond it they are encoded afresh.
-REMEMBERED = 800_000
+#: Bytes of encoded chunks that a task remembers, and tested pairs of tokens that a worker remembers.
+REMEMBERED_BYTES = 100_000_000
+REMEMBERED_PAIRS = 300_000
+#: Longer chunks are encoded anew each time.
+REMEMBERED_CHUNK = 64
+#: What a remembered chunk takes besides its text and ids.
+ENTRY_BYTES = 170
 
 
 def byte_letters() -> list[str]:
@@ -104,7 +110,7 @@ class Merges:
                     i += 1
                 else:
                     j += 1
-            if len(self.fits) > 2_000_000:
+            if len(self.fits) >= REMEMBERED_PAIRS:
                 self.fits.clear()
             self.fits[first, second] = known
         return known
@@ -166,7 +172,11 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.names = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
+        self.forget()
+
+    def forget(self) -> None:
         self.chunks: dict[bytes, bytes] = {}
+        self.held = 0
 
     def parts(self, chunk: bytes) -> list[str]:
         """The words of a chunk of text, as byte letters."""
@@ -181,20 +191,25 @@ class WordTokenizer:
         parts = {c: self.parts(c) for c in chunks}
         coded = walk_trie(list({p for ps in parts.values() for p in ps}), self.merges)
         for chunk, ps in parts.items():
-            self.chunks[chunk] = b"".join([coded[p] for p in ps])
+            self.chunks[chunk] = ids = b"".join([coded[p] for p in ps])
+            self.held += ENTRY_BYTES + len(chunk) + len(ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
-        if len(self.chunks) > REMEMBERED:
-            self.chunks.clear()
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
         pieces = [self.special_split.split(t) if t and self.special_split and self.special_split.search(t) else [t]
                   for t in texts]
         rows = [[words(p) if i % 2 == 0 else p for i, p in enumerate(ps)] for ps in pieces]
         new = {c for row in rows for ws in row if isinstance(ws, list) for c in ws}.difference(self.chunks)
         self.learn(new)
         get = self.chunks.__getitem__
-        return [b"".join([b"".join(map(get, ws)) if isinstance(ws, list)
-                          else np.array([self.special[ws]], dtype="<i4").tobytes() for ws in row]) for row in rows]
+        coded = [b"".join([b"".join(map(get, ws)) if isinstance(ws, list)
+                           else np.array([self.special[ws]], dtype="<i4").tobytes() for ws in row]) for row in rows]
+        for chunk in new:
+            if len(chunk) > REMEMBERED_CHUNK:
+                self.held -= ENTRY_BYTES + len(chunk) + len(self.chunks.pop(chunk))
+        return coded
 
     def decode(self, ids: np.ndarray) -> str:
         """Token names joined by spaces, as files without a decoder define it."""
@@ -202,11 +217,18 @@ class WordTokenizer:
 
 
 @functools.cache
-def load_tokenizer(path: str) -> WordTokenizer:
+def read_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, read once by each Python worker."""
     return WordTokenizer(path)
 
 
+def task_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer with a memory for chunks of its own, which goes when the task ends."""
+    tokenizer = copy(read_tokenizer(path))
+    tokenizer.forget()
+    return tokenizer
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The tokenizer file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -220,7 +242,7 @@ def id_lists(coded: list[bytes]) -> pa.ListArray:
 def encode_ids(df: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
     """``id_col`` and ``token_ids array<int>`` of every row; null and empty texts have no tokens."""
     def make():
-        tokenizer = load_tokenizer(path)
+        tokenizer = task_tokenizer(path)
         return lambda texts: {"token_ids": id_lists(tokenizer.encode(texts))}
 
     return map_texts(df, [id_col], text_col, "token_ids array<int>", make)
@@ -229,7 +251,7 @@ def encode_ids(df: DataFrame, id_col: str, text_col: str, path: str) -> DataFram
 def encode_decode(df: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
     """Like :func:`encode_ids`, with the text ``decoded`` from the ids again."""
     def make():
-        tokenizer = load_tokenizer(path)
+        tokenizer = task_tokenizer(path)
 
         def run(texts):
             coded = tokenizer.encode(texts)

@@ -128,3 +128,20 @@ def test_clashing_surrogates_are_drawn_again(spark):
     names = [f"Mr {a}{b}{c}" for a in "BCDFGHKLMNPRST" for b in "aeiou" for c in ("ck", "ld", "nn", "rt", "ss", "tz")]
     rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(names)), "doc_id long, text string"), "key").collect()
     assert len({r["text"] for r in rows}) == len(names) and not {r["text"] for r in rows} & set(names)
+
+
+def test_a_host_of_very_many_parts_is_replaced(spark):
+    # A made-up address.
+    text = "write to x@a" + ".a" * 300_000 + " today"
+    row = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    assert row["n_replaced"] == 1 and row["text"].endswith(" today") and "x@a.a" not in row["text"]
+
+
+def test_remembered_words_are_bounded(odd_texts, monkeypatch):
+    own, library = wordpieces.WordTokenizer(path("word_bpe_49k.json")), Tokenizer.from_file(path("word_bpe_49k.json"))
+    monkeypatch.setattr(wordpieces, "REMEMBERED_BYTES", 5_000)
+    for text in [*odd_texts, *(" ".join(f"w{i}x{k}" for i in range(20)) for k in range(20))]:
+        ids = np.frombuffer(own.encode([text])[0], "<i4")
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
+        assert all(len(c) <= wordpieces.REMEMBERED_CHUNK for c in own.chunks)
+    assert len(own.chunks) < 100
