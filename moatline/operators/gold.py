@@ -164,6 +164,32 @@ def watchlist(cands: DataFrame, profiles: DataFrame, min_margin: float = 0.25) -
                     "quality_score"))
 
 
+def watchlist_rejections(cands: DataFrame, merged: DataFrame, profiles: DataFrame, min_margin: float = 0.25) -> DataFrame:
+    """Every company with the tests that keep it off the watchlist; those on it have no reason.
+
+    A company without a valued year has the one reason ``statements`` in
+    place of all that need such a year.
+    """
+    tickers = merged.select("ticker").unionByName(profiles.select("ticker")).filter(F.col("ticker").isNotNull()).distinct()
+    rows = (tickers.join(cands.withColumn("valued", F.lit(True)), "ticker", "left")
+            .join(profiles.select("ticker", "is_etf", "is_actively_trading"), "ticker", "left"))
+    of_year = [
+        ("currency", F.col("currency_mismatch")),
+        ("cash_flow", F.col("fcf").isNull() | (F.col("fcf") <= 0)),
+        ("net_debt", F.col("net_debt").isNull()),
+        ("shares", F.col("shares").isNull() | (F.col("shares") <= 0)),
+        ("value", F.col("value_per_share") <= 0),
+        ("price", F.col("price").isNull()),
+        ("margin", F.col("margin_of_safety") < min_margin),
+        ("quality", ~F.coalesce("passes", F.lit(False)))]
+    valued = F.col("valued").isNotNull()
+    tests = [("statements", ~valued), *[(name, valued & test) for name, test in of_year],
+             ("fund", ~F.coalesce(~F.col("is_etf"), F.lit(False))),
+             ("inactive", ~F.coalesce("is_actively_trading", F.lit(False)))]
+    reasons = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in tests]), lambda r: r.isNotNull())
+    return rows.select("ticker", (F.size(reasons) == 0).alias("on_watchlist"), reasons.alias("reasons"))
+
+
 GRID_G = (0.00, 0.025, 0.05, 0.075, 0.10)
 GRID_R = (0.08, 0.09, 0.10, 0.11, 0.12)
 

@@ -10,6 +10,7 @@ order, so results do not depend on row order or partitioning.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,6 +114,18 @@ def latest_ratios_ttm(df: DataFrame, as_of=None) -> DataFrame:
     return latest_per_key(cleaned, ["ticker"], _latest_order(RATIO_COLUMNS, ["ticker"]))
 
 
+def latest_at_dates(df: DataFrame, columns: list[str], key: list[str], dates: list[date]) -> DataFrame:
+    """The rows that were the latest fetch of their key at each of ``dates``, with that date as ``as_of``.
+
+    ``df`` is cleaned.  A row is the latest from its fetch date until the
+    next fetch of the key, so one pass over the history serves all dates.
+    """
+    newer = F.lag("fmp_fetch_date").over(Window.partitionBy(*key).orderBy(*_latest_order(columns, key)))
+    days = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+    in_force = F.filter(days, lambda d: (d >= F.col("fmp_fetch_date")) & (F.col("_newer").isNull() | (d < F.col("_newer"))))
+    return df.select(*columns).withColumn("_newer", newer).withColumn("as_of", F.explode(in_force)).drop("_newer")
+
+
 # --------------------------------------------------------------------------- merge
 
 MERGED_COLUMNS = ["ticker", "fiscal_year", "period", "revenue", "gross_profit", "operating_income",
@@ -131,23 +144,25 @@ def _one_per_year(latest: DataFrame) -> DataFrame:
 
 
 def merged_financials(income: DataFrame, balance: DataFrame, cashflow: DataFrame,
-                      profiles: DataFrame, ratios: DataFrame) -> DataFrame:
+                      profiles: DataFrame, ratios: DataFrame, year_ends: bool = False) -> DataFrame:
     """One row per (ticker, fiscal_year, period) found in any statement, with profile and ratios.
 
     Inputs are the ``latest_*`` tables.  The three statements are stacked
     into one table and grouped on the year key (one shuffle instead of two
     full outer joins); each value column comes from exactly one statement, so
-    ``max`` picks it.  Profile and ratio columns are joined on ticker.
+    ``max`` picks it.  Profile and ratio columns are joined on ticker.  With
+    ``year_ends`` the rows also carry ``year_end``, the statement date of the
+    income, balance or cash-flow row (the first that has one).
     """
     inc = _one_per_year(income).select(
         *YEAR_KEY, "revenue", "gross_profit", "operating_income", "net_income", "eps",
-        "weighted_avg_shares_diluted", F.col("reported_currency").alias("_cur_inc"))
+        "weighted_avg_shares_diluted", F.col("reported_currency").alias("_cur_inc"), F.col("statement_date").alias("_end_inc"))
     bal = _one_per_year(balance).select(
         *YEAR_KEY, "cash_and_short_term_investments", "total_assets", "total_debt", "net_debt",
-        "total_equity", F.col("reported_currency").alias("_cur_bal"))
+        "total_equity", F.col("reported_currency").alias("_cur_bal"), F.col("statement_date").alias("_end_bal"))
     cfs = _one_per_year(cashflow).select(
         *YEAR_KEY, "operating_cash_flow", "capital_expenditure", "free_cash_flow",
-        F.col("reported_currency").alias("_cur_cf"))
+        F.col("reported_currency").alias("_cur_cf"), F.col("statement_date").alias("_end_cf"))
     stacked = inc.unionByName(bal, allowMissingColumns=True).unionByName(cfs, allowMissingColumns=True)
     value_cols = [c for c in stacked.columns if c not in YEAR_KEY]
     years = stacked.groupBy(*YEAR_KEY).agg(*[F.max(c).alias(c) for c in value_cols])
@@ -161,8 +176,10 @@ def merged_financials(income: DataFrame, balance: DataFrame, cashflow: DataFrame
     derived = {
         "reported_currency": F.coalesce("_cur_inc", "_cur_bal", "_cur_cf"),
         "currency_mismatch": reduce(lambda a, b: a | b, differs),
+        "year_end": F.coalesce("_end_inc", "_end_bal", "_end_cf"),
     }
-    return joined.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in MERGED_COLUMNS])
+    wanted = [*MERGED_COLUMNS, "year_end"] if year_ends else MERGED_COLUMNS
+    return joined.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in wanted])
 
 
 # --------------------------------------------------------------------------- derived

@@ -909,3 +909,72 @@ LAND_BRONZE = " UNION ALL ".join(
     + ["SELECT 'api_run_log', (SELECT count(DISTINCT response_id) FROM api_responses), 0"])
 
 ORACLE_SQL["land_bronze"] = LAND_BRONZE
+
+
+# --------------------------------------------------------------------------- prices
+
+CLOSES_CTE = f"""one_close AS (SELECT {_norm('ticker')} AS ticker, price_date, close, load_ts FROM daily_prices
+  WHERE {_norm('ticker')} IS NOT NULL AND close > 0
+  QUALIFY row_number() OVER (PARTITION BY {_norm('ticker')}, price_date ORDER BY load_ts DESC, close) = 1),
+closes AS (SELECT *, CAST(close AS DOUBLE) / CAST(lag(close) OVER (PARTITION BY ticker ORDER BY price_date) AS DOUBLE) - 1
+  AS daily_return FROM one_close)"""
+
+DAILY_CLOSES = f"WITH {CLOSES_CTE} SELECT * FROM closes"
+
+_YEAR_ENDS_CTE = f"""years AS (SELECT m.*, {_value('m.free_cash_flow', 'm.net_debt', 'm.weighted_avg_shares_diluted')} AS value_per_share,
+    coalesce(inc.statement_date, bal.statement_date, cfs.statement_date) AS year_end
+  FROM merged m
+  LEFT JOIN inc ON inc.ticker = m.ticker AND inc.fiscal_year = m.fiscal_year AND inc.period = m.period
+  LEFT JOIN bal ON bal.ticker = m.ticker AND bal.fiscal_year = m.fiscal_year AND bal.period = m.period
+  LEFT JOIN cfs ON cfs.ticker = m.ticker AND cfs.fiscal_year = m.fiscal_year AND cfs.period = m.period
+  WHERE m.period = 'FY')"""
+
+VALUATION_HISTORY = f"""WITH {MERGED_CTE}, {CLOSES_CTE}, {_YEAR_ENDS_CTE},
+priced AS (SELECT y.ticker, fiscal_year, value_per_share, year_end,
+    CASE WHEN year_end - price_date <= 365 THEN price_date END AS price_date,
+    CASE WHEN year_end - price_date <= 365 THEN CAST(close AS DOUBLE) END AS price
+  FROM years y ASOF LEFT JOIN closes c ON y.ticker = c.ticker AND y.year_end >= c.price_date)
+SELECT *, CASE WHEN value_per_share > 0 THEN (value_per_share - price) / value_per_share END AS margin_of_safety FROM priced"""
+
+MEMBER_INDEX_RETURNS = f"""WITH {_ROWS_CTE}, {_MEMBER_ROWS}, {CLOSES_CTE},
+held AS (SELECT DISTINCT d, ticker FROM mrows WHERE ticker IS NOT NULL),
+days AS (SELECT price_date, (SELECT max(d) FROM held WHERE d < price_date) AS d FROM (SELECT DISTINCT price_date FROM closes)),
+daily AS (SELECT price_date, count(*) AS members, avg(daily_return) AS index_return
+  FROM closes JOIN days USING (price_date) JOIN held USING (d, ticker) WHERE daily_return IS NOT NULL GROUP BY price_date)
+SELECT *, 100 * product(1 + index_return) OVER (ORDER BY price_date) AS index_level FROM daily"""
+
+VALUATION_BANDS = f"""WITH {MERGED_CTE}, {CLOSES_CTE}, {_YEAR_ENDS_CTE},
+results AS (SELECT ticker, year_end, eps, currency_mismatch FROM years WHERE year_end IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, year_end ORDER BY fiscal_year DESC) = 1),
+pes AS (SELECT c.ticker, price_date, CAST(close AS DOUBLE) / CAST(eps AS DOUBLE) AS pe
+  FROM closes c ASOF JOIN results r ON c.ticker = r.ticker AND c.price_date >= r.year_end
+  WHERE eps > 0 AND NOT currency_mismatch),
+latest AS (SELECT ticker, max(price_date) AS pe_date, arg_max(pe, price_date) AS last_pe FROM pes GROUP BY ticker)
+SELECT ticker, count(*) AS days, any_value(pe_date) AS pe_date, any_value(last_pe) AS pe, quantile_cont(pe, 0.1) AS pe_low,
+  quantile_cont(pe, 0.5) AS pe_median, quantile_cont(pe, 0.9) AS pe_high, avg(CASE WHEN pe < last_pe THEN 1.0 ELSE 0.0 END) AS cheaper_share
+FROM pes JOIN latest USING (ticker) GROUP BY ticker"""
+
+WATCHLIST_REJECTIONS = f"""WITH {MERGED_CTE}, {CANDIDATES_CTE}, {WATCHLIST_CTE},
+everyone AS (SELECT ticker FROM merged UNION SELECT ticker FROM prof)
+SELECT e.ticker, e.ticker IN (SELECT ticker FROM watch) AS on_watchlist, list_filter([
+  CASE WHEN d.ticker IS NULL THEN 'statements' END,
+  CASE WHEN d.currency_mismatch THEN 'currency' END,
+  CASE WHEN d.ticker IS NOT NULL AND coalesce(d.fcf, 0) <= 0 THEN 'cash_flow' END,
+  CASE WHEN d.ticker IS NOT NULL AND d.net_debt IS NULL THEN 'net_debt' END,
+  CASE WHEN d.ticker IS NOT NULL AND coalesce(d.shares, 0) <= 0 THEN 'shares' END,
+  CASE WHEN d.value_per_share <= 0 THEN 'value' END,
+  CASE WHEN d.ticker IS NOT NULL AND d.price IS NULL THEN 'price' END,
+  CASE WHEN c.margin_of_safety < 0.25 THEN 'margin' END,
+  CASE WHEN d.ticker IS NOT NULL AND NOT coalesce(c.passes, false) THEN 'quality' END,
+  CASE WHEN coalesce(p.is_etf, true) THEN 'fund' END,
+  CASE WHEN NOT coalesce(p.is_actively_trading, false) THEN 'inactive' END], lambda x: x IS NOT NULL) AS reasons
+FROM everyone e LEFT JOIN dcf d ON d.ticker = e.ticker LEFT JOIN cand c ON c.ticker = e.ticker LEFT JOIN prof p ON p.ticker = e.ticker
+WHERE e.ticker IS NOT NULL"""
+
+ORACLE_SQL.update({
+    "daily_closes": DAILY_CLOSES,
+    "valuation_history": VALUATION_HISTORY,
+    "member_index_returns": MEMBER_INDEX_RETURNS,
+    "valuation_bands": VALUATION_BANDS,
+    "watchlist_rejections": WATCHLIST_REJECTIONS,
+})

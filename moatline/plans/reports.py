@@ -250,6 +250,12 @@ def watchlist(spark: SparkSession, data_dir: str, min_margin: float = 0.25) -> D
     return G.watchlist(g.candidates, g.profiles, min_margin)
 
 
+def watchlist_rejections(spark: SparkSession, data_dir: str, min_margin: float = 0.25) -> DataFrame:
+    """Why each company is not on the watchlist."""
+    g = Gold(spark, data_dir)
+    return G.watchlist_rejections(g.candidates, g.merged, g.profiles, min_margin)
+
+
 def dcf_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.dcf_sensitivity_grid(Gold(spark, data_dir).dcf)
 

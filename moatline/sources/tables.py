@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = (
     "listing_pages", "ticker_lists", "api_responses", "profiles", "income_statements",
-    "balance_sheets", "cashflow_statements", "ratios_ttm",
+    "balance_sheets", "cashflow_statements", "ratios_ttm", "daily_prices",
 )
 
 STATEMENT_TABLES = ("income_statements", "balance_sheets", "cashflow_statements")
