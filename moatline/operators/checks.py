@@ -6,8 +6,9 @@ data rows are never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, VarcharType
 
 
 class CheckFailed(RuntimeError):
@@ -96,8 +97,28 @@ def reconcile_load(stored: DataFrame, expected: int, table: str = "table") -> in
     return actual
 
 
-def conform_schema(df: DataFrame, limits: dict[str, int], not_null: tuple[str, ...] = ()) -> DataFrame:
-    """Add a ``violations`` array: over-long text and nulls in required columns."""
-    checks = [F.when(F.length(c) > n, F.lit(f"{c} longer than {n}")) for c, n in limits.items()]
-    checks += [F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in not_null]
-    return df.withColumn("violations", F.filter(F.array(*checks), lambda v: v.isNotNull()))
+def conform_schema(df: DataFrame, declared: StructType, key: list[str] | None = None) -> DataFrame:
+    """``df`` in the declared columns and types, with the ``broken_columns`` of each row.
+
+    A column is broken where its text is longer than declared (in characters,
+    as stored), its value does not fit the declared type, or it is null
+    though a value is required.  With ``key``, every row of a repeated key
+    breaks the key's columns.  Declared columns that ``df`` lacks are null.
+    Nothing is dropped: the caller keeps rows without broken columns and
+    stores or refuses the rest.
+    """
+    values, broken = {}, []
+    for field in declared:
+        given = F.col(field.name) if field.name in df.columns else F.lit(None)
+        text = isinstance(field.dataType, (StringType, VarcharType))
+        value = given.cast("string") if text else given.try_cast(field.dataType)
+        wrong = value.isNull() if not field.nullable else given.isNotNull() & value.isNull()
+        if isinstance(field.dataType, VarcharType):
+            wrong = wrong | F.coalesce(F.length(value) > field.dataType.length, F.lit(False))
+        values[field.name] = value.alias(field.name)
+        broken.append(F.when(wrong, F.lit(field.name)))
+    if key:
+        repeated = F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1
+        broken += [F.when(repeated, F.lit(k)) for k in key]
+    named = F.array_distinct(F.filter(F.array(*broken), lambda c: c.isNotNull()))
+    return df.select(*values.values(), named.alias("broken_columns"))

@@ -978,3 +978,23 @@ ORACLE_SQL.update({
     "valuation_bands": VALUATION_BANDS,
     "watchlist_rejections": WATCHLIST_REJECTIONS,
 })
+
+
+# --------------------------------------------------------------------------- warehouse
+
+_TEXT_LIMITS = {
+    "profile": ("profiles", {"ticker": 20, "currency": 50, "country": 100, "company_name": 255, "sector": 255, "industry": 255,
+                             "ceo": 255, "website": 500}),
+    **{table: (source, {"ticker": 20, "fiscal_year": 20, "period": 20, "reported_currency": 20}) for table, source in (
+        ("income_statement", "income_statements"), ("balance_sheet", "balance_sheets"), ("cashflow", "cashflow_statements"))},
+    "ratios_ttm": ("ratios_ttm", {"ticker": 20}),
+}
+
+RESET_WAREHOUSE = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS source_rows, count(*) FILTER (ok) AS loaded, count(*) FILTER (NOT ok) AS rejected, "
+    "count(DISTINCT ticker) FILTER (ok) AS tickers, min(fmp_fetch_date) FILTER (ok) AS first_fetch, "
+    "max(fmp_fetch_date) FILTER (ok) AS last_fetch "
+    f"FROM (SELECT *, {' AND '.join(f'coalesce(length({c}), 0) <= {n}' for c, n in limits.items())} AS ok FROM {source})"
+    for table, (source, limits) in _TEXT_LIMITS.items())
+
+ORACLE_SQL["reset_warehouse"] = RESET_WAREHOUSE

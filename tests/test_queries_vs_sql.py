@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import diff_rows, duck_rows, duckdb_over, spark_rows
-from moatline.plans import jobs, markets, reports
+from moatline.plans import jobs, markets, reports, warehouse
 from moatline.plans.oracle import ORACLE_SQL
 from moatline.streaming import responses as streams
 
@@ -18,7 +18,7 @@ TOLERANCE = {"approx_distinct_tickers_daily": 0.05}
 
 
 def query_function(name):
-    for module in (reports, jobs, markets, streams):
+    for module in (reports, jobs, markets, warehouse, streams):
         if hasattr(module, name):
             return getattr(module, name)
     if name == "company_snapshot":

@@ -40,7 +40,7 @@ def test_provision_ensure_then_reset(spark):
     provision_tables(spark, root, prefix="t1_")
     assert spark.table("t1_bronze.sp500_tickers").count() == 1
     provision_tables(spark, root, mode="reset", prefix="t1_")
-    assert spark.table("t1_bronze.profile").columns[0] == "ticker"
+    assert spark.table("t1_bronze.sp500_tickers").count() == 0
 
 
 def test_fetch_keeps_going_after_transport_errors(spark):
