@@ -1,10 +1,10 @@
 """Whole jobs: read inputs, transform, write tables, and return what was stored.
 
-Every job takes a ``Catalog`` (a root folder of versioned and append-only
-tables).  The ``(spark, data_dir)`` wrappers keep their tables in the folder
+Every job takes a ``Catalog`` (a root folder and the names of its replaced and
+append-only tables).  The ``(spark, data_dir)`` wrappers keep their tables in the folder
 ``root``, so that later runs append and merge; without it they use a fresh
-catalog under the session's shared folder.  Replaced tables are staged, checked and then
-published with one manifest; append tables are written idempotently, so a
+catalog under the session's shared folder.  Replaced tables are written, checked and then
+published by name; append tables are written idempotently, so a
 rerun over the same input adds nothing.
 """
 
@@ -22,6 +22,7 @@ from moatline.operators import silver as S
 from moatline.operators import snapshot as N
 from moatline.plans.reports import Gold
 from moatline.plans.storage import Catalog
+from moatline.plans.warehouse import provision_tables
 from moatline.session import run_dir
 from moatline.sources.files import export_csv
 from moatline.sources.tables import Tables
@@ -170,6 +171,7 @@ def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
     every table derived from them, so an interrupted run is simply repeated.
     """
     spark = responses.sparkSession
+    provision_tables(spark, catalog.root, prefix=catalog.prefix)
     archive = "bronze/raw_responses"
     new = responses
     if catalog.exists(archive):
@@ -188,6 +190,8 @@ def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
         catalog.append_new(raw, archive, key=["response_id"], partition_by=["fetch_date"])
     raw.unpersist()
     new.unpersist()
+    for name in (*LANDERS, "api_run_log"):
+        catalog.recover(f"bronze/{name}")
     summary = [("raw_responses", raw_rows, 0)] + counts + [("api_run_log", log_rows, 0)]
     return spark.createDataFrame(summary, "table_name string, landed bigint, quarantined bigint")
 
@@ -290,6 +294,7 @@ def run_member_load(catalog: Catalog, pages: DataFrame, snapshot_date=None, run_
     Fails on an empty result or a null ticker, before anything is published,
     so the previously published member table stays readable.
     """
+    provision_tables(catalog.spark, catalog.root, prefix=catalog.prefix)
     out = M.load_index_members(pages, snapshot_date, run_ts)
     members = out["members"].persist()
     expected = C.check_not_empty_not_null(members, "ticker")

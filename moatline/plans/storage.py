@@ -1,12 +1,10 @@
-"""Table storage for jobs: staged versions, atomic publication, idempotent appends.
+"""Tables of jobs in Spark's catalog: replaced tables behind views, and idempotent appends.
 
-Parquet has no transactions, so replaced tables are never overwritten in
-place.  A job writes each new table version to its own folder, checks it, and
-then publishes by writing one small manifest that maps table names to version
-folders.  Readers use the latest manifest, so a failed job leaves the previous
-tables readable, and several tables published by one manifest change together
-or not at all.  Manifests are written with the DataFrame writer, whose commit
-protocol makes a folder visible only when its job succeeded.
+Parquet has no transactions, so a replaced table is never overwritten in
+place.  A job writes the new rows to a folder of their own, checks them, and
+then points the table's view at that folder.  Readers see the old rows until
+then, and a job that fails leaves them as they were.  A job that replaces
+several tables publishes them after the last one is written.
 
 Append-only tables (bronze, raw archive, run log) are partitioned by fetch
 date.  :meth:`Catalog.append_new` appends only rows whose key is not stored
@@ -15,9 +13,8 @@ yet, so a rerun, a retried task or a replayed stream batch adds nothing twice.
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
+from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,25 +22,38 @@ from pyspark.sql.utils import AnalysisException
 
 from moatline.operators.checks import reconcile_load
 
-MANIFESTS = "_manifests"
-
-
-def _new_id() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
 
 class Catalog:
-    """Versioned tables under one root folder (a shared folder on a cluster)."""
+    """The tables of one warehouse: files under ``root``, names in Spark's catalog.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Table ``silver/fundamentals`` is ``<prefix>silver.fundamentals`` in SQL.
+    Without a ``prefix``, a digest of ``root`` keeps apart the warehouses that
+    share a catalog.  Names of replaced tables last as long as the catalog:
+    across sessions with a persistent one, else until the session ends.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = f"w{crc32(self.root.encode()):08x}_" if prefix is None else prefix
+
+    def name(self, table: str) -> str:
+        """The SQL name of a table."""
+        layer, _, rest = table.partition("/")
+        return f"{self.prefix}{layer}.{rest.replace('/', '_').replace('-', '_')}"
+
+    def _location(self, table: str) -> str | None:
+        """The folder of a declared table; None for a view or an unknown name."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            return None
+        about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()}
+        return None if about.get("Type") == "VIEW" else about["Location"]
 
     # -- replaced tables --------------------------------------------------------------
 
     def stage(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-        """Write a new, unpublished version of ``table`` and return its folder."""
-        path = f"{self.root}/{table}/v-{_new_id()}"
+        """Write the rows of a new, unpublished version of ``table`` and return their folder."""
+        path = f"{self.root}/{table}/version-{uuid4().hex}"
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
@@ -52,26 +62,19 @@ class Catalog:
         writer.parquet(path)
         return path
 
-    def manifest(self) -> dict[str, str]:
-        """The published table -> folder mapping (empty before the first publish)."""
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/{MANIFESTS}")
-        except AnalysisException:
-            return {}
-        latest = rows.orderBy(F.col("manifest_id").desc()).select("tables").first()
-        return json.loads(latest[0]) if latest else {}
-
-    def publish(self, versions: dict[str, str]) -> dict[str, str]:
-        """Make staged versions current, all together, with one manifest write."""
-        tables = self.manifest()
-        tables.update(versions)
-        row = [(_new_id(), json.dumps(tables, sort_keys=True))]
-        (self.spark.createDataFrame(row, "manifest_id string, tables string").coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/{MANIFESTS}"))
-        return tables
+    def publish(self, versions: dict[str, str]) -> None:
+        """Point the names of tables at their staged folders; only names change, no rows are moved."""
+        for table, path in versions.items():
+            name = self.name(table)
+            if self._location(table):  # a declared table keeps its columns and moves to the new folder
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+            else:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
     def full_refresh(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
-                expected_rows: int | None = None) -> DataFrame:
+                     expected_rows: int | None = None) -> DataFrame:
         """Stage, reconcile the stored row count, then publish one table."""
         path = self.stage(df, table, partition_by)
         stored = self.spark.read.parquet(path)
@@ -81,29 +84,41 @@ class Catalog:
         return stored
 
     def exists(self, table: str) -> bool:
-        return table in self.manifest() or self._append_path_exists(table)
+        return self._is_view(table) or self._stored(table) is not None
 
     def read(self, table: str, schema=None) -> DataFrame:
-        """The current version of a replaced table, or the append table.
+        """The current rows of a replaced table, or of an append table.
 
         With ``schema``, an append table that has no rows yet reads as empty.
         """
-        current = self.manifest().get(table)
-        if current:
-            return self.spark.read.parquet(current)
-        if schema is not None and not self._append_path_exists(table):
+        if self._is_view(table):
+            return self.spark.table(self.name(table))
+        stored = self._stored(table)
+        if stored is None and schema is not None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return self.spark.read.parquet(self.folder(table)) if stored is None else stored
+
+    def _is_view(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table)) and self._location(table) is None
 
     # -- append tables ----------------------------------------------------------------
 
-    def _append_path_exists(self, table: str) -> bool:
-        # Resolving the schema lists the folder; no job runs.
+    def folder(self, table: str) -> str:
+        """Where the rows of an append table lie."""
+        return self._location(table) or f"{self.root}/{table}"
+
+    def _stored(self, table: str) -> DataFrame | None:
+        """The rows of an append table; None before the first append.  No job runs."""
         try:
-            self.spark.read.parquet(f"{self.root}/{table}")
-            return True
+            return self.spark.read.parquet(self.folder(table))
         except AnalysisException:
-            return False
+            return None
+
+    def recover(self, table: str) -> None:
+        """Tell the catalog about the partitions that appends added to a declared table."""
+        if self._location(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(self.name(table))
 
     def touched_partitions(self, stored: DataFrame, new: DataFrame, partition_by: list[str]) -> DataFrame:
         """``stored`` between the least and greatest partition value of ``new``.
@@ -123,13 +138,11 @@ class Catalog:
         before the anti-join, so a daily batch reads a few folders, not the
         whole history.
         """
-        path = f"{self.root}/{table}"
-        fresh = df
-        if self._append_path_exists(table):
-            stored = self.spark.read.parquet(path)
+        fresh, stored = df, self._stored(table)
+        if stored is not None:
             stored = self.touched_partitions(stored, df, partition_by)
             fresh = df.join(stored.select(*partition_by, *key).distinct(), [*partition_by, *key], "left_anti")
         # Rebalance on the partition columns so each date is written by few
         # tasks (few files), while adaptive execution splits a very large date.
         fresh = fresh.select(*df.columns).hint("rebalance", *partition_by)
-        fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+        fresh.write.mode("append").partitionBy(*partition_by).parquet(self.folder(table))

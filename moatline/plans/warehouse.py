@@ -74,9 +74,9 @@ def provision_tables(spark: SparkSession, root: str, mode: str = "ensure", prefi
         if mode == "reset":
             spark.sql(f"DROP TABLE IF EXISTS {name}")
             spark.sql(f"DROP TABLE IF EXISTS {prefix}bronze.quarantine_{table}")
+        folder = f"{table}-{uuid4().hex[:12]}" if mode == "reset" else table
         parts = f" PARTITIONED BY ({partition})" if partition else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{parts} "
-                  f"LOCATION '{root}/bronze/{table}-{uuid4().hex[:12]}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{parts} LOCATION '{root}/bronze/{folder}'")
         names.append(name)
     return names
 

@@ -37,10 +37,10 @@ def test_landing_rerun_adds_nothing_and_counts_match(spark, odd_tables):
     first = {r["table_name"]: (r["landed"], r["quarantined"]) for r in jobs.run_landing(cat, api, ts).collect()}
     assert first["raw_responses"][0] == api.select("response_id").distinct().count()
     assert first["income_statement"][0] == L.accepted(L.land_income_statements(api, ts)).count()
-    stored = {name: cat.read(f"bronze/{name}").count() for name in jobs.BRONZE_TABLES}
+    stored = {name: cat.read(f"bronze/{name}").count() for name in jobs.LANDERS}
     second = {r["table_name"]: r["landed"] for r in jobs.run_landing(cat, api, ts).collect()}
     assert all(v == 0 for v in second.values())
-    assert {name: cat.read(f"bronze/{name}").count() for name in jobs.BRONZE_TABLES} == stored
+    assert {name: cat.read(f"bronze/{name}").count() for name in jobs.LANDERS} == stored
     log = cat.read("bronze/api_run_log")
     assert log.count() == first["api_run_log"][0]
     key_values = {r[0] for r in api.select(F.regexp_extract("request_url", "apikey=([^&]*)", 1)).distinct().collect()}
