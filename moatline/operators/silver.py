@@ -394,6 +394,22 @@ def profile_history(profiles: DataFrame) -> DataFrame:
         F.lead("fmp_fetch_date").over(w).alias("valid_to"), *SCD_ATTRIBUTES)
 
 
+def merge_profile_history(history: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Merge newly landed profiles into a stored version history.
+
+    Only tickers with a new profile are worked out again, from their stored
+    versions and the new rows: a changed attribute closes the version before
+    it.  Merging fetch by fetch, in order, gives the same history as building
+    it from all fetches, and merging a fetch twice changes nothing.
+    """
+    new = profiles.select(*PROFILE_COLUMNS)
+    touched = new.select(normalize_ticker("ticker").alias("ticker")).distinct()
+    same = history["ticker"].eqNullSafe(touched["ticker"])
+    versions = history.join(touched, same, "left_semi").select("ticker", F.col("valid_from").alias("fmp_fetch_date"), *SCD_ATTRIBUTES)
+    merged = profile_history(versions.unionByName(new, allowMissingColumns=True))
+    return history.join(touched, same, "left_anti").unionByName(merged)
+
+
 def share_class_groups(latest_profiles_df: DataFrame) -> DataFrame:
     """Tickers BASE-X (X one letter) grouped by BASE when two or more share it."""
     classes = (latest_profiles_df.filter(F.col("ticker").rlike(r"\A[^-]+-[A-Z]\z"))

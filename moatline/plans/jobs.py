@@ -318,10 +318,22 @@ def load_index_members(spark: SparkSession, data_dir: str, snapshot_date=None, r
 
 
 def members_scd2(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the membership history from all snapshots and publish it."""
+    """Merge the snapshots that the stored membership history lacks, one by one.
+
+    A first run builds the history of all snapshots but the latest at once.
+    """
     catalog = new_catalog(spark, "members_scd2", root)
-    spells = M.membership_spells(Tables(spark, data_dir).listing_pages)
-    return catalog.full_refresh(spells, "silver/member_history")
+    pages = Tables(spark, data_dir).listing_pages
+    dates = sorted(r[0] for r in pages.select(F.to_date("fetched_at")).distinct().collect())  # one row a snapshot
+    table = "silver/member_history"
+    if not catalog.exists(table):
+        catalog.full_refresh(M.membership_spells(pages.filter(F.to_date("fetched_at") < F.lit(dates[-1]))), table)
+        dates = dates[-1:]
+    merged = catalog.read(table).agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+    for day in dates:
+        if merged is None or day > merged:
+            merge_member_snapshot(catalog, pages, day)
+    return catalog.read(table)
 
 
 def merge_member_snapshot(catalog: Catalog, pages: DataFrame, snapshot_date) -> DataFrame:
@@ -339,15 +351,30 @@ def merge_member_snapshot(catalog: Catalog, pages: DataFrame, snapshot_date) ->
 
 
 def profile_history_scd2(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the latest profile fetches into the stored version history.
+
+    A first run builds the history of all fetch dates but the latest at once.
+    """
     catalog = new_catalog(spark, "profile_history_scd2", root)
-    history = S.profile_history(Tables(spark, data_dir).profiles)
-    return catalog.full_refresh(history, "silver/profile_history")
+    profiles, table = Tables(spark, data_dir).profiles, "silver/profile_history"
+    if catalog.exists(table):
+        since = catalog.read(table).agg(F.max("valid_from")).first()[0]
+    else:
+        since = profiles.agg(F.max("fmp_fetch_date")).first()[0]
+        catalog.full_refresh(S.profile_history(profiles.filter(F.col("fmp_fetch_date") < F.lit(since))), table)
+    landed = profiles if since is None else profiles.filter(F.col("fmp_fetch_date") >= F.lit(since))
+    return catalog.full_refresh(S.merge_profile_history(catalog.read(table), landed), table)
 
 
 def merge_statement_updates(spark: SparkSession, data_dir: str, load_ts=None, root: str | None = None) -> DataFrame:
-    """Land income statements from responses and upsert them into the income history."""
+    """Land income statements from responses and upsert them into the stored income table.
+
+    A first run makes that table from the landed history.
+    """
     t = Tables(spark, data_dir)
-    load_ts = load_ts or arrival_time(t.api_responses)
-    updates = L.accepted(L.land_income_statements(t.api_responses, load_ts)).drop("response_id", "pos")
-    merged = S.merge_statement_updates(t.income_statements, updates)
-    return new_catalog(spark, "merge_statement_updates", root).full_refresh(merged, "silver/income_statements")
+    catalog, table = new_catalog(spark, "merge_statement_updates", root), "silver/income_statements"
+    if not catalog.exists(table):
+        catalog.full_refresh(S.latest_income_statements(t.income_statements), table)
+    updates = L.accepted(L.land_income_statements(t.api_responses, load_ts or arrival_time(t.api_responses)))
+    merged = S.merge_statement_updates(catalog.read(table).withColumn("fiscal_year", F.col("fiscal_year").cast("string")), updates)
+    return catalog.full_refresh(merged, table)

@@ -998,3 +998,15 @@ RESET_WAREHOUSE = " UNION ALL ".join(
     for table, (source, limits) in _TEXT_LIMITS.items())
 
 ORACLE_SQL["reset_warehouse"] = RESET_WAREHOUSE
+
+
+# --------------------------------------------------------------------------- buy signals
+
+STREAM_BUY_SIGNALS = f"""WITH {MERGED_CTE}, {CANDIDATES_CTE}, {REQUESTS_CTE}, {_QUOTES},
+watched AS (SELECT c.ticker, value_per_share * 0.75 AS buy_price FROM cand c JOIN prof p ON p.ticker = c.ticker
+  WHERE c.passes AND value_per_share > 0 AND p.is_etf = false AND p.is_actively_trading = true)
+SELECT ticker, any_value(buy_price) AS buy_price, min(run_ts) AS first_signal_ts, arg_min(q.price, (run_ts, response_id)) AS first_price,
+  min(q.price) AS lowest_price, count(*) AS signals
+FROM quotes q JOIN watched USING (ticker) WHERE q.price > 0 AND q.price <= buy_price GROUP BY ticker"""
+
+ORACLE_SQL["stream_buy_signals"] = STREAM_BUY_SIGNALS

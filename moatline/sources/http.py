@@ -4,8 +4,9 @@ Requests are rows, spread over a stated number of partitions.  Each partition
 sends its requests in turn, so that number bounds the concurrent connections
 (and, with ``pause``, the request rate).  The transport is injectable: a
 callable taking the request as a dict (``url`` plus any other columns) and a
-timeout, returning ``(status, body)`` or raising on transport failure.  The
-default uses the standard library.  Credentials are added by the transport,
+timeout, returning ``(status, body)`` or raising on transport failure.  One
+with a ``connect`` method, such as :class:`HttpTransport`, opens its
+connection once for each partition.  Credentials are added by the transport,
 never stored in rows, and any error text is redacted before it is returned.
 
 A fetch is a side effect inside a lazy plan: a second action or a task retry
@@ -15,13 +16,14 @@ write then read back) before using it twice.
 
 from __future__ import annotations
 
-import sys
+import http.client
 import re
+import select
+import sys
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -39,6 +41,8 @@ FETCH_SCHEMA = T.StructType([
 
 #: Partitions over which requests are spread, and the name sent with each request.
 CONNECTIONS, USER_AGENT = 8, "moatline/1.0"
+#: Addresses tried for one request before its last reply is kept.
+MAX_REDIRECTS = 10
 
 _KEY = re.compile(r"apikey=[^&\s\"')]*")
 
@@ -51,19 +55,76 @@ class HttpError(RuntimeError):
     """A 4xx or 5xx reply in strict mode."""
 
 
-def urllib_transport(headers: dict | None = None, api_key: str | None = None) -> Transport:
-    """A transport over ``urllib``; ``api_key`` is appended to each URL in flight."""
-    def send(request: dict, timeout: float):
+class KeptConnections:
+    """One open connection for each host, used for all requests of a partition.
+
+    A connection that the server has closed since the last reply is opened
+    again before the next request is sent; no request is sent twice.
+    """
+
+    def __init__(self, headers: dict, api_key: str | None):
+        self.headers, self.api_key = headers, api_key
+        self.open: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __call__(self, request: dict, timeout: float):
         url = request["url"]
-        if api_key:
-            url += ("&" if "?" in url else "?") + "apikey=" + urllib.parse.quote(api_key)
-        req = urllib.request.Request(url, headers={"User-Agent": USER_AGENT, **(headers or {})})
+        if self.api_key:
+            url += ("&" if "?" in url else "?") + "apikey=" + urllib.parse.quote(self.api_key)
+        for _ in range(MAX_REDIRECTS):
+            status, location, body = self.get(urllib.parse.urlsplit(url), timeout)
+            if location is None:
+                break
+            url = urllib.parse.urljoin(url, location)
+        return status, body
+
+    def get(self, url: urllib.parse.SplitResult, timeout: float) -> tuple[int, str | None, str]:
+        """Status, redirect target (if any) and text of one reply."""
+        host = (url.scheme, url.netloc)
+        connection = self.open.get(host)
+        if connection is None:
+            kind = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
+            connection = self.open[host] = kind(url.netloc, timeout=timeout)
+        elif connection.sock and select.select([connection.sock], [], [], 0)[0]:
+            connection.close()  # readable while idle: closed by the server; the next request opens it
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-    return send
+            connection.request("GET", (url.path or "/") + (f"?{url.query}" if url.query else ""), headers=self.headers)
+            reply = connection.getresponse()
+            body = reply.read().decode("utf-8", errors="replace")
+        except Exception:
+            connection.close()
+            raise
+        redirected = reply.status in (301, 302, 303, 307, 308)
+        return reply.status, reply.getheader("Location") if redirected else None, body
+
+    def close(self) -> None:
+        for connection in self.open.values():
+            connection.close()
+
+
+class HttpTransport:
+    """Sends requests over connections that stay open within a partition.
+
+    ``api_key`` is added to each URL in flight, so no stored row holds it.
+    """
+
+    def __init__(self, headers: dict | None = None, api_key: str | None = None):
+        self.headers, self.api_key = {"User-Agent": USER_AGENT, **(headers or {})}, api_key
+
+    def connect(self) -> KeptConnections:
+        return KeptConnections(self.headers, self.api_key)
+
+
+@contextmanager
+def connected(transport: Transport | HttpTransport) -> Iterator[Transport]:
+    """The function that sends a partition's requests; a transport that can ``connect`` does so once."""
+    if not hasattr(transport, "connect"):
+        yield transport
+        return
+    session = transport.connect()
+    try:
+        yield session
+    finally:
+        session.close()
 
 
 def _redact(text: str | None, secret: str | None) -> str | None:
@@ -90,34 +151,38 @@ def fetch(requests: DataFrame, transport: Transport, timeout: float = 30.0, stri
     requests = requests.repartition(partitions, "url")
     out_schema = T.StructType(list(requests.schema.fields) + list(FETCH_SCHEMA.fields))
 
+    def answered(pdf: pd.DataFrame, send: Transport) -> pd.DataFrame:
+        statuses, bodies, errors, times = [], [], [], []
+        for request in pdf.to_dict("records"):
+            now = clock() if clock else pd.Timestamp.now(tz="UTC")
+            times.append(now.tz_localize(None) if now.tzinfo else now)
+            try:
+                status, body = send(request, timeout)
+                error = None
+                if status is not None and status >= 400:
+                    error = f"{status} error for url: {request['url']}"
+                    if strict:
+                        raise HttpError(_redact(error, secret))
+            except HttpError:
+                raise
+            except Exception as exc:  # transport failure: keep going
+                status, body, error = None, None, _redact(str(exc), secret)
+            statuses.append(status)
+            bodies.append(body)
+            errors.append(_redact(error, secret))
+            if pause:
+                time.sleep(pause)
+        pdf = pdf.copy()
+        pdf["http_status_code"] = pd.array(statuses, dtype="Int32")
+        pdf["body"] = bodies
+        pdf["error_message"] = errors
+        pdf["run_ts"] = pd.to_datetime(times)
+        return pdf
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            statuses, bodies, errors, times = [], [], [], []
-            for request in pdf.to_dict("records"):
-                now = clock() if clock else pd.Timestamp.now(tz="UTC")
-                times.append(now.tz_localize(None) if now.tzinfo else now)
-                try:
-                    status, body = transport(request, timeout)
-                    error = None
-                    if status is not None and status >= 400:
-                        error = f"{status} error for url: {request['url']}"
-                        if strict:
-                            raise HttpError(_redact(error, secret))
-                except HttpError:
-                    raise
-                except Exception as exc:  # transport failure: keep going
-                    status, body, error = None, None, _redact(str(exc), secret)
-                statuses.append(status)
-                bodies.append(body)
-                errors.append(_redact(error, secret))
-                if pause:
-                    time.sleep(pause)
-            pdf = pdf.copy()
-            pdf["http_status_code"] = pd.array(statuses, dtype="Int32")
-            pdf["body"] = bodies
-            pdf["error_message"] = errors
-            pdf["run_ts"] = pd.to_datetime(times)
-            yield pdf
+        with connected(transport) as send:
+            for pdf in batches:
+                yield answered(pdf, send)
 
     return requests.mapInPandas(run, out_schema)
 

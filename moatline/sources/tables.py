@@ -7,9 +7,8 @@ filters into it, so callers simply select what they need.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 INPUT_TABLES = (
     "listing_pages", "ticker_lists", "api_responses", "profiles", "income_statements",
@@ -20,17 +19,13 @@ STATEMENT_TABLES = ("income_statements", "balance_sheets", "cashflow_statements"
 LANDED_TABLES = ("profiles",) + STATEMENT_TABLES + ("ratios_ttm",)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``data_dir`` (``name.parquet`` or ``name``)."""
-    base = os.path.join(data_dir, name)
-    if os.path.exists(base + ".parquet") or not os.path.exists(base):
-        return base + ".parquet"
-    return base
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table by name."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table, stored as ``name.parquet`` or ``name`` in any store that Spark reads."""
+    base = f"{data_dir.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(f"{base}.parquet")
+    except AnalysisException:
+        return spark.read.parquet(base)
 
 
 class Tables:

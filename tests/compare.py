@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from moatline.sources.tables import INPUT_TABLES, table_path
+from moatline.sources.tables import INPUT_TABLES
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -19,7 +19,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
-        path = table_path(data_dir, name)
+        path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

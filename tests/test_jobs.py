@@ -111,6 +111,27 @@ def test_membership_history_merge_equals_full_build(spark):
     assert not any(d == days[0] for d, _, _ in changes)
 
 
+def test_profile_history_merge_equals_full_build(spark, odd_tables):
+    profiles = odd_tables.profiles
+    full = S.profile_history(profiles)
+    dates = sorted(r[0] for r in profiles.select("fmp_fetch_date").distinct().collect())
+    cuts = [dates[len(dates) // 3], dates[2 * len(dates) // 3], dates[-1]]
+    cat, table, before = catalog(spark), "silver/profile_history", dt.date(1900, 1, 1)
+    cat.full_refresh(full.limit(0), table)
+    for cut in [*cuts, dates[-1]]:
+        landed = profiles.filter((F.col("fmp_fetch_date") > F.lit(before)) & (F.col("fmp_fetch_date") <= F.lit(cut)))
+        cat.full_refresh(S.merge_profile_history(cat.read(table), landed), table)
+        before = cut if cut != dates[-1] else cuts[1]  # the last part is merged twice
+    assert not diff_rows(spark_rows(cat.read(table), full.columns), spark_rows(full, full.columns))
+
+
+def test_later_runs_merge_into_the_stored_history(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    for job in (jobs.members_scd2, jobs.profile_history_scd2, jobs.merge_statement_updates):
+        first, again = job(spark, small_dir, root=root), job(spark, small_dir, root=root)
+        assert first.count() and not diff_rows(spark_rows(again, first.columns), spark_rows(first, first.columns))
+
+
 def test_merge_statement_updates_is_idempotent_and_batch_invariant(spark, odd_tables):
     current = odd_tables.income_statements
     ts = dt.datetime(2027, 1, 1)

@@ -70,3 +70,19 @@ def test_latest_prices_equal_batch(spark, feed):
     catalog = _run_in_two_legs(spark, parts, S.latest_price_stream)
     got = spark_rows(catalog.read(S.PRICE_TABLE), S.PRICE_COLUMNS)
     assert not diff_rows(got, spark_rows(R.latest_prices(api), S.PRICE_COLUMNS))
+
+
+def test_buy_signals_do_not_depend_on_the_order_of_arrival(spark, feed):
+    api, parts = feed
+    prices = R.profile_quotes(api).groupBy("ticker").agg(F.avg("price").alias("buy_price")).filter("ticker is not null")
+    watched = prices.orderBy("ticker").limit(8).persist()
+    results = []
+    for order in (parts, [*parts[::-1], parts[0]]):  # in order; then backwards, with one file delivered again
+        catalog = _run_in_two_legs(spark, order, lambda stream, cat, point: S.buy_signal_stream(stream, watched, cat, point))
+        results.append(spark_rows(S.buy_signals(catalog), ["ticker", "buy_price", "first_signal_ts", "first_price", "lowest_price", "signals"]))
+    quotes = R.profile_quotes(api).join(watched, "ticker").filter("price > 0 and price <= buy_price")
+    batch = quotes.groupBy("ticker").agg(
+        F.first("buy_price").alias("buy_price"), F.min("run_ts").alias("first_signal_ts"), F.min_by("price", F.struct("run_ts", "response_id")).alias("first_price"),
+        F.min("price").alias("lowest_price"), F.countDistinct("response_id").alias("signals"))
+    expected = spark_rows(batch, ["ticker", "buy_price", "first_signal_ts", "first_price", "lowest_price", "signals"])
+    assert len(expected) and not diff_rows(results[0], expected) and not diff_rows(results[1], expected)
