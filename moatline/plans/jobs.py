@@ -10,6 +10,8 @@ rerun over the same input adds nothing.
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from moatline.operators import silver as S
 from moatline.operators import snapshot as N
 from moatline.plans.reports import Gold
 from moatline.plans.storage import Catalog
-from moatline.plans.warehouse import provision_tables
+from moatline.plans.warehouse import HISTORY, provision_tables
 from moatline.session import run_dir
 from moatline.sources.files import export_csv
 from moatline.sources.tables import Tables
@@ -204,9 +206,8 @@ def land_bronze(spark: SparkSession, data_dir: str, load_ts=None, root: str | No
 
 # --------------------------------------------------------------------------- silver and gold
 
-def run_silver(catalog: Catalog, data_dir_tables: Tables, as_of=None, min_score: int = 5) -> DataFrame:
-    """Write cleaned, merged, ratio, growth and score tables, published together."""
-    t = data_dir_tables
+def stage_silver(catalog: Catalog, t: Tables, as_of=None, min_score: int = 5) -> dict[str, str]:
+    """Write cleaned, merged, ratio, growth and score tables; their folders by table, not yet published."""
     latest = {
         "silver/income_statements": S.latest_income_statements(t.income_statements, as_of),
         "silver/balance_sheets": S.latest_balance_sheets(t.balance_sheets, as_of),
@@ -225,7 +226,12 @@ def run_silver(catalog: Catalog, data_dir_tables: Tables, as_of=None, min_score:
     staged["silver/growth_metrics"] = catalog.stage(S.growth_metrics(merged), "silver/growth_metrics")
     staged["silver/quality_scores"] = catalog.stage(S.quality_scores(merged, min_score), "silver/quality_scores")
     staged["silver/fundamentals"] = catalog.stage(S.silver_fundamentals(merged, min_score), "silver/fundamentals")
-    catalog.publish(staged)
+    return staged
+
+
+def run_silver(catalog: Catalog, t: Tables, as_of=None, min_score: int = 5) -> DataFrame:
+    """Rebuild all silver tables and publish them together."""
+    catalog.publish(stage_silver(catalog, t, as_of, min_score))
     return catalog.read("silver/fundamentals")
 
 
@@ -256,8 +262,8 @@ def gold_summary(g: Gold) -> dict[str, DataFrame]:
     }
 
 
-def run_gold(catalog: Catalog, g: Gold) -> DataFrame:
-    """Stage every gold table, then publish them together.
+def stage_gold(catalog: Catalog, g: Gold) -> dict[str, str]:
+    """Write every gold table; their folders by table, not yet published.
 
     The valued candidates, latest profiles and valuation inputs are written
     once to staging and read back, so the four gold tables do not each
@@ -267,8 +273,12 @@ def run_gold(catalog: Catalog, g: Gold) -> DataFrame:
     g.candidates = read(catalog.stage(g.candidates, "staging/gold_candidates"))
     g.dcf = read(catalog.stage(g.dcf, "staging/gold_dcf"))
     g.profiles = read(catalog.stage(g.profiles, "staging/gold_profiles"))
-    staged = {name: catalog.stage(df, name) for name, df in gold_summary(g).items()}
-    catalog.publish(staged)
+    return {name: catalog.stage(df, name) for name, df in gold_summary(g).items()}
+
+
+def run_gold(catalog: Catalog, g: Gold) -> DataFrame:
+    """Rebuild all gold tables and publish them together."""
+    catalog.publish(stage_gold(catalog, g))
     return catalog.read("gold/valuation")
 
 
@@ -286,6 +296,60 @@ def watchlist(spark: SparkSession, data_dir: str, min_margin: float = 0.25, root
     return publish_watchlist(new_catalog(spark, "watchlist", root), Gold(spark, data_dir), min_margin)
 
 
+# --------------------------------------------------------------------------- nightly job
+
+def with_landed(catalog: Catalog, stored: Tables) -> SimpleNamespace:
+    """The landed history together with the rows that the landing job added to the bronze tables.
+
+    A row whose response held no figure at all is left out, so that it never
+    hides an older one.
+    """
+    both = {}
+    for table, source in HISTORY.items():
+        history, landed = getattr(stored, source), catalog.spark.table(catalog.name(f"bronze/{table}"))
+        own = [F.col(c).cast("string") for c in history.columns if c not in ("ticker", "fmp_fetch_date", "load_ts", "roe", "roa")]
+        both[source] = history.unionByName(landed.filter(F.coalesce(*own).isNotNull()).select(*history.columns))
+    return SimpleNamespace(**both)
+
+
+def screen_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Value, score and watchlist place of each company in two gold valuations, and whether it entered or left the list."""
+    old = before.select("ticker", F.col("value_per_share").alias("old_value_per_share"), F.col("quality_score").alias("old_quality_score"),
+                        F.col("on_watchlist").alias("was_on_watchlist"))
+    new = after.select("ticker", "value_per_share", "quality_score", "on_watchlist")
+    both = old.join(new, "ticker", "full").fillna(False, ["was_on_watchlist", "on_watchlist"])
+    change = (F.when(F.col("on_watchlist") & ~F.col("was_on_watchlist"), "entered")
+              .when(F.col("was_on_watchlist") & ~F.col("on_watchlist"), "left").otherwise("none"))
+    return both.select("ticker", "old_value_per_share", "value_per_share", "old_quality_score", "quality_score",
+                       "was_on_watchlist", "on_watchlist", change.alias("change"))
+
+
+def run_nightly(catalog: Catalog, stored: Tables, responses: DataFrame) -> DataFrame:
+    """Land new responses, rebuild silver and gold on them, and report what changed for each company.
+
+    Silver, gold and the report are written first and published together.
+    The first run compares with the history alone, later runs with the gold
+    tables of the run before; a rerun lands nothing and reports no change.
+    """
+    spark = catalog.spark
+    if catalog.exists("gold/valuation"):
+        before = catalog.read("gold/valuation")
+    else:
+        before = spark.read.parquet(stage_gold(catalog, Gold(spark, None, tables=stored))["gold/valuation"])
+    run_landing(catalog, responses, F.col("run_ts"))
+    tables = with_landed(catalog, stored)
+    staged = stage_silver(catalog, tables) | stage_gold(catalog, Gold(spark, None, tables=tables))
+    report = screen_changes(before, spark.read.parquet(staged["gold/valuation"]))
+    staged["gold/changes"] = catalog.stage(report, "gold/changes")
+    catalog.publish(staged)
+    return catalog.read("gold/changes")
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return run_nightly(new_catalog(spark, "nightly_refresh", root), t, t.api_responses)
+
+
 # --------------------------------------------------------------------------- index members
 
 def run_member_load(catalog: Catalog, pages: DataFrame, snapshot_date=None, run_ts=None) -> dict:

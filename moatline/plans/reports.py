@@ -147,10 +147,10 @@ def latest_ratios_ttm(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 
 class Silver:
-    """The cleaned silver inputs of one data folder, built once and shared by queries."""
+    """The cleaned silver inputs of one data folder (or of given landed tables), built once and shared by queries."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=None):
-        t = Tables(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str | None, as_of=None, tables=None):
+        t = tables or Tables(spark, data_dir)
         self.income = S.latest_income_statements(t.income_statements, as_of)
         self.balance = S.latest_balance_sheets(t.balance_sheets, as_of)
         self.cashflow = S.latest_cashflow_statements(t.cashflow_statements, as_of)
@@ -214,8 +214,8 @@ def share_class_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 class Gold(Silver):
     """Silver inputs plus the valuation and screening frames built on them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=None, min_score: int = 5):
-        super().__init__(spark, data_dir, as_of)
+    def __init__(self, spark: SparkSession, data_dir: str | None, as_of=None, min_score: int = 5, tables=None):
+        super().__init__(spark, data_dir, as_of, tables)
         self.dcf = G.dcf_values(self.merged)
         self.candidates = G.candidates(self.merged, min_score)
 
