@@ -202,8 +202,8 @@ def judge_documents(documents: DataFrame, labels: DataFrame, sample_rows: int =
     rules = rules_from_labels(documents, labels, sample_rows)
     c = F.col("_counts")
     return (documents.select("doc_id", text_counts(F.col("text")).alias("_counts"))
-            .select("doc_id", *[c[n].alias(n) for n in COUNTS], base_fails(c).alias("base_failed"),
-                    (~base_fails(c) & ~rejects(rules, c)).alias("kept")))
+            .select("doc_id", *[c[n].alias(n) for n in COUNTS[:5]], base_fails(c).alias("base_failed"),
+                    (~base_fails(c) & ~rejects(rules, c)).alias("kept"), *[c[n].alias(n) for n in COUNTS[5:]]))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
