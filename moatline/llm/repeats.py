@@ -1,33 +1,38 @@
-"""Removing passages that an earlier document already holds, by shared windows of words.
-
-Candidates come from winnowed anchors: of all five-word runs in a window, the one with
-the lowest hash.  Equal windows have equal anchors, so documents are joined on
-the few anchors that more than one of them has, and all other text is left
-alone.  Every window with a shared anchor gets a 64-bit digest of its words, and
-windows are grouped by digest; no match is extended word by word.  A longer
-repeat is the union of its windows, all of which are found.  A passage in very
-many documents costs each of them a row for each window, never a row for each pair.
+"""Removing passages that an earlier document already holds: seed and extend.
+
+Seeds are winnowed anchors: of all five-word runs in a window, the one with the
+lowest hash.  Equal windows have equal anchors, so documents are joined on the
+few anchors that more than one of them has, and all other text is left alone.
+From a shared anchor the match is extended both ways, word by word, against one
+earlier document, as far as the anchor reaches; the next anchor carries it on.
+Matches that touch make up a maximal repeat.  Words are compared, not hashes.
+
+An anchor in very many documents is searched in parts.  Each part leaves over only
+the first document with a window, so the parts are then compared with few rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from moatline.llm.texts import read_table, stored, words
+from moatline.llm.texts import read_table, slices, stored, words
 
 #: Words of the shortest repeat, and of an anchor.
 MIN_WORDS, ANCHOR_WORDS = 13, 5
-#: Odd multipliers of the hashes of an anchor and of a whole window.
-ANCHOR, WINDOW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: Documents with one anchor that are searched together.
+PART_DOCUMENTS = 20_000
+#: Odd multiplier of the hash of an anchor.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def combine(hashes: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
+def combine(hashes: np.ndarray, size: int, factor: np.uint64 = FACTOR) -> np.ndarray:
     """Hash of every run of ``size`` consecutive word hashes."""
     total = hashes[:len(hashes) - size + 1].copy()
     for i in range(1, size):
@@ -39,7 +44,7 @@ def combine(hashes: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
 
 def window_anchors(hashes: np.ndarray, size: int) -> np.ndarray:
     """The anchor of every window of ``size`` words: the lowest hash of its runs."""
-    lowest, width, wanted = combine(hashes, ANCHOR_WORDS, ANCHOR), 1, size - ANCHOR_WORDS + 1
+    lowest, width, wanted = combine(hashes, ANCHOR_WORDS), 1, size - ANCHOR_WORDS + 1
     while width < wanted:
         step = min(width, wanted - width)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -67,26 +72,99 @@ def anchors(text, size: int):
     return run(text)
 
 
-def windows(text, seeds, size: int):
-    """Column with the start and digest of each text's windows that hold one of its ``seeds``."""
-    fields = [("start", pa.int32()), ("digest", pa.int64())]
+def seed_places(found: np.ndarray, seeds: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that share one of the sorted ``seeds``: first window, number of windows, index of the seed."""
+    index = np.minimum(np.searchsorted(seeds, found), len(seeds) - 1)
+    at = np.flatnonzero(seeds[index] == found)
+    if not len(at):
+        return at, at, at
+    fresh = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(found[at]) != 0)])
+    begin = np.flatnonzero(fresh)
+    within = np.arange(len(at)) - np.repeat(begin, np.diff([*begin, len(at)]))
+    begin = np.flatnonzero(within % reach == 0)  # text that repeats itself can have one anchor all along
+    return at[begin], np.diff([*begin, len(at)]), index[at[begin]]
 
-    @F.arrow_udf("array<struct<start:int,digest:long>>")
-    def run(texts: pa.Array, shared: pa.Array) -> pa.Array:
-        parts, digests = [], []
-        for t, own in zip(texts, shared):
-            hashes = word_hashes(t.as_py())
-            at = np.flatnonzero(np.isin(window_anchors(hashes, size), own.values.to_numpy())) if len(hashes) >= size else []
-            parts.append(np.array(at, dtype=np.int32))
-            if len(at):
-                digests.append(combine(hashes, size, WINDOW)[at].view(np.int64))
-        columns = [np.concatenate([*c, np.zeros(0, kind)]) for c, kind in ((parts, np.int32), (digests, np.int64))]
-        return listed(parts, pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=[pa.field(*f) for f in fields]))
-    return run(text, seeds)
 
+def seed_passages(texts: DataFrame, size: int) -> DataFrame:
+    """The words around every shared anchor: all windows that have it, as one passage.
 
-def cut(text, starts, copy, size: int):
-    """Column with each text without the words in its repeated windows; all of them are in a whole ``copy``."""
+    ``texts`` has ``_key``, ``seeds`` (anchor and number of parts) and ``text``.
+    ``part`` is 0 for an anchor that is searched in one part.
+    """
+    schema = "_key long, anchor long, part int, start int, passage binary"
+    fields = pa.schema([("_key", pa.int64()), ("anchor", pa.int64()), ("part", pa.int32()), ("start", pa.int32()), ("passage", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                rows, passages = [np.zeros((4, 0), dtype=np.int64)], []
+                for key, own, text in zip(*piece.columns):
+                    ws, key = words(text.as_py()), key.as_py()
+                    anchor, parts = (np.asarray(own.values.field(i)) for i in (0, 1))
+                    order = np.argsort(anchor)
+                    hashes = np.fromiter(map(xxh3_64_intdigest, ws), dtype=np.uint64)
+                    start, count, index = seed_places(window_anchors(hashes, size), anchor[order], size - ANCHOR_WORDS + 1)
+                    split = parts[order][index]
+                    rows.append(np.stack([np.full(len(start), key), anchor[order][index], np.where(split > 1, 1 + key % split, 0), start]))
+                    passages += [b" ".join(ws[i:i + n]) for i, n in zip(start.tolist(), (count + size - 1).tolist())]
+                columns = [pa.array(c).cast(f.type) for c, f in zip(np.concatenate(rows, axis=1), fields)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(passages, pa.binary())], schema=fields)
+
+    return texts.select("_key", "seeds", "text").mapInArrow(run, schema)
+
+
+def extend(passages: Iterable[tuple[int, int, int, int, bytes]], size: int,
+           state: dict) -> Iterator[tuple[int, int, int, bytes | None]]:
+    """Matches of passages with those of earlier documents: document, first word, number of words, None.
+
+    ``passages`` (document, anchor, part, first word, words) come ordered by anchor,
+    part and document; ``state`` keeps the current anchor's windows between calls.
+    Of an anchor in several parts, windows without a match are returned with their words.
+    """
+    for key, anchor, part, start, passage in passages:
+        if state.get("group") != (anchor, part):
+            state.update(group=(anchor, part), whole={}, seen={})
+        seen = state["seen"]
+        ws = passage.split(b" ")
+        if state["whole"].setdefault(passage, key) < key:
+            yield key, start, len(ws), None
+            continue
+        at = 0
+        while at + size <= len(ws):
+            window = b" ".join(ws[at:at + size])
+            earlier, theirs, there = seen.setdefault(window, (key, ws, at))
+            if earlier < key:
+                length = size
+                while at + length < len(ws) and there + length < len(theirs) and ws[at + length] == theirs[there + length]:
+                    length += 1
+                yield key, start + at, length, None
+                at += length - size
+            elif part:
+                yield key, start + at, size, window
+            at += 1
+
+
+def matches(passages: DataFrame, size: int) -> DataFrame:
+    """``_key``, ``start`` and ``length`` of every match with an earlier document."""
+    schema = "_key long, start int, length int, rest binary"
+    fields = pa.schema([("_key", pa.int64()), ("start", pa.int32()), ("length", pa.int32()), ("rest", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = {}
+        for batch in batches:
+            rows = list(extend(zip(*(c.to_pylist() for c in batch.columns)), size, state))
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+
+    ordered = passages.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "_key", "start")
+    found = stored(ordered.mapInArrow(run, schema), "repeat-matches")
+    first = F.min("_key").over(Window.partitionBy("rest"))
+    across = found.where("rest is not null").withColumn("first", first).where("first < _key")
+    return found.where("rest is null").drop("rest").union(across.select("_key", "start", "length"))
+
+
+def cut(text, repeats, copy, size: int):
+    """Column with each text without the words in its ``repeats``; a whole ``copy`` loses all windows."""
     kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
     @F.arrow_udf("text string, n_words long, n_removed long")
@@ -99,21 +177,20 @@ def cut(text, starts, copy, size: int):
                 kept = []
             elif own.is_valid and len(own.values):
                 change = np.zeros(len(ws) + 1, dtype=np.int64)
-                at = own.values.to_numpy()
-                np.add.at(change, at, 1)
-                np.add.at(change, at + size, -1)
+                start, length = (np.asarray(own.values.field(i)) for i in (0, 1))
+                np.add.at(change, start, 1)
+                np.add.at(change, start + length, -1)
                 kept = list(compress(ws, np.cumsum(change)[:-1] == 0))
             rows.append({"text": b" ".join(kept).decode(), "n_words": len(ws), "n_removed": len(ws) - len(kept)})
         return pa.array(rows, kind)
-    return run(text, starts, copy)
+    return run(text, repeats, copy)
 
 
-def remove_repeats(documents: DataFrame, size: int = MIN_WORDS) -> DataFrame:
+def remove_repeats(documents: DataFrame, size: int = MIN_WORDS, part_documents: int = PART_DOCUMENTS) -> DataFrame:
     """``doc_id``, the ``text`` left (words joined by one space), ``n_words`` and ``n_removed`` of every document.
 
     A word goes if it lies in a window that also starts in a document with a
-    smaller id.  Windows are judged on the input, not on what is left, and
-    compared by 64-bit digests.  Null, empty and short texts hold no window
+    smaller id.  Windows are judged on the input, not on what is left.  Null, empty and short texts hold no window
     and keep all their words; so do documents without an id.  Documents need
     distinct ids; a row delivered twice gives the same result twice.
     """
@@ -129,14 +206,13 @@ def remove_repeats(documents: DataFrame, size: int = MIN_WORDS) -> DataFrame:
                     .select("_key", F.lit(True).alias("copy")).distinct(), "whole-copies")
     known = F.when((F.col("_key") != nobody) & F.col("copy").isNull(), F.col("text"))
     seeds = texts.join(copies, "_key", "left").select("_key", F.explode(anchors(known, size)).alias("anchor"))
-    shared = seeds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    own = seeds.join(shared, "anchor", "left_semi").groupBy("_key").agg(F.collect_list("anchor").alias("seeds"))
-    found = texts.join(own, "_key").select("_key", F.inline(windows(F.col("text"), F.col("seeds"), size)))
-    first = found.groupBy("digest").agg(F.min("_key").alias("first"))
-    repeated = (found.join(first, "digest").where("first < _key")
-                .groupBy("_key").agg(F.collect_list("start").alias("starts")))
+    shared = (seeds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("anchor", (1 + F.floor(F.col("n") / part_documents)).cast("int").alias("parts")))
+    own = seeds.join(shared, "anchor").groupBy("_key").agg(F.collect_list(F.struct("anchor", "parts")).alias("seeds"))
+    found = matches(seed_passages(texts.join(own, "_key"), size), size)
+    repeated = found.groupBy("_key").agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
     joined = texts.join(repeated, "_key", "left").join(copies, "_key", "left")
-    return (joined.select("_key", cut(F.col("text"), F.col("starts"), F.col("copy"), size).alias("_left"))
+    return (joined.select("_key", cut(F.col("text"), F.col("repeats"), F.col("copy"), size).alias("_left"))
             .select(F.when(F.col("_key") != nobody, F.col("_key")).alias("doc_id"), "_left.*"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from moatline.llm.graph import components
-from moatline.llm.repeats import remove_repeats
+from moatline.llm.repeats import extend, remove_repeats
 from moatline.llm.simhash import cut_segments, keep_one_each, near_duplicates, near_links, text_fingerprint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -88,3 +88,18 @@ def test_repeats_match_a_plain_version(corpus, odd_texts, nothing):
     assert got == want
     assert want[5][2] == 70 and 0 < want[7][2] <= 70
     assert remove_repeats(nothing).count() == 0
+
+
+def test_extension_compares_words_and_not_anchors():
+    a, b = "a b c d e f".split(), "a b x d e f g".split()
+    rows = [(1, 7, 0, 0, " ".join(a).encode()), (2, 7, 0, 4, " ".join(b).encode()), (3, 7, 0, 0, b"z d e f g"), (3, 7, 0, 9, b"z d e f g")]
+    # "d e f" is in the first document, "e f g" only in the second; together they are the repeat "d e f g".
+    assert list(extend(rows, 3, {})) == [(2, 7, 3, None), *((3, i, 3, None) for i in (1, 2, 10, 11))]
+
+
+def test_a_passage_in_many_documents_is_searched_in_parts(spark):
+    shared = " ".join(f"w{i}" for i in range(30))
+    df = spark.createDataFrame([(i, f"own{i} {shared} end{i} more{i}") for i in range(-5, 40)] + [(7, f"own7 {shared} end7 more7")], "doc_id long, text string")
+    for part_documents in (3, 1000):
+        got = [(r["doc_id"], r["n_removed"]) for r in remove_repeats(df, part_documents=part_documents).collect()]
+        assert sorted(got) == sorted([(i, 0 if i == -5 else 30) for i in range(-5, 40)] + [(7, 30)])
