@@ -27,7 +27,7 @@ from moatline.llm.texts import read_table, slices, stored, words
 #: Words of the shortest repeat, and of an anchor.
 MIN_WORDS, ANCHOR_WORDS = 13, 5
 #: Documents with one anchor that are searched together.
-PART_DOCUMENTS = 20_000
+PART_DOCUMENTS = 2_000
 #: Odd multiplier of the hash of an anchor.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
