@@ -85,19 +85,25 @@ def seed_places(found: np.ndarray, seeds: np.ndarray, reach: int) -> tuple[np.nd
     return at[begin], np.diff([*begin, len(at)]), index[at[begin]]
 
 
+def batch_of(rows: list[tuple], fields: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+
+
 def seed_passages(texts: DataFrame, size: int) -> DataFrame:
     """The words around every shared anchor: all windows that have it, as one passage.
 
     ``texts`` has ``_key``, ``seeds`` (anchor and number of parts) and ``text``.
-    ``part`` is 0 for an anchor that is searched in one part.
+    ``part`` is 0 for an anchor that is searched in one part.  A passage that a
+    document repeats is one row with all its ``starts``.
     """
-    schema = "_key long, anchor long, part int, start int, passage binary"
-    fields = pa.schema([("_key", pa.int64()), ("anchor", pa.int64()), ("part", pa.int32()), ("start", pa.int32()), ("passage", pa.binary())])
+    schema = "_key long, anchor long, part int, passage binary, starts array<int>"
+    fields = pa.schema([("_key", pa.int64()), ("anchor", pa.int64()), ("part", pa.int32()), ("passage", pa.binary()), ("starts", pa.list_(pa.int32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                rows, passages = [np.zeros((4, 0), dtype=np.int64)], []
+                rows = []
                 for key, own, text in zip(*piece.columns):
                     ws, key = words(text.as_py()), key.as_py()
                     anchor, parts = (np.asarray(own.values.field(i)) for i in (0, 1))
@@ -105,29 +111,31 @@ def seed_passages(texts: DataFrame, size: int) -> DataFrame:
                     hashes = np.fromiter(map(xxh3_64_intdigest, ws), dtype=np.uint64)
                     start, count, index = seed_places(window_anchors(hashes, size), anchor[order], size - ANCHOR_WORDS + 1)
                     split = parts[order][index]
-                    rows.append(np.stack([np.full(len(start), key), anchor[order][index], np.where(split > 1, 1 + key % split, 0), start]))
-                    passages += [b" ".join(ws[i:i + n]) for i, n in zip(start.tolist(), (count + size - 1).tolist())]
-                columns = [pa.array(c).cast(f.type) for c, f in zip(np.concatenate(rows, axis=1), fields)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(passages, pa.binary())], schema=fields)
+                    part = np.where(split > 1, 1 + key % split, 0)
+                    places = {}
+                    for i, n, *seed in zip(start.tolist(), count.tolist(), anchor[order][index].tolist(), part.tolist()):
+                        places.setdefault(b" ".join(ws[i:i + n + size - 1]), (*seed, []))[2].append(i)
+                    rows += [(key, *seed, passage, starts) for passage, (*seed, starts) in places.items()]
+                yield batch_of(rows, fields)
 
     return texts.select("_key", "seeds", "text").mapInArrow(run, schema)
 
 
-def extend(passages: Iterable[tuple[int, int, int, int, bytes]], size: int,
-           state: dict) -> Iterator[tuple[int, int, int, bytes | None]]:
-    """Matches of passages with those of earlier documents: document, first word, number of words, None.
+def extend(passages: Iterable[tuple[int, int, int, bytes, list[int]]], size: int,
+           state: dict) -> Iterator[tuple[int, list[int], int, bytes | None]]:
+    """Matches of passages with those of earlier documents: document, first words, number of words, None.
 
-    ``passages`` (document, anchor, part, first word, words) come ordered by anchor,
+    ``passages`` (document, anchor, part, words, places) come ordered by anchor,
     part and document; ``state`` keeps the current anchor's windows between calls.
     Of an anchor in several parts, windows without a match are returned with their words.
     """
-    for key, anchor, part, start, passage in passages:
+    for key, anchor, part, passage, starts in passages:
         if state.get("group") != (anchor, part):
             state.update(group=(anchor, part), whole={}, seen={})
         seen = state["seen"]
         ws = passage.split(b" ")
         if state["whole"].setdefault(passage, key) < key:
-            yield key, start, len(ws), None
+            yield key, starts, len(ws), None
             continue
         at = 0
         while at + size <= len(ws):
@@ -137,30 +145,29 @@ def extend(passages: Iterable[tuple[int, int, int, int, bytes]], size: int,
                 length = size
                 while at + length < len(ws) and there + length < len(theirs) and ws[at + length] == theirs[there + length]:
                     length += 1
-                yield key, start + at, length, None
+                yield key, [start + at for start in starts], length, None
                 at += length - size
             elif part:
-                yield key, start + at, size, window
+                yield key, [start + at for start in starts], size, window
             at += 1
 
 
 def matches(passages: DataFrame, size: int) -> DataFrame:
     """``_key``, ``start`` and ``length`` of every match with an earlier document."""
-    schema = "_key long, start int, length int, rest binary"
-    fields = pa.schema([("_key", pa.int64()), ("start", pa.int32()), ("length", pa.int32()), ("rest", pa.binary())])
+    schema = "_key long, starts array<int>, length int, rest binary"
+    fields = pa.schema([("_key", pa.int64()), ("starts", pa.list_(pa.int32())), ("length", pa.int32()), ("rest", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = {}
         for batch in batches:
-            rows = list(extend(zip(*(c.to_pylist() for c in batch.columns)), size, state))
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+            yield batch_of(list(extend(zip(*(c.to_pylist() for c in batch.columns)), size, state)), fields)
 
-    ordered = passages.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "_key", "start")
+    ordered = passages.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "_key")
     found = stored(ordered.mapInArrow(run, schema), "repeat-matches")
     first = F.min("_key").over(Window.partitionBy("rest"))
     across = found.where("rest is not null").withColumn("first", first).where("first < _key")
-    return found.where("rest is null").drop("rest").union(across.select("_key", "start", "length"))
+    known = found.where("rest is null").drop("rest").union(across.select("_key", "starts", "length"))
+    return known.select("_key", F.explode("starts").alias("start"), "length")
 
 
 def cut(text, repeats, copy, size: int):

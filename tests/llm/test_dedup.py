@@ -92,9 +92,9 @@ def test_repeats_match_a_plain_version(corpus, odd_texts, nothing):
 
 def test_extension_compares_words_and_not_anchors():
     a, b = "a b c d e f".split(), "a b x d e f g".split()
-    rows = [(1, 7, 0, 0, " ".join(a).encode()), (2, 7, 0, 4, " ".join(b).encode()), (3, 7, 0, 0, b"z d e f g"), (3, 7, 0, 9, b"z d e f g")]
+    rows = [(1, 7, 0, " ".join(a).encode(), [0]), (2, 7, 0, " ".join(b).encode(), [4]), (3, 7, 0, b"z d e f g", [0, 9])]
     # "d e f" is in the first document, "e f g" only in the second; together they are the repeat "d e f g".
-    assert list(extend(rows, 3, {})) == [(2, 7, 3, None), *((3, i, 3, None) for i in (1, 2, 10, 11))]
+    assert list(extend(rows, 3, {})) == [(2, [7], 3, None), (3, [1, 10], 3, None), (3, [2, 11], 3, None)]
 
 
 def test_a_passage_in_many_documents_is_searched_in_parts(spark):
