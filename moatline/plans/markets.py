@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moatline.operators import gold as G
 from moatline.operators import members as M
 from moatline.operators import prices as P
+from moatline.operators import risk as K
 from moatline.operators import silver as S
+from moatline.plans.reports import Gold
 from moatline.sources.tables import LANDED_TABLES, Tables
 
 
@@ -44,3 +47,15 @@ def valuation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's price-earnings ratio within its own daily history."""
     t = Tables(spark, data_dir)
     return P.valuation_bands(_dated_fundamentals(t), P.daily_closes(t.daily_prices))
+
+
+def risk_adjusted_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company valued at a discount rate drawn from how its price moves with the member index."""
+    g = Gold(spark, data_dir)
+    return K.risk_adjusted_valuation(g.dcf, g.profiles, daily_closes(spark, data_dir), member_index_returns(spark, data_dir))
+
+
+def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of each watchlist company within an equally weighted portfolio of the watchlist."""
+    g = Gold(spark, data_dir)
+    return K.portfolio_risk(G.watchlist(g.candidates, g.profiles), daily_closes(spark, data_dir))

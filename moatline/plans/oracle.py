@@ -1010,3 +1010,31 @@ SELECT ticker, any_value(buy_price) AS buy_price, min(run_ts) AS first_signal_ts
 FROM quotes q JOIN watched USING (ticker) WHERE q.price > 0 AND q.price <= buy_price GROUP BY ticker"""
 
 ORACLE_SQL["stream_buy_signals"] = STREAM_BUY_SIGNALS
+
+
+# --------------------------------------------------------------------------- price risk
+
+_INDEX_CTES = MEMBER_INDEX_RETURNS[len("WITH "):MEMBER_INDEX_RETURNS.rindex("SELECT *, 100")]
+
+RISK_ADJUSTED_VALUATION = f"""WITH {MERGED_CTE}, {DCF_CTE}, {_INDEX_CTES},
+slopes AS (SELECT ticker, count(*) AS days, CASE WHEN count(*) >= 60 AND min(index_return) < max(index_return)
+    THEN regr_slope(daily_return, index_return) END AS beta
+  FROM closes JOIN daily USING (price_date) WHERE daily_return IS NOT NULL GROUP BY ticker),
+rated AS (SELECT d.*, coalesce(s.days, 0) AS days, s.beta, CAST(p.beta AS DOUBLE) AS provider_beta, 0.04 + s.beta * 0.06 AS discount_rate
+  FROM dcf d LEFT JOIN slopes s ON s.ticker = d.ticker LEFT JOIN prof p ON p.ticker = d.ticker),
+valued AS (SELECT * EXCLUDE (value_per_share), CASE WHEN discount_rate IS NOT NULL
+  THEN {_value('fcf', 'net_debt', 'shares', r='discount_rate')} END AS value_per_share FROM rated)
+SELECT ticker, fiscal_year, days, beta, provider_beta, discount_rate, value_per_share, price,
+  CASE WHEN value_per_share > 0 THEN (value_per_share - price) / value_per_share END AS margin_of_safety FROM valued"""
+
+PORTFOLIO_RISK = f"""WITH {MERGED_CTE}, {CANDIDATES_CTE}, {WATCHLIST_CTE}, {CLOSES_CTE},
+held AS (SELECT * FROM closes WHERE ticker IN (SELECT ticker FROM watch)),
+days AS (SELECT DISTINCT price_date FROM held WHERE price_date > (SELECT max(price_date) FROM held) - 365),
+moves AS (SELECT w.ticker, d.price_date, CAST(h.close AS DOUBLE) AS close, coalesce(h.daily_return, 0) AS move,
+    max(CAST(h.close AS DOUBLE)) OVER (PARTITION BY w.ticker ORDER BY d.price_date) AS peak
+  FROM watch w CROSS JOIN days d LEFT JOIN held h ON h.ticker = w.ticker AND h.price_date = d.price_date),
+whole AS (SELECT *, avg(move) OVER (PARTITION BY price_date) AS together FROM moves)
+SELECT ticker, count(close) AS closes, stddev_samp(move) AS volatility, max(1 - close / peak) AS max_drawdown,
+  covar_samp(move, together) / ((SELECT count(*) FROM watch) * var_samp(together)) AS risk_share FROM whole GROUP BY ticker"""
+
+ORACLE_SQL.update({"risk_adjusted_valuation": RISK_ADJUSTED_VALUATION, "portfolio_risk": PORTFOLIO_RISK})
