@@ -9,6 +9,8 @@ from moatline.functions import html as H
 from moatline.functions import jsonbody as J
 from moatline.functions.secrets import redact
 from moatline.functions.text import WHITESPACE, first_truthy, normalize_ticker, strip_ws
+from moatline.operators import members
+from moatline.operators.universe import unlisted_tickers
 
 
 def _one(spark, expr, rows, schema):
@@ -150,6 +152,23 @@ def test_markup_to_text():
     assert H.markup_to_text(None) is None
 
 
+def test_cell_text_decodes_like_python_without_a_python_process(spark):
+    texts = ["<b>AT&amp;T</b>&nbsp;", "&notit; &notin; &copyright &nosuch; &", "&#233;&#xE9&#128;&#1;&#0;&#xD800;&#99999999999;x",
+             "&amp;lt; &&lt;b&gt;", "&" + "a" * 40 + ";", "&#; &#x;", "&#128512;\n", "", None]
+    shown = spark.createDataFrame([(t,) for t in texts], "t string").select(H.cell_text("t"), H.header_names(F.array("t")))
+    plain = [H.markup_to_text(t) for t in texts]
+    assert [tuple(r) for r in shown.collect()] == [(t, [t and t.strip()]) for t in plain]
+    assert "EvalPython" not in shown._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("table", ["unlisted_tickers", "membership_changes"])
+def test_member_pages_need_no_python_process(spark, table):
+    pages = spark.createDataFrame([], "page_id bigint, fetched_at timestamp_ntz, http_status int, html string")
+    requests = spark.createDataFrame([], "response_id bigint, ticker string, run_ts timestamp_ntz")
+    df = members.membership_changes(pages) if table == "membership_changes" else unlisted_tickers(requests, members.member_rows(pages))
+    assert "EvalPython" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.one_of(st.none(), st.integers(-3, 3)),
                           st.one_of(st.none(), st.integers(-3, 3))), min_size=1, max_size=12))
