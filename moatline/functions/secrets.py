@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from moatline.functions.text import WHITESPACE
 
 # 'apikey=' and the run of characters up to '&', whitespace, a quote or ')'.
-_KEY_VALUE = "[^&\"')" + "".join(re.escape(ch) if ch.isprintable() else "\\u%04x" % ord(ch)
-                                  for ch in WHITESPACE) + "]*"
+# Whitespace stands as ranges, since each part of the class is tried on every character.
+_RANGES = [[ch for _, ch in run] for _, run in groupby(enumerate(map(ord, WHITESPACE)), lambda at: at[1] - at[0])]
+_KEY_VALUE = "[^&\"')" + "".join("\\u%04x-\\u%04x" % (run[0], run[-1]) for run in _RANGES) + "]*"
 APIKEY_PATTERN = "apikey=" + _KEY_VALUE
 MASK = "apikey=***"
 
@@ -31,7 +32,7 @@ def redact(c, *key_sources) -> Column:
     for source in key_sources:
         key = F.regexp_extract(_col(source), "apikey=(" + _KEY_VALUE + ")", 1)
         out = F.when(key == "", out).otherwise(F.replace(out, key, F.lit("***")))
-    return out
+    return F.when(_col(c).isNotNull(), out)
 
 
 def strip_credentials(url) -> Column:

@@ -122,13 +122,13 @@ def _land_statement(responses: DataFrame, endpoint: str, wholes: list[tuple[str,
     for ``bigint`` overflow.
     """
     keys = HEAD_KEYS + sorted({k for spec in wholes for k in spec[1:]} | {k for _, k, *_ in extra})
-    typed = _typed(responses, endpoint, keys)
+    typed = J.with_wholes(_typed(responses, endpoint, keys), sorted({k for spec in wholes for k in spec[1:]}))
     f = J.field
     cols = []
     for name, *spec_keys in wholes:
-        vals = [J.whole_of(f(k)) for k in spec_keys]
+        vals = [J.whole_field(k) for k in spec_keys]
         cols.append((first_truthy(*vals) if len(vals) > 1 else vals[0]).alias(name))
-    overflow = [(J.overflows_of(f(k)), f"{k} does not fit bigint") for spec in wholes for k in spec[1:]]
+    overflow = [(J.overflow_field(k), f"{k} does not fit bigint") for spec in wholes for k in spec[1:]]
     extra_cols = [build(f(k)).alias(name) for name, k, build in extra]
     checks = [(test(f(k)), text) for k, test, text in extra_checks]
     out = typed.select("response_id", "pos", "ticker", *_statement_head(), *cols, *extra_cols,
@@ -188,13 +188,19 @@ RATIO_KEYS = (("pe_ratio", "priceToEarningsRatioTTM"), ("pb_ratio", "priceToBook
               ("operating_margin", "operatingProfitMarginTTM"), ("net_margin", "netProfitMarginTTM"))
 
 
-def _first_records(responses: DataFrame, endpoint: str, fields: dict) -> DataFrame:
-    """Per (ticker, run_id): fields of the first record of the latest ok response."""
+def _first_records(responses: DataFrame, endpoint: str, fields: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Per (ticker, run_id): whole numbers of the first record of the latest ok response.
+
+    ``fields`` gives each column its key and fallback keys (the ``a|b`` rule).
+    """
+    keys = sorted({k for spec in fields.values() for k in spec})
     ok = responses.filter((F.col("endpoint_name") == endpoint) & (J.outcome() == "ok"))
     rec = ok.select(normalize_ticker("ticker").alias("ticker"), "run_id", "response_id",
                     J.first_record("body").alias("rec"))
-    vals = rec.select("ticker", "run_id", "response_id",
-                      *[expr(F.col("rec")).alias(name) for name, expr in fields.items()])
+    raw = rec.select("ticker", "run_id", "response_id", *J.raw_fields(F.col("rec"), keys))
+    vals = J.with_wholes(raw, keys).select(
+        "ticker", "run_id", "response_id",
+        *[first_truthy(*[J.whole_field(k) for k in spec]).alias(name) for name, spec in fields.items()])
     latest = vals.groupBy("ticker", "run_id").agg(
         F.max(F.struct("response_id", *fields.keys())).alias("_r"))
     return latest.select("ticker", "run_id", *[F.col("_r")[k].alias(k) for k in fields])
@@ -202,10 +208,9 @@ def _first_records(responses: DataFrame, endpoint: str, fields: dict) -> DataFra
 
 def land_ratios_ttm(responses: DataFrame, load_ts=None) -> DataFrame:
     """Typed bronze TTM-ratio rows, with ROE and ROA from the same run's statements."""
-    income = _first_records(responses, "income", {"_ni": lambda r: J.whole(r, "netIncome")})
+    income = _first_records(responses, "income", {"_ni": ("netIncome",)})
     balance = _first_records(responses, "balance", {
-        "_eq": lambda r: first_truthy(J.whole(r, "totalStockholdersEquity"), J.whole(r, "totalEquity")),
-        "_assets": lambda r: J.whole(r, "totalAssets")})
+        "_eq": ("totalStockholdersEquity", "totalEquity"), "_assets": ("totalAssets",)})
     f = J.field
     typed = _distinct_elements(_typed(responses, "ratios", [k for _, k in RATIO_KEYS]).select(
         "response_id", "pos", "ticker", "run_id", "run_ts",

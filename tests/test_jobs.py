@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 import pandas as pd
@@ -49,6 +50,19 @@ def test_landing_rerun_adds_nothing_and_counts_match(spark, odd_tables):
             assert value is None or not any(k and k in value for k in key_values)
 
 
+def test_first_landing_caches_no_bodies(spark, odd_tables, monkeypatch):
+    api, cached = odd_tables.api_responses, []
+    persist = type(api).persist
+    monkeypatch.setattr(type(api), "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    jobs.run_landing(catalog(spark), api, F.col("run_ts"))
+    assert cached and not any("body" in columns for columns in cached)
+
+
+def test_landing_looks_at_the_type_of_a_number_once(spark, odd_tables):
+    plan = L.land_balance_sheets(odd_tables.api_responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"schema_?of_?variant[^#]*_k_totalDebt#", plan, re.I)) == 1
+
+
 def test_run_log_ids_continue(spark, odd_tables):
     cat = catalog(spark)
     api = odd_tables.api_responses
