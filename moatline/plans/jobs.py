@@ -97,11 +97,9 @@ def append_run_log(catalog: Catalog, responses: DataFrame, offset: int | None =
         logged = catalog.touched_partitions(stored, dated, ["run_date"]).select("run_date", "response_id")
         new = dated.join(logged, ["run_date", "response_id"], "left_anti").drop("run_date")
     rows = R.run_log_rows(new, offset or 0).withColumn("run_date", F.to_date("run_ts"))
-    rows = rows.persist()
-    appended = rows.count()
+    appended = rows.count()  # numbered rows are stored, so this does not number them again
     if appended:
         catalog.append_new(rows, table, key=["response_id"], partition_by=["run_date"])
-    rows.unpersist()
     if count_only:
         return appended
     return catalog.read(table, rows.schema).select(*LOG_COLUMNS)
@@ -169,7 +167,8 @@ def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
     nothing.  Each bronze table is appended partitioned by fetch date;
     quarantined rows go to ``bronze/quarantine/<table>`` with their reasons.
     Typed rows are persisted once and counted with one aggregate before they
-    are written.  The new responses are written to the archive last, after
+    are written.  Bodies are not: each table reads those of its own endpoint
+    where they lie, and only what a later run finds to be new is kept.  The new responses are written to the archive last, after
     every table derived from them, so an interrupted run is simply repeated.
     """
     spark = responses.sparkSession
@@ -180,18 +179,16 @@ def run_landing(catalog: Catalog, responses: DataFrame, load_ts) -> DataFrame:
         dated = responses.withColumn("fetch_date", F.to_date("run_ts"))
         seen = catalog.touched_partitions(catalog.read(archive), dated, ["fetch_date"])
         new = dated.join(seen.select("fetch_date", "response_id"), ["fetch_date", "response_id"],
-                         "left_anti").drop("fetch_date")
-    new = new.persist()
+                         "left_anti").drop("fetch_date").persist()
     counts = []
     for name in LANDERS:
         counts.append((name, *land_table(catalog, new, name, load_ts)))
     log_rows = append_run_log(catalog, new, count_only=True)
-    raw = R.raw_archive_rows(new).persist()
-    raw_rows = raw.count()
+    raw_rows = new.select("response_id").distinct().count()
     if raw_rows:
-        catalog.append_new(raw, archive, key=["response_id"], partition_by=["fetch_date"])
-    raw.unpersist()
-    new.unpersist()
+        catalog.append_new(R.raw_archive_rows(new), archive, key=["response_id"], partition_by=["fetch_date"])
+    if new is not responses:
+        new.unpersist()
     for name in (*LANDERS, "api_run_log"):
         catalog.recover(f"bronze/{name}")
     summary = [("raw_responses", raw_rows, 0)] + counts + [("api_run_log", log_rows, 0)]
