@@ -9,16 +9,19 @@ again, which gives the phrases of three words, and so on.
 
 Documents are read once and kept as blocks of word numbers.  A block gets the
 numbers of its own words or pairs by a join, so no task holds a vocabulary
-larger than its block.
+larger than its block.  Word numbers and counted pairs travel between tasks
+and lie on disk as compressed arrays.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +59,21 @@ def split_words(text: str) -> Iterator[list[bytes]]:
     yield [PIECE_END]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed integers.  All first bytes come first, then all second ones, as bytes of one place are alike."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def decompressed(data: bytes) -> bytes:
+    return pa.input_stream(pa.py_buffer(data), compression="zstd").read()
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    """The integers behind :func:`packed`, which were of this ``kind``."""
+    places = np.frombuffer(decompressed(data), np.uint8)
+    return np.ascontiguousarray(places.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 class WordBlock:
     """Words of one language as numbers into a list of distinct words."""
 
@@ -76,7 +94,7 @@ class WordBlock:
         codes = np.concatenate(self.codes)
         counts = np.bincount(codes, minlength=len(self.numbers))
         return {"lang": lang, "words": [w.decode() for w in self.numbers if w != PIECE_END], "counts": counts[1:].tolist(),
-                "codes": codes.tobytes()}
+                "codes": packed(codes)}
 
 
 BLOCK_SCHEMA = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())),
@@ -133,17 +151,94 @@ def count_pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([pairs, thin]), np.concatenate([counts[found], thin_counts])
 
 
-def pair_counts(blocks: DataFrame) -> DataFrame:
-    """Rows (block, key, n): how often each pair of numbers occurs in each window of each block."""
+def dealt(bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]:
+    """The buckets in use, the places of each one's keys in ascending order, and its steps from key to key and counts, packed."""
+    order = np.lexsort((keys, bucket))
+    found, starts = np.unique(bucket[order], return_index=True)
+    parts = np.split(order, starts[1:]) if len(found) else []
+    return found, parts, [packed(np.concatenate([np.diff(keys[part], prepend=0), counts[part]])) for part in parts]
+
+
+def word_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """How often each word occurs in each block: rows (bucket, block, keys, lang, words); a key is a word's number in the block."""
+    def run(batches):
+        for batch in batches:
+            for block, lang, words, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                keys = np.flatnonzero(counts)
+                bucket = np.fromiter((crc32(words[key].encode()) % buckets for key in keys), np.int64, len(keys))
+                found, parts, packs = dealt(bucket, keys + 1, np.array(counts)[keys])
+                texts = [pa.compress("\n".join(words[key] for key in keys[part]).encode(), codec="zstd", asbytes=True) for part in parts]
+                yield pa.RecordBatch.from_pydict({"bucket": found, "block": np.full(len(found), block), "keys": pa.array(packs, pa.binary()),
+                                                  "lang": pa.array([lang] * len(found), pa.string()), "words": pa.array(texts, pa.binary())})
+
+    return blocks.select("block", "lang", "words", "counts").mapInArrow(
+        run, "bucket long, block long, keys binary, lang string, words binary")
+
+
+def pair_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """How often each pair of numbers occurs in each window of each block: rows (bucket, block, keys)."""
     def run(batches):
         for batch in batches:
             for block, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for window in windows(np.frombuffer(numbers.as_py(), "<i4")):
+                for window in windows(unpacked(numbers.as_py(), "<i4")):
                     keys, counts = count_pairs(window)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)],
-                                                     names=["block", "key", "n"])
+                    bucket = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % buckets
+                    found, _, packs = dealt(bucket, keys, counts)
+                    yield pa.RecordBatch.from_pydict({"bucket": found, "block": np.full(len(found), block),
+                                                      "keys": pa.array(packs, pa.binary())})
+
+    return blocks.select("block", "numbers").mapInArrow(run, "bucket long, block long, keys binary")
+
 
-    return blocks.select("block", "numbers").mapInArrow(run, "block long, key long, n long")
+def frequent_keys(counted: DataFrame, least: int, buckets: int) -> DataFrame:
+    """The keys that occur ``least`` times or more in all, in one row a bucket.
+
+    ``frequent`` lists them with ``number`` and ``a``, and with lang and word
+    if they are words.  ``blocks`` has each block's own keys among them,
+    packed as steps from one key to the next, then numbers.
+
+    Keys are dealt to buckets by hash and ranked by falling count ``a`` in
+    each; taking turns through the buckets numbers them by frequency overall.
+    So one shuffle counts, ranks and tells each block its numbers.
+    """
+    named = "words" in counted.columns
+
+    def run(bucket, group):
+        parts = [unpacked(keys, "<i8").reshape(2, -1) for keys in group["keys"].to_pylist()]
+        row = np.repeat(np.arange(len(parts)), [part.shape[1] for part in parts])
+        keys = np.concatenate([np.cumsum(steps) for steps, _ in parts])
+        if named:  # the same word has another number in each block
+            words = pa.array([w for text in group["words"].to_pylist() for w in decompressed(text).decode().split("\n")], pa.large_string())
+            lang = group["lang"].combine_chunks().cast(pa.large_string()).take(pa.array(row))
+            at = pc.binary_join_element_wise(words, lang, pa.scalar(" ", pa.large_string())).dictionary_encode().indices.to_numpy()
+        else:
+            at = np.unique(keys, return_inverse=True)[1]
+        a = np.bincount(at, weights=np.concatenate([counts for _, counts in parts])).astype(np.int64)
+        ranked = np.argsort(-a, kind="stable")[:np.count_nonzero(a >= least)]
+        if len(ranked) * buckets >= 1 << 31:
+            raise ValueError("too many frequent phrases of one length")
+        number = np.zeros(len(a), np.int64)
+        number[ranked] = np.arange(len(ranked)) * buckets + bucket[0].as_py() + 1
+        place = np.zeros(len(a), np.int64)
+        place[at] = np.arange(len(at))  # a place where the key stands
+        place = place[ranked]
+        frequent = {"number": number[ranked], "a": a[ranked]}
+        if named:
+            frequent |= {"lang": lang.take(pa.array(place)).cast(pa.string()), "word": words.take(pa.array(place)).cast(pa.string())}
+        else:
+            frequent["key"] = keys[place]
+        known = []
+        ends = np.cumsum([part.shape[1] for part in parts])[:-1]
+        for block, own, new in zip(group["block"].to_pylist(), np.split(keys, ends), np.split(number[at], ends)):
+            if new.any():
+                known.append({"block": block, "known": packed(np.concatenate([np.diff(own[new > 0], prepend=0), new[new > 0]]))})
+        rows = pa.table(frequent).to_struct_array().combine_chunks()
+        return pa.table({"frequent": pa.ListArray.from_arrays([0, len(rows)], rows),
+                         "blocks": pa.array([known], pa.list_(pa.struct([("block", pa.int64()), ("known", pa.binary())])))})
+
+    fields = "number: long, a: long, " + ("lang: string, word: string" if named else "key: long")
+    return stored(counted.groupBy("bucket").applyInArrow(
+        run, f"frequent array<struct<{fields}>>, blocks array<struct<block: long, known: binary>>"), "frequent")
 
 
 def keep_runs(numbers: np.ndarray) -> np.ndarray:
@@ -157,17 +252,18 @@ def keep_runs(numbers: np.ndarray) -> np.ndarray:
 def renumber(blocks: DataFrame, found: DataFrame, pairs: bool) -> DataFrame:
     """Blocks whose words (or pairs of neighbours) are replaced by their new numbers, or by 0 where they have none.
 
-    ``found`` has (block, key, number) for the keys that stay; rows may repeat.
+    ``found`` is what :func:`frequent_keys` returns: the keys that stay.
     """
-    own = found.groupBy("block").agg(F.collect_list(F.struct("key", "number")).alias("known"))
+    own = found.select(F.inline("blocks")).groupBy("block").agg(F.collect_list("known").alias("known"))
 
     def run(batches):
         for batch in batches:
             for block, numbers, known in zip(*(batch.column(i) for i in range(3))):
-                keys, new = (known.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+                parts = [unpacked(part, "<i8").reshape(2, -1) for part in known.as_py()]
+                keys, new = np.concatenate([np.cumsum(steps) for steps, _ in parts]), np.concatenate([part for _, part in parts])
                 order = np.argsort(keys)
                 keys, new = keys[order], new[order].astype("<i4")
-                numbers, made = np.frombuffer(numbers.as_py(), "<i4"), []
+                numbers, made = unpacked(numbers.as_py(), "<i4"), []
                 for window in windows(numbers):
                     if pairs:
                         window = np.where((window[:-1] > 0) & (window[1:] > 0), window[:-1] << 32 | window[1:], 0)
@@ -177,45 +273,23 @@ def renumber(blocks: DataFrame, found: DataFrame, pairs: bool) -> DataFrame:
                     made.append(np.where(keys[at] == window, new[at], 0))
                 kept = keep_runs(np.concatenate(made))
                 if len(kept):
-                    yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([kept.tobytes()], pa.binary())],
+                    yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([packed(kept)], pa.binary())],
                                                      names=["block", "numbers"])
 
     return stored(blocks.join(own, "block").select("block", "numbers", "known")
                   .mapInArrow(run, "block long, numbers binary"), "phrase-blocks")
 
 
-def frequent_keys(in_blocks: DataFrame, keys: list[str], least: int, buckets: int) -> DataFrame:
-    """The rows of ``in_blocks`` whose key occurs ``least`` times or more in all, with this count ``a`` and a ``number``.
-
-    Keys are dealt to buckets by hash and ranked by falling count in each;
-    taking turns through the buckets numbers them by frequency overall.  So
-    one shuffle counts, ranks and tells each block its numbers.
-    """
-    dealt = in_blocks.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))).repartition("bucket")
-    counted = dealt.withColumn("a", F.sum("n").over(Window.partitionBy("bucket", *keys))).filter(F.col("a") >= least)
-    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy(F.desc("a"), *keys)).cast("long")
-    number = (rank - 1) * buckets + F.col("bucket") + 1
-    return stored(counted.withColumn("number", F.when(number < 1 << 31, number).otherwise(
-        F.raise_error(F.lit("too many frequent phrases of one length")).cast("long"))).drop("bucket", "n"), "frequent")
-
-
-def words_in_blocks(blocks: DataFrame) -> DataFrame:
-    """Each block's distinct words: (block, lang, word, n), with the word's number in the block as ``key``."""
-    places = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
-    return places.filter("w.counts > 0").select(
-        "block", "lang", (F.col("place") + 1).cast("long").alias("key"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-
-
 def longer_phrases(blocks: DataFrame, shorter: DataFrame, least: int, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases one word longer than ``shorter``, and the blocks renumbered by them.
 
     A phrase carries the counts of all its beginnings and of all its ends, by
     length, which its two overlapping parts hand on.
     """
-    frequent = frequent_keys(pair_counts(blocks), ["key"], least, buckets)
+    frequent = frequent_keys(pair_counts(blocks, buckets), least, buckets)
     first = shorter.select(F.col("number").alias("left"), "lang", "words", "starts")
     second = shorter.select(F.col("number").alias("right"), F.slice("words", -1, 1).alias("last_word"), "ends")
-    phrases = (frequent.select("key", "number", "a").distinct()
+    phrases = (frequent.select(F.inline("frequent"))
                .withColumns({"left": F.shiftright("key", 32), "right": F.col("key").bitwiseAND(F.lit((1 << 32) - 1))})
                .join(first, "left").join(second, "right")
                .select("number", "lang", F.concat("words", "last_word").alias("words"), "a", "left", "right",
@@ -254,9 +328,9 @@ def mine_phrases(df: DataFrame, text_col: str, lang_col: str, longest: int = 5,
     blocks = stored(texts.mapInArrow(word_blocks, "lang string, words array<string>, counts array<long>, codes binary")
                     .withColumn("block", F.monotonically_increasing_id()), "word-blocks")
     totals = stored(blocks.groupBy("lang").agg(F.sum(F.expr("aggregate(counts, 0L, (total, n) -> total + n)")).alias("n")), "word-totals")
-    buckets = max(64, blocks.count())
-    frequent = frequent_keys(words_in_blocks(blocks), ["lang", "word"], least, buckets)
-    phrases = frequent.select("number", "lang", "word", "a").distinct().select(
+    buckets = max(128, blocks.count() // 16)
+    frequent = frequent_keys(word_counts(blocks, buckets), least, buckets)
+    phrases = frequent.select(F.inline("frequent")).select(
         "number", "lang", F.array("word").alias("words"), "a", F.array("a").alias("starts"), F.array("a").alias("ends"))
     numbered = renumber(blocks.withColumnRenamed("codes", "numbers"), frequent, pairs=False)
     levels = []

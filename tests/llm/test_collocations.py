@@ -62,6 +62,20 @@ def test_dense_and_thin_tiles_count_alike(monkeypatch):
     assert found == {a << 32 | b: n for (a, b), n in Counter(pairs).items()}
 
 
+def test_counted_pairs_are_small_and_whole(spark):
+    rng = np.random.default_rng(2)
+    numbers = (rng.zipf(1.3, 400_000) % 20_000).astype("<i4")
+    blocks = spark.createDataFrame([(b, collocations.packed(part)) for b, part in enumerate(np.split(numbers, 2))], "block long, numbers binary")
+    rows = collocations.pair_counts(blocks, 8).collect()
+    found = Counter()
+    for row in rows:
+        steps, counts = collocations.unpacked(row["keys"], "<i8").reshape(2, -1).tolist()
+        found.update({(row["block"], key): n for key, n in zip(np.cumsum(steps).tolist(), counts)})
+    assert found == Counter((b, x << 32 | y) for b, part in enumerate(np.split(numbers, 2))
+                            for x, y in zip(part[:-1].tolist(), part[1:].tolist()) if x and y)
+    assert sum(len(row["keys"]) for row in rows) < 6 * len(found)
+
+
 def test_long_texts_are_split_between_words(monkeypatch):
     text = "Some words, and more\tof them.\nEnd " * 30
     whole = [w for part in collocations.split_words(text) for w in part if w]
